@@ -49,7 +49,7 @@ def semi_join(df: DataFrame, keys: DataFrame, on: Sequence[str] | str, bounded:
     k = keys.select(*on).distinct() if not bounded else keys.select(*on)
     if bounded:
         k = F.broadcast(k)
-    return df.join(k, on, "left_semi")
+    return df.join(k, on, "left_semi").select(*[df[c] for c in df.columns])
 
 
 def anti_join(df: DataFrame, keys: DataFrame, cond: Column | Sequence[str]) -> DataFrame:

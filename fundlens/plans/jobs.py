@@ -119,7 +119,8 @@ def sector_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_sector_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stages.top_sector_per_country(stages.sector_analysis(_focus_rounds(spark, data_dir)))
+    top = stages.top_sector_per_country(stages.sector_analysis(_focus_rounds(spark, data_dir)))
+    return top.select("country_code", "main_sector", "raised_amount_usd", "raised_amount_usd_million")
 
 
 def top_company_per_sector(spark: SparkSession, data_dir: str) -> DataFrame:
