@@ -138,7 +138,11 @@ def focus_per_type(cube: DataFrame, options: AnalysisOptions = DEFAULT, n: int |
 
 def investable_companies_from_master(master_df: DataFrame, options: AnalysisOptions = DEFAULT) -> DataFrame:
     """The flagship result from the mapped rounds table."""
-    cube = funding_cube(master_df, options)
+    return investable_companies_from_cube(funding_cube(master_df, options), options)
+
+
+def investable_companies_from_cube(cube: DataFrame, options: AnalysisOptions = DEFAULT) -> DataFrame:
+    """The flagship result from a funding cube (see :func:`funding_cube`)."""
     chosen = stages.chosen_type(type_averages(cube), options)
     cube_t = semi_join(cube, chosen, "funding_round_type")
     totals = cube_country_totals(cube_t, options)
