@@ -65,3 +65,45 @@ def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
         part = left[c].eqNullSafe(r[f"_r_{c}"])
         cond = part if cond is None else cond & part
     return left.join(r, cond, how).drop(*[f"_r_{c}" for c in on])
+
+
+def salted_join(
+    fact: DataFrame,
+    dim: DataFrame,
+    fact_key: str,
+    dim_key: str,
+    salts: Sequence[tuple[object, int]],
+    spread_cols: Sequence[str],
+) -> DataFrame:
+    """Inner equi-join that spreads the rows of hot keys over several tasks.
+
+    ``salts`` lists (key, number of salts) for the hot keys; it is short (see
+    :func:`fundlens.operators.sketches.hot_key_salts`) and is broadcast. A
+    hot key's fact rows take a salt from a hash of ``spread_cols`` and its
+    dimension rows are repeated once per salt, so the key's rows are split
+    over that many join tasks. Other keys keep salt 0 and join as usual.
+    With no hot key this is the plain join.
+    """
+    if not salts:
+        return fact.join(dim, fact[fact_key] == dim[dim_key], "inner")
+    spark = fact.sparkSession
+    key_type = fact.schema[fact_key].dataType.simpleString()
+    h = F.broadcast(spark.createDataFrame(list(salts), f"_hk {key_type}, _salts int"))
+    f = fact.join(h, fact[fact_key] == h["_hk"], "left")
+    # A hash of row columns, not a random number, so a recomputed task gives
+    # every row the same salt again.
+    spread = F.xxhash64(*[F.col(c) for c in spread_cols])
+    f = f.withColumn(
+        "_salt", F.when(F.col("_salts") > 1, F.pmod(spread, F.col("_salts"))).otherwise(F.lit(0)).cast("int")
+    ).drop("_hk", "_salts")
+    d = dim.join(h, dim[dim_key] == h["_hk"], "left")
+    d = d.withColumn(
+        "_dim_salt",
+        F.explode(
+            F.when(F.col("_salts") > 1, F.sequence(F.lit(0), F.col("_salts") - 1)).otherwise(
+                F.array(F.lit(0))
+            )
+        ),
+    ).drop("_hk", "_salts")
+    out = f.join(d, (f[fact_key] == d[dim_key]) & (f["_salt"] == d["_dim_salt"]), "inner")
+    return out.drop("_salt", "_dim_salt")

@@ -6,9 +6,10 @@ tasks, so the shuffle carries sketches, not rows.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -80,33 +81,52 @@ def approx_quantiles_per_group(
     )
 
 
+def frequent_keys(df: DataFrame, key: str, fraction: float) -> DataFrame:
+    """One row: the row count ``_n`` and ``_top``, the most frequent keys with estimated counts.
+
+    ``approx_top_k`` keeps a bounded frequent-items summary per task (Apache
+    DataSketches), merged across tasks, so the shuffle carries summaries, not
+    keys. It tracks ``4 / fraction`` items, which bounds the count error to
+    well under ``fraction / 10`` of all rows, and returns the ``1 / fraction``
+    most frequent keys (every key holding ``fraction`` of the rows or more).
+    """
+    k = int(math.ceil(1.0 / fraction))
+    tracked = 4 * k
+    return df.select(key).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.expr(f"approx_top_k(`{key}`, {k}, {tracked})").alias("_top"),
+    )
+
+
 def heavy_hitters(
     df: DataFrame,
     key: str,
     fraction: float = 0.01,
     out: str = "approx_line_count",
+    slack: float = 0.05,
 ) -> DataFrame:
-    """Keys holding at least ``fraction`` of all rows, with their row counts.
+    """Keys holding at least ``fraction`` of all rows, with estimated row counts.
 
-    A frequent-items sketch (Karp, Schenker and Papadimitriou), run with a
-    slightly lower support so no key at the threshold can be missed, proposes
-    at most ``1 / support`` candidates. Only those candidates are then counted,
-    through a broadcast semi join on that bounded list, so no full per-key
-    aggregation of the table is shuffled.
+    One pass (see :func:`frequent_keys`). A key is reported when its estimate
+    reaches ``(1 - slack) * fraction`` of the rows, so a key at the threshold
+    is never lost to estimation error, while keys well below it are not.
     """
-    support = fraction * 0.9
-    candidates = (
-        df.select(key)
-        .freqItems([key], support)
-        .select(F.explode(F.col(f"{key}_freqItems")).alias(key))
-        .where(F.col(key).isNotNull())
-    )
-    counted = df.join(F.broadcast(candidates), key, "left_semi").groupBy(key).agg(
-        F.count(F.lit(1)).alias(out)
-    )
-    total = df.agg(F.count(F.lit(1)).alias("_n"))
-    return (
-        counted.join(F.broadcast(total), how="inner")
-        .where(F.col(out) >= F.lit(fraction) * F.col("_n"))
-        .select(key, out)
-    )
+    summary = frequent_keys(df, key, fraction * (1.0 - slack) / 2.0)
+    items = summary.select("_n", F.explode("_top").alias("_it"))
+    return items.where(
+        F.col("_it.item").isNotNull()
+        & (F.col("_it.count") >= F.lit(fraction * (1.0 - slack)) * F.col("_n"))
+    ).select(F.col("_it.item").alias(key), F.col("_it.count").cast("bigint").alias(out))
+
+
+def hot_key_salts(
+    df: DataFrame, key: str, fraction: float, rows_per_salt: int
+) -> list[tuple[object, int]]:
+    """(key, salts) for keys with at least ``fraction`` of the rows and more than
+    ``rows_per_salt`` rows; salts = ceil(rows / rows_per_salt).
+
+    The list has at most ``1 / fraction`` entries, so it is brought to the
+    driver once; both sides of a salted join then see the same salt counts.
+    """
+    hot = heavy_hitters(df, key, fraction, "rows").where(F.col("rows") > rows_per_salt)
+    return [(r[0], int(math.ceil(r[1] / rows_per_salt))) for r in hot.collect()]

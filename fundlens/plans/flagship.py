@@ -32,18 +32,67 @@ from fundlens.plans import stages
 CUBE_KEYS = ["funding_round_type", "country_code", "main_sector"]
 
 
-def funding_cube(master_df: DataFrame, options: AnalysisOptions = DEFAULT) -> DataFrame:
-    """One row per (type, country, sector): counts, amount sum and the top round."""
-    best = winner_struct(
-        stages.round_order(options), ["company_permalink", "raised_amount_usd", "src_order"]
-    )
+ROUND_PAYLOAD = ["company_permalink", "raised_amount_usd", "src_order"]
+
+
+def _best_round(options: AnalysisOptions):
+    best = winner_struct(stages.round_order(options), ROUND_PAYLOAD)
     if not options.null_amount_rounds:
         best = F.when(F.col("raised_amount_usd").isNotNull(), best)
+    return best
+
+
+def funding_cube(master_df: DataFrame, options: AnalysisOptions = DEFAULT) -> DataFrame:
+    """One row per (type, country, sector): counts, amount sum and the top round."""
     return master_df.groupBy(*CUBE_KEYS).agg(
         F.count(F.lit(1)).alias("investment_count"),
         F.count("raised_amount_usd").alias("amount_count"),
         F.sum("raised_amount_usd").alias("amount_sum"),
-        F.min(best).alias("top_round"),
+        F.min(_best_round(options)).alias("top_round"),
+    )
+
+
+def company_round_summary(rounds: DataFrame, options: AnalysisOptions = DEFAULT) -> DataFrame:
+    """Cleaned rounds reduced to one row per (company key, round type).
+
+    Partial aggregation runs in every map task before the shuffle, so a
+    company holding a third of all rounds leaves each task as a handful of
+    rows. The top round is the same struct minimum the cube uses, and minima
+    of minima are minima, so the summary loses nothing the cube needs.
+    """
+    return rounds.groupBy("company_permalink", "funding_round_type").agg(
+        F.count(F.lit(1)).alias("investment_count"),
+        F.count("raised_amount_usd").alias("amount_count"),
+        F.sum("raised_amount_usd").alias("amount_sum"),
+        F.min(_best_round(options)).alias("top_round"),
+    )
+
+
+def funding_cube_from_inputs(
+    companies: DataFrame,
+    investments: DataFrame,
+    mapping: DataFrame,
+    options: AnalysisOptions = DEFAULT,
+) -> DataFrame:
+    """The funding cube of ``master`` without building ``master`` row by row.
+
+    Rounds are summarised per (company, type) first, then joined to the
+    company dimension (country and sector per company), then rolled up to
+    (type, country, sector). A round mapped to k sectors still counts k
+    times, because its company's summary joins k dimension rows. The big
+    join therefore sees at most one row per company and type on the rounds
+    side, and no key can be hot.
+    """
+    summary = company_round_summary(stages.clean_investments(investments, options), options)
+    dim = stages.company_dimension(companies, mapping, options).select(
+        F.col("permalink").alias("_company_key"), "country_code", "main_sector"
+    )
+    joined = summary.join(dim, summary["company_permalink"] == dim["_company_key"], "inner")
+    return joined.groupBy(*CUBE_KEYS).agg(
+        F.sum("investment_count").alias("investment_count"),
+        F.sum("amount_count").alias("amount_count"),
+        F.sum("amount_sum").alias("amount_sum"),
+        F.min("top_round").alias("top_round"),
     )
 
 
@@ -165,13 +214,13 @@ def investable_companies(
 ) -> DataFrame:
     """For the chosen round type: the leading countries, each one's top sector,
     and the company with that sector's largest single round."""
-    m = stages.build_master(companies, investments, mapping, options)
-    return investable_companies_from_master(m, options)
+    cube = funding_cube_from_inputs(companies, investments, mapping, options)
+    return investable_companies_from_cube(cube, options)
 
 
-def investable_companies_by_type(master_df: DataFrame, options: AnalysisOptions = DEFAULT) -> DataFrame:
+def investable_companies_by_cube_type(cube: DataFrame, options: AnalysisOptions = DEFAULT) -> DataFrame:
     """The flagship answer for every non-NULL round type at once."""
-    cube = funding_cube(master_df, options).where(F.col("funding_round_type").isNotNull())
+    cube = cube.where(F.col("funding_round_type").isNotNull())
     leaders = leaders_from_cube(cube, focus_per_type(cube, options), options, bounded_focus=False)
     return leaders.select(
         "funding_round_type",
@@ -182,10 +231,14 @@ def investable_companies_by_type(master_df: DataFrame, options: AnalysisOptions
     )
 
 
-def country_sector_leaders(rounds: DataFrame, options: AnalysisOptions = DEFAULT) -> DataFrame:
-    """Leading sector and its largest-round company for every country of ``rounds``."""
-    cube = funding_cube(rounds.withColumn("funding_round_type", F.lit("")), options)
-    leaders = leaders_from_cube(cube, None, options)
+def investable_companies_by_type(master_df: DataFrame, options: AnalysisOptions = DEFAULT) -> DataFrame:
+    """The flagship answer for every round type, from the mapped rounds table."""
+    return investable_companies_by_cube_type(funding_cube(master_df, options), options)
+
+
+def country_sector_leaders_from_cube(cube_t: DataFrame, options: AnalysisOptions = DEFAULT) -> DataFrame:
+    """Leading sector and its largest-round company for every non-NULL country of one type."""
+    leaders = leaders_from_cube(cube_t, None, options)
     return leaders.select(
         "country_code",
         "main_sector",
@@ -195,9 +248,9 @@ def country_sector_leaders(rounds: DataFrame, options: AnalysisOptions = DEFAULT
     )
 
 
-def top_countries_per_round_type(master_df: DataFrame, options: AnalysisOptions = DEFAULT) -> DataFrame:
+def top_countries_per_type_from_cube(cube: DataFrame, options: AnalysisOptions = DEFAULT) -> DataFrame:
     """The ``n_top`` leading countries of every non-NULL round type, with their rank."""
-    cube = funding_cube(master_df, options).where(F.col("funding_round_type").isNotNull())
+    cube = cube.where(F.col("funding_round_type").isNotNull())
     totals = cube_country_totals(cube, options)
     ranked = top_k_per_group(totals, ["funding_round_type"], stages.COUNTRY_ORDER, options.n_top)
     return ranked.select(
@@ -207,3 +260,39 @@ def top_countries_per_round_type(master_df: DataFrame, options: AnalysisOptions
         "raised_amount_usd",
         (F.col("raised_amount_usd") / 1e6).alias("raised_amount_usd_million"),
     )
+
+
+# ---------------------------------------------------------------- stages read off the cube
+
+
+def chosen_slice(cube: DataFrame, options: AnalysisOptions = DEFAULT) -> DataFrame:
+    """The cube rows of the chosen round type."""
+    return semi_join(cube, stages.chosen_type(type_averages(cube), options), "funding_round_type")
+
+
+def top_countries_from_cube(cube_t: DataFrame, options: AnalysisOptions = DEFAULT) -> DataFrame:
+    """top_countries: the ``n_top`` largest country totals of one type's cube rows."""
+    top = top_k(cube_country_totals(cube_t, options), stages.COUNTRY_ORDER, options.n_top)
+    return top.select(
+        "country_code", "raised_amount_usd", (F.col("raised_amount_usd") / 1e6).alias("raised_amount_usd_million")
+    )
+
+
+def focus_from_cube(cube_t: DataFrame, options: AnalysisOptions = DEFAULT) -> DataFrame:
+    """(type, country) of the leading ``n_countries`` countries; NULL dropped after ranking."""
+    top = top_k(cube_country_totals(cube_t, options), stages.COUNTRY_ORDER, options.n_countries)
+    return top.where(F.col("country_code").isNotNull()).select("funding_round_type", "country_code")
+
+
+def sectors_from_cube(cube_t: DataFrame, focus: DataFrame | None, options: AnalysisOptions = DEFAULT) -> DataFrame:
+    """sector_analysis rows of one type, for the focus countries (or all when ``None``)."""
+    rows = cube_sectors(cube_t, options)
+    if focus is not None:
+        rows = semi_join(rows, focus, ["funding_round_type", "country_code"])
+    return rows.drop("funding_round_type")
+
+
+def top_rounds_from_cube(cube_t: DataFrame, focus: DataFrame) -> DataFrame:
+    """top_company_per_sector rows of one type for the focus countries."""
+    rows = semi_join(cube_top_rounds(cube_t), focus, ["funding_round_type", "country_code"])
+    return rows.drop("funding_round_type")

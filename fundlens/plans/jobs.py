@@ -51,20 +51,32 @@ def _master_base(spark: SparkSession, d: str, options: AnalysisOptions = DEFAULT
     return stages.master_base(_investments(spark, d), _companies(spark, d), options)
 
 
-def _chosen(spark: SparkSession, d: str, m: DataFrame | None = None) -> DataFrame:
-    m = _master(spark, d) if m is None else m
-    return stages.chosen_type(stages.funding_type_avg(m), DEFAULT)
+def _cube(spark: SparkSession, d: str, options: AnalysisOptions = DEFAULT) -> DataFrame:
+    c, i, m = read_inputs(spark, d)
+    return flagship.funding_cube_from_inputs(c, i, m, options)
+
+
+def _chosen_cube(spark: SparkSession, d: str) -> DataFrame:
+    return flagship.chosen_slice(_cube(spark, d))
+
+
+def _chosen(spark: SparkSession, d: str) -> DataFrame:
+    return stages.chosen_type(flagship.type_averages(_cube(spark, d)))
 
 
 def _chosen_rounds(spark: SparkSession, d: str) -> DataFrame:
     m = _master(spark, d)
-    return stages.chosen_rounds(m, _chosen(spark, d, m))
+    return stages.chosen_rounds(m, _chosen(spark, d))
 
 
 def _focus_rounds(spark: SparkSession, d: str) -> DataFrame:
     rounds = _chosen_rounds(spark, d)
-    focus = stages.focus_countries(stages.top_countries(rounds, DEFAULT), DEFAULT)
-    return stages.focus_country_rounds(rounds, focus)
+    return stages.focus_country_rounds(rounds, flagship.focus_from_cube(_chosen_cube(spark, d)).select("country_code"))
+
+
+def _focus_sectors(spark: SparkSession, d: str) -> DataFrame:
+    cube_t = _chosen_cube(spark, d)
+    return flagship.sectors_from_cube(cube_t, flagship.focus_from_cube(cube_t))
 
 
 # ---------------------------------------------------------------- stages
@@ -91,11 +103,12 @@ def master(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def funding_type_avg(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stages.funding_type_avg(_master(spark, data_dir))
+    """Mean amount per round type over the mapped rounds, read off the funding cube."""
+    return flagship.type_averages(_cube(spark, data_dir))
 
 
 def eligible_funding_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stages.eligible_funding_types(stages.funding_type_avg(_master(spark, data_dir)))
+    return stages.eligible_funding_types(flagship.type_averages(_cube(spark, data_dir)))
 
 
 def chosen_type(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,7 +120,7 @@ def chosen_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_countries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stages.top_countries(_chosen_rounds(spark, data_dir))
+    return flagship.top_countries_from_cube(_chosen_cube(spark, data_dir))
 
 
 def focus_country_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,26 +128,28 @@ def focus_country_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sector_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stages.sector_analysis(_focus_rounds(spark, data_dir))
+    return _focus_sectors(spark, data_dir)
 
 
 def top_sector_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    top = stages.top_sector_per_country(stages.sector_analysis(_focus_rounds(spark, data_dir)))
+    top = stages.top_sector_per_country(_focus_sectors(spark, data_dir))
     return top.select("country_code", "main_sector", "raised_amount_usd", "raised_amount_usd_million")
 
 
 def top_company_per_sector(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stages.top_company_per_sector(_focus_rounds(spark, data_dir)).drop("src_order")
+    cube_t = _chosen_cube(spark, data_dir)
+    return flagship.top_rounds_from_cube(cube_t, flagship.focus_from_cube(cube_t)).drop("src_order")
 
 
 def top_sector_by_count(spark: SparkSession, data_dir: str) -> DataFrame:
     opts = DEFAULT.with_(sector_metric="count", sector_ties="all")
-    return stages.top_sector_per_country(stages.sector_analysis(_focus_rounds(spark, data_dir)), opts)
+    return stages.top_sector_per_country(_focus_sectors(spark, data_dir), opts)
 
 
 def top_company_rank_first(spark: SparkSession, data_dir: str) -> DataFrame:
     opts = DEFAULT.with_(round_ties="src_order", null_amount_rounds=False)
-    return stages.top_company_per_sector(_focus_rounds(spark, data_dir), opts)
+    cube_t = flagship.chosen_slice(_cube(spark, data_dir, opts), opts)
+    return flagship.top_rounds_from_cube(cube_t, flagship.focus_from_cube(cube_t, opts))
 
 
 def investable_companies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,16 +164,15 @@ def investable_companies_cte_venture(spark: SparkSession, data_dir: str) -> Data
 
 
 def investable_companies_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    return flagship.investable_companies_by_type(_master(spark, data_dir))
+    return flagship.investable_companies_by_cube_type(_cube(spark, data_dir))
 
 
 def country_sector_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
-    rounds = _chosen_rounds(spark, data_dir).where(F.col("country_code").isNotNull())
-    return flagship.country_sector_leaders(rounds)
+    return flagship.country_sector_leaders_from_cube(_chosen_cube(spark, data_dir))
 
 
 def top_countries_per_round_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    return flagship.top_countries_per_round_type(_master(spark, data_dir))
+    return flagship.top_countries_per_type_from_cube(_cube(spark, data_dir))
 
 
 # ---------------------------------------------------------------- mapping decodings
@@ -234,11 +248,11 @@ def country_round_type_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sector_analysis_all_countries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stages.sector_analysis(_chosen_rounds(spark, data_dir))
+    return flagship.sectors_from_cube(_chosen_cube(spark, data_dir), None)
 
 
 def sector_share_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.sector_share_per_country(stages.sector_analysis(_chosen_rounds(spark, data_dir)))
+    return reports.sector_share_per_country(flagship.sectors_from_cube(_chosen_cube(spark, data_dir), None))
 
 
 def largest_rounds(spark: SparkSession, data_dir: str) -> DataFrame:

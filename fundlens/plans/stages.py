@@ -26,7 +26,7 @@ from fundlens.functions.text import (
     round_half_even,
     to_millions,
 )
-from fundlens.operators.joins import lookup_with_default, semi_join
+from fundlens.operators.joins import lookup_with_default, salted_join, semi_join
 from fundlens.operators.ranking import (
     Order,
     asc,
@@ -37,6 +37,7 @@ from fundlens.operators.ranking import (
     top_k,
 )
 from fundlens.operators.reshape import label_column, quote, resolve_columns, unpivot_dynamic
+from fundlens.operators.sketches import hot_key_salts
 from fundlens.options import DEFAULT, AnalysisOptions
 
 COMPANY_COLUMNS = [
@@ -160,15 +161,37 @@ def master_base(
     """
     inv = clean_investments(investments, options)
     comp = with_primary_sector(clean_companies(companies, options), options)
-    return _join_rounds(inv, comp).select(*MASTER_BASE_COLUMNS)
+    return join_rounds_to_companies(inv, comp, options).select(*MASTER_BASE_COLUMNS)
 
 
-def _join_rounds(rounds: DataFrame, companies: DataFrame) -> DataFrame:
+def join_rounds_to_companies(
+    rounds: DataFrame, companies: DataFrame, options: AnalysisOptions = DEFAULT
+) -> DataFrame:
+    """Inner join of rounds to companies on the company key, safe for hot keys.
+
+    One company may hold a large share of all rounds. Such keys are found
+    with one pass of a bounded frequent-items sketch over the key column, and
+    each one with more than ``rows_per_salt`` rounds has its rounds spread
+    over several join tasks (see :func:`fundlens.operators.joins.salted_join`);
+    every other key joins as a plain shuffle join.
+    """
     extra = [c for c in companies.columns if c not in ("src_order", "permalink")]
     dim = companies.select(F.col("permalink").alias("_company_key"), *extra)
-    return rounds.join(dim, rounds["company_permalink"] == dim["_company_key"], "inner").drop(
-        "_company_key"
+    salts = (
+        []
+        if options.hot_key_fraction is None
+        else hot_key_salts(
+            rounds.select("company_permalink"),
+            "company_permalink",
+            options.hot_key_fraction,
+            options.rows_per_salt,
+        )
+    )
+    out = salted_join(
+        rounds, dim, "company_permalink", "_company_key", salts,
+        spread_cols=["src_order", "funding_round_permalink"],
     )
+    return out.drop("_company_key")
 
 
 def master(
@@ -186,20 +209,16 @@ def master(
     ).select(*MASTER_COLUMNS)
 
 
-def build_master(
-    companies: DataFrame,
-    investments: DataFrame,
-    mapping: DataFrame,
-    options: AnalysisOptions = DEFAULT,
+def company_dimension(
+    companies: DataFrame, mapping: DataFrame, options: AnalysisOptions = DEFAULT
 ) -> DataFrame:
-    """The mapped rounds table, with the sector lookup done on the company side.
+    """Cleaned companies with ``primary_sector`` and ``main_sector`` (one row per sector).
 
-    Same rows as ``master(master_base(...), mapping_long(...))``, but the
-    small mapping is joined to the companies before the one large join, so the
-    big table goes through a single shuffle join and no second lookup.
+    The small mapping is joined on the company side, so the fan-out to
+    several sectors happens once per company, not once per round.
     """
     comp = with_primary_sector(clean_companies(companies, options), options)
-    comp = lookup_with_default(
+    return lookup_with_default(
         comp,
         mapping_long(mapping, options),
         "primary_sector",
@@ -208,8 +227,22 @@ def build_master(
         options.default_sector,
         null_safe=options.match_null_category,
     )
+
+
+def build_master(
+    companies: DataFrame,
+    investments: DataFrame,
+    mapping: DataFrame,
+    options: AnalysisOptions = DEFAULT,
+) -> DataFrame:
+    """The mapped rounds table, with the sector lookup done on the company side.
+
+    Same rows as ``master(master_base(...), mapping_long(...))``, but the big
+    table goes through a single (skew-safe) join and no second lookup.
+    """
+    comp = company_dimension(companies, mapping, options)
     inv = clean_investments(investments, options)
-    return _join_rounds(inv, comp).select(*MASTER_COLUMNS)
+    return join_rounds_to_companies(inv, comp, options).select(*MASTER_COLUMNS)
 
 
 # ---------------------------------------------------------------- round type

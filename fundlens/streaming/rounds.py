@@ -31,7 +31,6 @@ from fundlens.functions.text import (
     normalize_round_type,
     parse_amount,
 )
-from fundlens.operators.joins import lookup_with_default
 from fundlens.options import DEFAULT, AnalysisOptions
 from fundlens.plans import flagship, stages
 
@@ -70,16 +69,7 @@ def store_company_dimension(
     Every micro-batch joins against the stored table, so the de-duplication
     and the mapping lookup are not recomputed per batch.
     """
-    comp = stages.with_primary_sector(stages.clean_companies(companies, options), options)
-    comp = lookup_with_default(
-        comp,
-        stages.mapping_long(mapping, options),
-        "primary_sector",
-        "category_list",
-        "main_sector",
-        options.default_sector,
-        null_safe=options.match_null_category,
-    )
+    comp = stages.company_dimension(companies, mapping, options)
     comp.write.mode("overwrite").parquet(path)
     return companies.sparkSession.read.parquet(path)
 
