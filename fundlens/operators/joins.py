@@ -74,8 +74,9 @@ def salted_join(
     dim_key: str,
     salts: Sequence[tuple[object, int]],
     spread_cols: Sequence[str],
+    how: str = "inner",
 ) -> DataFrame:
-    """Inner equi-join that spreads the rows of hot keys over several tasks.
+    """Equi-join (inner, left_semi or left_anti) that spreads hot keys over several tasks.
 
     ``salts`` lists (key, number of salts) for the hot keys; it is short (see
     :func:`fundlens.operators.sketches.hot_key_salts`) and is broadcast. A
@@ -85,7 +86,7 @@ def salted_join(
     With no hot key this is the plain join.
     """
     if not salts:
-        return fact.join(dim, fact[fact_key] == dim[dim_key], "inner")
+        return fact.join(dim, fact[fact_key] == dim[dim_key], how)
     spark = fact.sparkSession
     key_type = fact.schema[fact_key].dataType.simpleString()
     h = F.broadcast(spark.createDataFrame(list(salts), f"_hk {key_type}, _salts int"))
@@ -105,5 +106,5 @@ def salted_join(
             )
         ),
     ).drop("_hk", "_salts")
-    out = f.join(d, (f[fact_key] == d[dim_key]) & (f["_salt"] == d["_dim_salt"]), "inner")
+    out = f.join(d, (f[fact_key] == d[dim_key]) & (f["_salt"] == d["_dim_salt"]), how)
     return out.drop("_salt", "_dim_salt")

@@ -231,9 +231,8 @@ def companies_without_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unmapped_primary_sectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.unmapped_primary_sectors(
-        _master_base(spark, data_dir), stages.mapping_long(_mapping(spark, data_dir))
-    )
+    c, i, m = read_inputs(spark, data_dir)
+    return reports.unmapped_primary_sectors_from_inputs(i, c, m)
 
 
 def repeated_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -244,7 +243,7 @@ def repeated_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def country_round_type_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.country_round_type_totals(_master_base(spark, data_dir))
+    return reports.country_round_type_totals_from_inputs(_investments(spark, data_dir), _companies(spark, data_dir))
 
 
 def sector_analysis_all_countries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -256,11 +255,13 @@ def sector_share_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def largest_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.largest_rounds(_master_base(spark, data_dir), _chosen(spark, data_dir))
+    return reports.largest_rounds_from_inputs(
+        _investments(spark, data_dir), _companies(spark, data_dir), _chosen(spark, data_dir)
+    )
 
 
 def company_funding_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.company_funding_totals(_master_base(spark, data_dir))
+    return reports.company_funding_totals_from_inputs(_investments(spark, data_dir), _companies(spark, data_dir))
 
 
 def funding_type_avg_unmapped(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -268,11 +269,19 @@ def funding_type_avg_unmapped(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_companies_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    return approx_distinct_per_group(_master_base(spark, data_dir), ["country_code"], "company_permalink")
+    keys = reports.funded_company_keys(_investments(spark, data_dir))
+    comp = stages.clean_companies(_companies(spark, data_dir)).select(
+        F.col("permalink").alias("company_permalink"), "country_code"
+    )
+    return approx_distinct_per_group(keys.join(comp, "company_permalink"), ["country_code"], "company_permalink")
 
 
 def approx_companies_per_sector(spark: SparkSession, data_dir: str) -> DataFrame:
-    return approx_distinct_per_group(_master(spark, data_dir), ["main_sector"], "company_permalink")
+    keys = reports.funded_company_keys(_investments(spark, data_dir))
+    dim = stages.company_dimension(_companies(spark, data_dir), _mapping(spark, data_dir)).select(
+        F.col("permalink").alias("company_permalink"), "main_sector"
+    )
+    return approx_distinct_per_group(keys.join(dim, "company_permalink"), ["main_sector"], "company_permalink")
 
 
 def approx_round_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

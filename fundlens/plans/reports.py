@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fundlens.functions.text import FALSY_TOKENS, TRUTHY_TOKENS, is_unparsable_amount, normalize_key
-from fundlens.operators.joins import semi_join
+from fundlens.operators.joins import salted_join, semi_join
+from fundlens.operators.sketches import hot_key_salts
 from fundlens.operators.ranking import asc, desc, top_k
 from fundlens.operators.reshape import (
     quote,
@@ -179,9 +180,19 @@ def orphan_rounds(
     """Round lines whose company key matches no company: the rows the inner join drops."""
     inv = stages.clean_investments(investments, options)
     keys = company_keys(companies, options)
-    return inv.join(keys, inv["company_permalink"] == keys["_key"], "left_anti").select(
-        "src_order", "company_permalink", "funding_round_permalink"
+    salts = (
+        []
+        if options.hot_key_fraction is None
+        else hot_key_salts(
+            inv.select("company_permalink"), "company_permalink", options.hot_key_fraction,
+            options.rows_per_salt,
+        )
+    )
+    out = salted_join(
+        inv, keys, "company_permalink", "_key", salts,
+        spread_cols=["src_order", "funding_round_permalink"], how="left_anti",
     )
+    return out.select("src_order", "company_permalink", "funding_round_permalink")
 
 
 def companies_without_rounds(
@@ -273,3 +284,138 @@ def funding_type_avg_unmapped(clean_investments_df: DataFrame) -> DataFrame:
         )
         .withColumn("avg_raised_amount_usd_million", F.col("avg_raised_amount_usd") / 1e6)
     )
+
+
+# ---------------------------------------------------------------- pre-aggregated forms
+#
+# The analyses below are defined over master_base (every joined round), but
+# they only need per-company totals. Summarising the rounds per company (and
+# round type) first lets partial aggregation collapse a hot company in every
+# map task, and the join to companies then sees one row per company.
+
+
+def _company_rows(companies: DataFrame, options: AnalysisOptions) -> DataFrame:
+    comp = stages.with_primary_sector(stages.clean_companies(companies, options), options)
+    return comp.select(F.col("permalink").alias("_company_key"), "country_code", "primary_sector")
+
+
+def _joined_summary(summary: DataFrame, companies: DataFrame, options: AnalysisOptions) -> DataFrame:
+    comp = _company_rows(companies, options)
+    return summary.join(comp, summary["company_permalink"] == comp["_company_key"], "inner").drop(
+        "_company_key"
+    )
+
+
+def country_round_type_totals_from_inputs(
+    investments: DataFrame, companies: DataFrame, options: AnalysisOptions = DEFAULT
+) -> DataFrame:
+    """country_round_type_totals without building master_base row by row."""
+    inv = stages.clean_investments(investments, options)
+    summary = inv.groupBy("company_permalink", "funding_round_type").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count("raised_amount_usd").alias("n_amount"),
+        F.sum("raised_amount_usd").alias("s"),
+    )
+    joined = _joined_summary(summary, companies, options)
+    agg = joined.groupBy("country_code", "funding_round_type").agg(
+        F.sum("n").alias("round_count"),
+        F.sum("s").alias("raised_amount_usd"),
+        F.sum("n_amount").alias("_n_amount"),
+    )
+    return agg.select(
+        "country_code",
+        "funding_round_type",
+        "round_count",
+        "raised_amount_usd",
+        F.try_divide(F.col("raised_amount_usd"), F.col("_n_amount").cast("double")).alias(
+            "avg_raised_amount_usd"
+        ),
+    )
+
+
+def company_funding_totals_from_inputs(
+    investments: DataFrame, companies: DataFrame, options: AnalysisOptions = DEFAULT
+) -> DataFrame:
+    """company_funding_totals without building master_base row by row."""
+    inv = stages.clean_investments(investments, options)
+    summary = inv.groupBy("company_permalink").agg(
+        F.count(F.lit(1)).alias("round_count"),
+        F.sum("raised_amount_usd").alias("raised_amount_usd"),
+        F.max("raised_amount_usd").alias("largest_round_usd"),
+    )
+    joined = _joined_summary(summary, companies, options)
+    if not options.dedupe_companies:
+        joined = joined.groupBy("company_permalink").agg(
+            F.min("country_code").alias("country_code"),
+            F.sum("round_count").alias("round_count"),
+            F.sum("raised_amount_usd").alias("raised_amount_usd"),
+            F.max("largest_round_usd").alias("largest_round_usd"),
+        )
+    return joined.select(
+        "company_permalink", "country_code", "round_count", "raised_amount_usd", "largest_round_usd"
+    )
+
+
+def funded_company_keys(investments: DataFrame, options: AnalysisOptions = DEFAULT) -> DataFrame:
+    """Distinct company keys that some round names (duplicates collapse map-side)."""
+    return (
+        investments.select(
+            normalize_key("company_permalink", options.strip_slashes, options.whitespace).alias(
+                "company_permalink"
+            )
+        )
+        .where(F.col("company_permalink").isNotNull())
+        .distinct()
+    )
+
+
+def unmapped_primary_sectors_from_inputs(
+    investments: DataFrame, companies: DataFrame, mapping: DataFrame, options: AnalysisOptions = DEFAULT
+) -> DataFrame:
+    """unmapped_primary_sectors without building master_base row by row."""
+    inv = stages.clean_investments(investments, options)
+    summary = inv.groupBy("company_permalink").agg(F.count(F.lit(1)).alias("n"))
+    joined = _joined_summary(summary, companies, options)
+    cats = stages.mapping_long(mapping, options).select(F.col("category_list").alias("_cat")).distinct()
+    un = joined.join(cats, joined["primary_sector"] == cats["_cat"], "left_anti")
+    return un.groupBy("primary_sector").agg(
+        F.sum("n").alias("round_count"),
+        F.countDistinct("company_permalink").alias("company_count"),
+    )
+
+
+def largest_rounds_from_inputs(
+    investments: DataFrame,
+    companies: DataFrame,
+    chosen: DataFrame,
+    k: int = 100,
+    options: AnalysisOptions = DEFAULT,
+) -> DataFrame:
+    """largest_rounds: the k largest joined rounds of the chosen type.
+
+    A round among the k largest overall is among the k largest of its own
+    company, so each company first keeps at most k candidate rounds; Spark
+    applies that limit inside every map task, before the shuffle, which
+    bounds what a hot company sends. Only the candidates are joined.
+    """
+    inv = semi_join(stages.clean_investments(investments, options), chosen, "funding_round_type").where(
+        F.col("raised_amount_usd").isNotNull()
+    )
+    order = [
+        F.col("raised_amount_usd").desc(), F.col("funding_round_permalink").asc(), F.col("src_order").asc()
+    ]
+    per_company = inv.withColumn(
+        "_r", F.row_number().over(Window.partitionBy("company_permalink").orderBy(*order))
+    ).where(F.col("_r") <= k).drop("_r")
+    comp = _company_rows(companies, options).drop("primary_sector")
+    joined = per_company.join(comp, per_company["company_permalink"] == comp["_company_key"], "inner")
+    top = joined.orderBy(*order).limit(k)
+    # The window runs on at most k rows, after the bounded top-k.
+    return top.select(
+        F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
+        "src_order",
+        "company_permalink",
+        "country_code",
+        "funding_round_permalink",
+        "raised_amount_usd",
+    )

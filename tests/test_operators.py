@@ -245,3 +245,69 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert a == b
+
+
+@pytest.mark.parametrize("how", ["inner", "left_semi", "left_anti"])
+def test_salted_join_equals_plain_join(spark, how):
+    from fundlens.operators.joins import salted_join
+    from fundlens.operators.sketches import hot_key_salts
+
+    fact = spark.createDataFrame(
+        [(i, "hot" if i % 3 else f"k{i % 50}", float(i)) for i in range(3000)] + [(9999, "gone", 1.0)],
+        "id long, key string, v double",
+    )
+    dim = spark.createDataFrame([("hot", "H")] + [(f"k{i}", f"K{i}") for i in range(50)], "dkey string, label string")
+    salts = hot_key_salts(fact, "key", 0.01, rows_per_salt=100)
+    assert dict(salts)["hot"] == 20
+    got = salted_join(fact, dim, "key", "dkey", salts, spread_cols=["id"], how=how)
+    want = fact.join(dim, fact["key"] == dim["dkey"], how)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_approx_company_counts_against_exact(spark, sf01):
+    exact = {
+        r[0]: r[1]
+        for r in stages.master_base(
+            spark.read.parquet(os.path.join(sf01, "investments.parquet")),
+            spark.read.parquet(os.path.join(sf01, "companies.parquet")),
+        ).groupBy("country_code").agg(F.countDistinct("company_permalink")).collect()
+    }
+    got = {r[0]: r[1] for r in jobs.approx_companies_per_country(spark, sf01).collect()}
+    assert set(got) == set(exact)
+    for k, n in exact.items():
+        if n < 100:
+            assert got[k] == n
+        else:
+            assert abs(got[k] - n) <= 0.05 * n
+
+
+def test_heavy_hitter_companies_bounds(spark, sf01):
+    inv = spark.read.parquet(os.path.join(sf01, "investments.parquet"))
+    keyed = inv.select(text.normalize_key("company_permalink").alias("k"))
+    n = keyed.count()
+    exact = {r[0]: r[1] for r in keyed.groupBy("k").count().collect()}
+    got = {r[0]: r[1] for r in jobs.heavy_hitter_companies(spark, sf01).collect()}
+    for k, c in exact.items():
+        if c >= 0.01 * n:
+            assert k in got
+        if c < 0.009 * n:
+            assert k not in got
+    for k, c in got.items():
+        assert abs(c - exact[k]) <= 0.001 * n
+
+
+def test_round_size_quantiles_rank_bounds(spark, sf01):
+    inv = stages.clean_investments(spark.read.parquet(os.path.join(sf01, "investments.parquet")))
+    groups = defaultdict(list)
+    for t, a in inv.select("funding_round_type", "raised_amount_usd").where(F.col("raised_amount_usd").isNotNull()).collect():
+        groups[t].append(a)
+    got = {r["funding_round_type"]: r for r in jobs.approx_round_size_quantiles(spark, sf01).collect()}
+    assert set(got) == set(groups)
+    for t, vals in groups.items():
+        vals.sort()
+        n = len(vals)
+        assert got[t]["n"] == n
+        for q, name in ((0.5, "p50"), (0.9, "p90"), (0.99, "p99")):
+            v = got[t][name]
+            positions = [i + 1 for i, x in enumerate(vals) if x == v]
+            assert positions and min(abs(p - math.ceil(q * n)) for p in positions) <= 0.01 * n
