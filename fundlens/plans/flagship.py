@@ -13,7 +13,7 @@ a company holding a third of all rounds adds one row per task to the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundlens.operators.joins import semi_join
@@ -57,14 +57,39 @@ def company_round_summary(rounds: DataFrame, options: AnalysisOptions = DEFAULT)
 
     Partial aggregation runs in every map task before the shuffle, so a
     company holding a third of all rounds leaves each task as a handful of
-    rows. The top round is the same struct minimum the cube uses, and minima
-    of minima are minima, so the summary loses nothing the cube needs.
+    rows. Within one company every round carries the same key, so when ties
+    go to the smaller company key the company's candidate is just its largest
+    amount (a plain ``max``, hash-aggregated); only when ties go to file
+    order does the candidate carry its ``src_order``.
     """
-    return rounds.groupBy("company_permalink", "funding_round_type").agg(
+    amount = F.col("raised_amount_usd")
+    aggs = [
         F.count(F.lit(1)).alias("investment_count"),
         F.count("raised_amount_usd").alias("amount_count"),
         F.sum("raised_amount_usd").alias("amount_sum"),
-        F.min(_best_round(options)).alias("top_round"),
+    ]
+    if options.round_ties == "src_order":
+        best = F.struct(
+            amount.isNull().alias("_n"), (-amount).alias("_v"), F.col("src_order").alias("src_order"),
+            amount.alias("raised_amount_usd"),
+        )
+        if not options.null_amount_rounds:
+            best = F.when(amount.isNotNull(), best)
+        aggs.append(F.min(best).alias("_candidate"))
+    else:
+        aggs.append(F.max("raised_amount_usd").alias("_top_amount"))
+    summary = rounds.groupBy("company_permalink", "funding_round_type").agg(*aggs)
+    if options.round_ties == "src_order":
+        return summary.select(
+            "company_permalink", "funding_round_type", "investment_count", "amount_count", "amount_sum",
+            F.col("_candidate.raised_amount_usd").alias("_top_amount"),
+            F.col("_candidate.src_order").alias("_top_src_order"),
+            F.col("_candidate").isNotNull().alias("_has_candidate"),
+        )
+    has = F.lit(True) if options.null_amount_rounds else F.col("_top_amount").isNotNull()
+    return summary.select(
+        "company_permalink", "funding_round_type", "investment_count", "amount_count", "amount_sum",
+        "_top_amount", F.lit(None).cast("bigint").alias("_top_src_order"), has.alias("_has_candidate"),
     )
 
 
@@ -81,18 +106,34 @@ def funding_cube_from_inputs(
     (type, country, sector). A round mapped to k sectors still counts k
     times, because its company's summary joins k dimension rows. The big
     join therefore sees at most one row per company and type on the rounds
-    side, and no key can be hot.
+    side, and no key can be hot. The cube's top round is the best company
+    candidate, by the same order :func:`fundlens.plans.stages.round_order`
+    gives rows.
     """
     summary = company_round_summary(stages.clean_investments(investments, options), options)
     dim = stages.company_dimension(companies, mapping, options).select(
         F.col("permalink").alias("_company_key"), "country_code", "main_sector"
     )
     joined = summary.join(dim, summary["company_permalink"] == dim["_company_key"], "inner")
+    amount = F.col("_top_amount")
+    if options.round_ties == "src_order":
+        tie = [F.col("_top_src_order").alias("_t1"), F.col("company_permalink").alias("_t2")]
+    else:
+        tie = [F.col("company_permalink").alias("_t1"), F.col("_top_src_order").alias("_t2")]
+    best = F.when(
+        F.col("_has_candidate"),
+        F.struct(
+            amount.isNull().alias("_n0"), (-amount).alias("_v0"), *tie,
+            F.col("company_permalink").alias("company_permalink"),
+            amount.alias("raised_amount_usd"),
+            F.col("_top_src_order").alias("src_order"),
+        ),
+    )
     return joined.groupBy(*CUBE_KEYS).agg(
         F.sum("investment_count").alias("investment_count"),
         F.sum("amount_count").alias("amount_count"),
         F.sum("amount_sum").alias("amount_sum"),
-        F.min("top_round").alias("top_round"),
+        F.min(best).alias("top_round"),
     )
 
 
@@ -109,80 +150,90 @@ def type_averages(cube: DataFrame) -> DataFrame:
     )
 
 
-def _sum_col(options: AnalysisOptions, col: str = "amount_sum"):
-    s = F.sum(col)
-    return F.coalesce(s, F.lit(options.empty_sum)) if options.empty_sum is not None else s
+# Everything below reads the cube once, as one chain of window steps: a
+# branching plan would recompute the cube for every branch. The cube holds
+# one row per (type, country, sector), so these windows, even the one over
+# all rows, work on a table bounded by those domains, not by the rounds.
+def _all_rows() -> Window:
+    return Window.partitionBy(F.lit(0))
 
 
-def cube_country_totals(cube: DataFrame, options: AnalysisOptions = DEFAULT) -> DataFrame:
-    """Per (type, country) totals from the cube, with the same NULL-country rule."""
-    df = cube if options.null_country_slot else cube.where(F.col("country_code").isNotNull())
-    return df.groupBy("funding_round_type", "country_code").agg(
-        _sum_col(options).alias("raised_amount_usd")
-    )
+_TYPE = ["funding_round_type"]
 
 
-def cube_sectors(cube: DataFrame, options: AnalysisOptions = DEFAULT) -> DataFrame:
-    """sector_analysis rows (per type, country, sector) from the cube."""
-    amount = F.col("amount_sum")
-    if options.empty_sum is not None:
-        amount = F.coalesce(amount, F.lit(options.empty_sum))
-    return cube.select(
-        "funding_round_type",
-        "country_code",
-        "main_sector",
-        "investment_count",
-        amount.alias("raised_amount_usd"),
-        (amount / 1e6).alias("raised_amount_usd_million"),
-    )
+def _amount(options: AnalysisOptions):
+    a = F.col("amount_sum")
+    return F.coalesce(a, F.lit(options.empty_sum)) if options.empty_sum is not None else a
 
 
-def cube_top_rounds(cube: DataFrame) -> DataFrame:
-    """top_company_per_sector rows (per type, country, sector) from the cube."""
-    return cube.where(F.col("top_round").isNotNull()).select(
-        *CUBE_KEYS,
-        F.col("top_round.company_permalink").alias("company_permalink"),
-        F.col("top_round.raised_amount_usd").alias("raised_amount_usd"),
-        F.col("top_round.src_order").alias("src_order"),
+def chosen_rows(cube: DataFrame, options: AnalysisOptions = DEFAULT) -> DataFrame:
+    """Cube rows of the chosen round type (see :func:`fundlens.plans.stages.chosen_type`)."""
+    if options.round_type is not None:
+        return cube.where(F.col("funding_round_type") == F.lit(options.round_type))
+    per_type = Window.partitionBy(*_TYPE)
+    avg = F.try_divide(
+        F.sum("amount_sum").over(per_type), F.sum("amount_count").over(per_type).cast("double")
     )
+    rows = cube.withColumn("_avg", avg)
+    eligible = F.col("funding_round_type").isNotNull()
+    if options.band is not None:
+        lo, hi = options.band
+        eligible = eligible & (F.col("_avg") / 1e6).between(lo, hi)
+    best = F.min(
+        F.when(
+            eligible,
+            F.struct(F.col("_avg").isNull().alias("_n"), (-F.col("_avg")).alias("_v"),
+                     F.col("funding_round_type").alias("t")),
+        )
+    ).over(_all_rows())
+    chosen = F.coalesce(best.getField("t"), F.lit(options.fallback_type))
+    rows = rows.withColumn("_chosen", chosen)
+    return rows.where(F.col("funding_round_type") == F.col("_chosen")).drop("_avg", "_chosen")
 
 
-def leaders_from_cube(
-    cube: DataFrame,
-    focus: DataFrame | None,
-    options: AnalysisOptions = DEFAULT,
-    bounded_focus: bool = True,
-) -> DataFrame:
-    """Leading sector and its top company per (type, country).
+def with_country_rank(rows: DataFrame, options: AnalysisOptions = DEFAULT) -> DataFrame:
+    """Add ``_country_total`` and ``_country_rank`` (1 = largest) within each round type.
 
-    ``focus`` (type, country) limits the countries; ``None`` keeps them all.
-    ``bounded_focus`` states that ``focus`` is a top-k list of fixed size, so
-    it may be broadcast. The cube is small, so the ranking here is cheap.
+    The NULL country is dropped first, unless it competes for a slot.
     """
-    sectors = cube_sectors(cube, options).where(F.col("country_code").isNotNull())
-    rounds = cube_top_rounds(cube)
-    if focus is not None:
-        on = ["funding_round_type", "country_code"]
-        sectors = semi_join(sectors, focus, on, bounded=bounded_focus)
-        rounds = semi_join(rounds, focus, on, bounded=bounded_focus)
-    metric = "raised_amount_usd" if options.sector_metric == "amount" else "investment_count"
-    keys = ["funding_round_type", "country_code"]
+    if not options.null_country_slot:
+        rows = rows.where(F.col("country_code").isNotNull())
+    total = F.sum("amount_sum").over(Window.partitionBy(*_TYPE, "country_code"))
+    if options.empty_sum is not None:
+        total = F.coalesce(total, F.lit(options.empty_sum))
+    rows = rows.withColumn("_country_total", total)
+    order = Window.partitionBy(*_TYPE).orderBy(
+        F.col("_country_total").desc_nulls_last(), F.col("country_code").asc_nulls_last()
+    )
+    return rows.withColumn("_country_rank", F.dense_rank().over(order))
+
+
+def focus_rows(rows: DataFrame, options: AnalysisOptions = DEFAULT, n: int | None = None) -> DataFrame:
+    """Rows of the first ``n`` countries of each type; NULL dropped after ranking."""
+    n = options.n_countries if n is None else n
+    ranked = with_country_rank(rows, options)
+    return ranked.where((F.col("_country_rank") <= n) & F.col("country_code").isNotNull())
+
+
+def leading_sectors(rows: DataFrame, options: AnalysisOptions = DEFAULT) -> DataFrame:
+    """Keep each (type, country)'s leading sector rows, by amount or by count."""
+    metric = _amount(options) if options.sector_metric == "amount" else F.col("investment_count")
+    w = Window.partitionBy(*_TYPE, "country_code")
     if options.sector_ties == "all":
-        top = top1_with_ties(sectors, keys, metric)
+        rank = F.rank().over(w.orderBy(metric.desc_nulls_last()))
     else:
-        top = top1_per_group(
-            sectors, keys, [desc(metric), asc("main_sector")],
-            ["main_sector", "investment_count", "raised_amount_usd", "raised_amount_usd_million"],
-        )
-    return top.join(rounds.withColumnRenamed("raised_amount_usd", "round_amount_usd"), CUBE_KEYS, "inner")
+        rank = F.row_number().over(w.orderBy(metric.desc_nulls_last(), F.col("main_sector").asc_nulls_last()))
+    return rows.withColumn("_sector_rank", rank).where(F.col("_sector_rank") == 1)
 
 
-def focus_per_type(cube: DataFrame, options: AnalysisOptions = DEFAULT, n: int | None = None) -> DataFrame:
-    """The first ``n`` countries of every type's ranking; NULL countries dropped after ranking."""
-    n = options.n_countries if n is None else n
-    totals = cube_country_totals(cube, options)
-    ranked = top_k_per_group(totals, ["funding_round_type"], stages.COUNTRY_ORDER, n)
-    return ranked.where(F.col("country_code").isNotNull()).select("funding_round_type", "country_code")
+def _leaders_select(rows: DataFrame, options: AnalysisOptions, with_type: bool) -> DataFrame:
+    won = rows.where(F.col("top_round").isNotNull())
+    cols = (["funding_round_type"] if with_type else []) + ["country_code", "main_sector"]
+    return won.select(
+        *cols,
+        F.col("top_round.company_permalink").alias("company_permalink"),
+        stages.amount_output(F.col("top_round.raised_amount_usd"), options),
+    )
 
 
 def investable_companies_from_master(master_df: DataFrame, options: AnalysisOptions = DEFAULT) -> DataFrame:
@@ -192,18 +243,10 @@ def investable_companies_from_master(master_df: DataFrame, options: AnalysisOpti
 
 def investable_companies_from_cube(cube: DataFrame, options: AnalysisOptions = DEFAULT) -> DataFrame:
     """The flagship result from a funding cube (see :func:`funding_cube`)."""
-    chosen = stages.chosen_type(type_averages(cube), options)
-    cube_t = semi_join(cube, chosen, "funding_round_type")
-    totals = cube_country_totals(cube_t, options)
-    top = top_k(totals, stages.COUNTRY_ORDER, options.n_countries)
-    focus = top.where(F.col("country_code").isNotNull()).select("funding_round_type", "country_code")
-    leaders = leaders_from_cube(cube_t, focus, options)
-    return leaders.select(
-        "country_code",
-        "main_sector",
-        "company_permalink",
-        stages.amount_output(F.col("round_amount_usd"), options),
-    ).orderBy(F.col("country_code").asc_nulls_last(), F.col("main_sector").asc_nulls_last())
+    rows = leading_sectors(focus_rows(chosen_rows(cube, options), options), options)
+    return _leaders_select(rows, options, with_type=False).orderBy(
+        F.col("country_code").asc_nulls_last(), F.col("main_sector").asc_nulls_last()
+    )
 
 
 def investable_companies(
@@ -220,15 +263,9 @@ def investable_companies(
 
 def investable_companies_by_cube_type(cube: DataFrame, options: AnalysisOptions = DEFAULT) -> DataFrame:
     """The flagship answer for every non-NULL round type at once."""
-    cube = cube.where(F.col("funding_round_type").isNotNull())
-    leaders = leaders_from_cube(cube, focus_per_type(cube, options), options, bounded_focus=False)
-    return leaders.select(
-        "funding_round_type",
-        "country_code",
-        "main_sector",
-        "company_permalink",
-        stages.amount_output(F.col("round_amount_usd"), options),
-    )
+    rows = cube.where(F.col("funding_round_type").isNotNull())
+    rows = leading_sectors(focus_rows(rows, options), options)
+    return _leaders_select(rows, options, with_type=True)
 
 
 def investable_companies_by_type(master_df: DataFrame, options: AnalysisOptions = DEFAULT) -> DataFrame:
@@ -236,23 +273,32 @@ def investable_companies_by_type(master_df: DataFrame, options: AnalysisOptions
     return investable_companies_by_cube_type(funding_cube(master_df, options), options)
 
 
-def country_sector_leaders_from_cube(cube_t: DataFrame, options: AnalysisOptions = DEFAULT) -> DataFrame:
-    """Leading sector and its largest-round company for every non-NULL country of one type."""
-    leaders = leaders_from_cube(cube_t, None, options)
-    return leaders.select(
+def country_sector_leaders_from_cube(cube: DataFrame, options: AnalysisOptions = DEFAULT) -> DataFrame:
+    """Leading sector and its largest-round company for every non-NULL country of the chosen type."""
+    rows = chosen_rows(cube, options).where(F.col("country_code").isNotNull())
+    rows = leading_sectors(rows, options).where(F.col("top_round").isNotNull())
+    return rows.select(
         "country_code",
         "main_sector",
-        "company_permalink",
-        (F.col("round_amount_usd") / 1e6).alias("raised_amount_usd_million"),
-        F.col("raised_amount_usd").alias("sector_raised_amount_usd"),
+        F.col("top_round.company_permalink").alias("company_permalink"),
+        (F.col("top_round.raised_amount_usd") / 1e6).alias("raised_amount_usd_million"),
+        _amount(options).alias("sector_raised_amount_usd"),
     )
 
 
+def _country_totals(rows: DataFrame, options: AnalysisOptions) -> DataFrame:
+    if not options.null_country_slot:
+        rows = rows.where(F.col("country_code").isNotNull())
+    total = F.sum("amount_sum")
+    if options.empty_sum is not None:
+        total = F.coalesce(total, F.lit(options.empty_sum))
+    return rows.groupBy(*_TYPE, "country_code").agg(total.alias("raised_amount_usd"))
+
+
 def top_countries_per_type_from_cube(cube: DataFrame, options: AnalysisOptions = DEFAULT) -> DataFrame:
     """The ``n_top`` leading countries of every non-NULL round type, with their rank."""
-    cube = cube.where(F.col("funding_round_type").isNotNull())
-    totals = cube_country_totals(cube, options)
-    ranked = top_k_per_group(totals, ["funding_round_type"], stages.COUNTRY_ORDER, options.n_top)
+    totals = _country_totals(cube.where(F.col("funding_round_type").isNotNull()), options)
+    ranked = top_k_per_group(totals, _TYPE, stages.COUNTRY_ORDER, options.n_top)
     return ranked.select(
         "funding_round_type",
         "country_code",
@@ -265,34 +311,50 @@ def top_countries_per_type_from_cube(cube: DataFrame, options: AnalysisOptions =
 # ---------------------------------------------------------------- stages read off the cube
 
 
-def chosen_slice(cube: DataFrame, options: AnalysisOptions = DEFAULT) -> DataFrame:
-    """The cube rows of the chosen round type."""
-    return semi_join(cube, stages.chosen_type(type_averages(cube), options), "funding_round_type")
-
-
-def top_countries_from_cube(cube_t: DataFrame, options: AnalysisOptions = DEFAULT) -> DataFrame:
-    """top_countries: the ``n_top`` largest country totals of one type's cube rows."""
-    top = top_k(cube_country_totals(cube_t, options), stages.COUNTRY_ORDER, options.n_top)
+def top_countries_from_cube(cube: DataFrame, options: AnalysisOptions = DEFAULT) -> DataFrame:
+    """top_countries: the ``n_top`` largest country totals of the chosen type."""
+    top = top_k(_country_totals(chosen_rows(cube, options), options), stages.COUNTRY_ORDER, options.n_top)
     return top.select(
         "country_code", "raised_amount_usd", (F.col("raised_amount_usd") / 1e6).alias("raised_amount_usd_million")
     )
 
 
-def focus_from_cube(cube_t: DataFrame, options: AnalysisOptions = DEFAULT) -> DataFrame:
-    """(type, country) of the leading ``n_countries`` countries; NULL dropped after ranking."""
-    top = top_k(cube_country_totals(cube_t, options), stages.COUNTRY_ORDER, options.n_countries)
-    return top.where(F.col("country_code").isNotNull()).select("funding_round_type", "country_code")
+def focus_countries_from_cube(cube: DataFrame, options: AnalysisOptions = DEFAULT) -> DataFrame:
+    """The leading ``n_countries`` countries of the chosen type (at most that many rows)."""
+    return focus_rows(chosen_rows(cube, options), options).select("country_code").distinct()
 
 
-def sectors_from_cube(cube_t: DataFrame, focus: DataFrame | None, options: AnalysisOptions = DEFAULT) -> DataFrame:
-    """sector_analysis rows of one type, for the focus countries (or all when ``None``)."""
-    rows = cube_sectors(cube_t, options)
-    if focus is not None:
-        rows = semi_join(rows, focus, ["funding_round_type", "country_code"])
-    return rows.drop("funding_round_type")
+def _sector_columns(rows: DataFrame, options: AnalysisOptions) -> DataFrame:
+    return rows.select(
+        "country_code",
+        "main_sector",
+        "investment_count",
+        _amount(options).alias("raised_amount_usd"),
+        (_amount(options) / 1e6).alias("raised_amount_usd_million"),
+    )
+
+
+def sectors_from_cube(cube: DataFrame, focus_only: bool = True, options: AnalysisOptions = DEFAULT) -> DataFrame:
+    """sector_analysis rows of the chosen type, in the focus countries or in all."""
+    rows = chosen_rows(cube, options)
+    if focus_only:
+        rows = focus_rows(rows, options)
+    return _sector_columns(rows, options)
+
 
+def leading_sector_rows_from_cube(cube: DataFrame, options: AnalysisOptions = DEFAULT) -> DataFrame:
+    """top_sector_per_country (or, with ties kept, top_sector_by_count) rows."""
+    rows = leading_sectors(focus_rows(chosen_rows(cube, options), options), options)
+    return _sector_columns(rows, options)
 
-def top_rounds_from_cube(cube_t: DataFrame, focus: DataFrame) -> DataFrame:
-    """top_company_per_sector rows of one type for the focus countries."""
-    rows = semi_join(cube_top_rounds(cube_t), focus, ["funding_round_type", "country_code"])
-    return rows.drop("funding_round_type")
+
+def top_rounds_from_cube(cube: DataFrame, options: AnalysisOptions = DEFAULT) -> DataFrame:
+    """top_company_per_sector rows of the chosen type in the focus countries."""
+    rows = focus_rows(chosen_rows(cube, options), options).where(F.col("top_round").isNotNull())
+    return rows.select(
+        "country_code",
+        "main_sector",
+        F.col("top_round.company_permalink").alias("company_permalink"),
+        F.col("top_round.raised_amount_usd").alias("raised_amount_usd"),
+        F.col("top_round.src_order").alias("src_order"),
+    )

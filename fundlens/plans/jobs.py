@@ -56,10 +56,6 @@ def _cube(spark: SparkSession, d: str, options: AnalysisOptions = DEFAULT) -> Da
     return flagship.funding_cube_from_inputs(c, i, m, options)
 
 
-def _chosen_cube(spark: SparkSession, d: str) -> DataFrame:
-    return flagship.chosen_slice(_cube(spark, d))
-
-
 def _chosen(spark: SparkSession, d: str) -> DataFrame:
     return stages.chosen_type(flagship.type_averages(_cube(spark, d)))
 
@@ -71,12 +67,11 @@ def _chosen_rounds(spark: SparkSession, d: str) -> DataFrame:
 
 def _focus_rounds(spark: SparkSession, d: str) -> DataFrame:
     rounds = _chosen_rounds(spark, d)
-    return stages.focus_country_rounds(rounds, flagship.focus_from_cube(_chosen_cube(spark, d)).select("country_code"))
+    return stages.focus_country_rounds(rounds, flagship.focus_countries_from_cube(_cube(spark, d)))
 
 
 def _focus_sectors(spark: SparkSession, d: str) -> DataFrame:
-    cube_t = _chosen_cube(spark, d)
-    return flagship.sectors_from_cube(cube_t, flagship.focus_from_cube(cube_t))
+    return flagship.sectors_from_cube(_cube(spark, d))
 
 
 # ---------------------------------------------------------------- stages
@@ -120,7 +115,7 @@ def chosen_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_countries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return flagship.top_countries_from_cube(_chosen_cube(spark, data_dir))
+    return flagship.top_countries_from_cube(_cube(spark, data_dir))
 
 
 def focus_country_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,24 +127,22 @@ def sector_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_sector_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    top = stages.top_sector_per_country(_focus_sectors(spark, data_dir))
+    top = flagship.leading_sector_rows_from_cube(_cube(spark, data_dir))
     return top.select("country_code", "main_sector", "raised_amount_usd", "raised_amount_usd_million")
 
 
 def top_company_per_sector(spark: SparkSession, data_dir: str) -> DataFrame:
-    cube_t = _chosen_cube(spark, data_dir)
-    return flagship.top_rounds_from_cube(cube_t, flagship.focus_from_cube(cube_t)).drop("src_order")
+    return flagship.top_rounds_from_cube(_cube(spark, data_dir)).drop("src_order")
 
 
 def top_sector_by_count(spark: SparkSession, data_dir: str) -> DataFrame:
     opts = DEFAULT.with_(sector_metric="count", sector_ties="all")
-    return stages.top_sector_per_country(_focus_sectors(spark, data_dir), opts)
+    return flagship.leading_sector_rows_from_cube(_cube(spark, data_dir), opts)
 
 
 def top_company_rank_first(spark: SparkSession, data_dir: str) -> DataFrame:
     opts = DEFAULT.with_(round_ties="src_order", null_amount_rounds=False)
-    cube_t = flagship.chosen_slice(_cube(spark, data_dir, opts), opts)
-    return flagship.top_rounds_from_cube(cube_t, flagship.focus_from_cube(cube_t, opts))
+    return flagship.top_rounds_from_cube(_cube(spark, data_dir, opts), opts)
 
 
 def investable_companies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,7 +161,7 @@ def investable_companies_by_type(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def country_sector_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return flagship.country_sector_leaders_from_cube(_chosen_cube(spark, data_dir))
+    return flagship.country_sector_leaders_from_cube(_cube(spark, data_dir))
 
 
 def top_countries_per_round_type(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -247,11 +240,11 @@ def country_round_type_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sector_analysis_all_countries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return flagship.sectors_from_cube(_chosen_cube(spark, data_dir), None)
+    return flagship.sectors_from_cube(_cube(spark, data_dir), focus_only=False)
 
 
 def sector_share_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.sector_share_per_country(flagship.sectors_from_cube(_chosen_cube(spark, data_dir), None))
+    return reports.sector_share_per_country(flagship.sectors_from_cube(_cube(spark, data_dir), focus_only=False))
 
 
 def largest_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
