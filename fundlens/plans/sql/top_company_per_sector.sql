@@ -1,7 +1,12 @@
 -- The largest single round per country and sector; rounds are not summed.
-SELECT country_code, main_sector, company_permalink, raised_amount_usd
+-- A struct minimum picks it (amount descending, NULL last, then company key)
+-- and aggregates partially before the shuffle, so no group is sorted whole.
+SELECT country_code, main_sector, best.company_permalink, best.raised_amount_usd
 FROM (
-  SELECT *, row_number() OVER (PARTITION BY country_code, main_sector
-             ORDER BY raised_amount_usd DESC NULLS LAST, company_permalink ASC) AS rn
-  FROM focus_country_rounds)
-WHERE rn = 1
+  SELECT country_code, main_sector,
+         min(named_struct(
+           'no_amount', raised_amount_usd IS NULL, 'neg_amount', -raised_amount_usd,
+           'company_permalink', company_permalink, 'raised_amount_usd', raised_amount_usd)) AS best
+  FROM focus_country_rounds
+  GROUP BY country_code, main_sector
+)

@@ -1,6 +1,12 @@
-SELECT country_code, main_sector, raised_amount_usd, raised_amount_usd_million
+-- The leading sector per country: a struct minimum orders by amount
+-- (descending, NULL last), then by sector name.
+SELECT country_code, best.main_sector, best.raised_amount_usd, best.raised_amount_usd_million
 FROM (
-  SELECT *, row_number() OVER (PARTITION BY country_code
-             ORDER BY raised_amount_usd DESC NULLS LAST, main_sector ASC) AS rn
-  FROM sector_analysis)
-WHERE rn = 1
+  SELECT country_code,
+         min(named_struct(
+           'no_amount', raised_amount_usd IS NULL, 'neg_amount', -raised_amount_usd,
+           'main_sector', main_sector, 'raised_amount_usd', raised_amount_usd,
+           'raised_amount_usd_million', raised_amount_usd_million)) AS best
+  FROM sector_analysis
+  GROUP BY country_code
+)
