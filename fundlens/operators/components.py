@@ -1,12 +1,15 @@
 """Connected components of records linked by shared attribute values.
 
 Records sharing a value of any link attribute belong together, transitively.
-Instead of emitting all pairs inside a group (quadratic for a hot value), each
-group contributes a star: every member is linked to the group's smallest
-record. Labels then propagate as minima along the star edges, with pointer
-jumping (a label takes its own label's label) so long chains collapse in a
-logarithmic number of rounds. Each round is a few joins and aggregations;
-lineage is cut with reliable checkpoints in the cluster's checkpoint folder.
+No pairs are emitted inside a group (that would be quadratic for a popular
+value). Labels propagate through the groups instead: each round takes, for
+every group, the smallest label of its members (a partial aggregation), then
+gives every member the smallest label of its groups. The one join keyed by
+group is salted for hot groups (found once with a bounded frequent-items
+sketch), so a value shared by a third of all records is spread over many
+tasks. A component of diameter d converges in about d / 2 + 1 rounds. Each
+round's labels are cut from the lineage with a reliable checkpoint in the
+cluster's checkpoint folder.
 """
 
 from __future__ import annotations
@@ -16,20 +19,24 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fundlens.operators.joins import salted_join
+from fundlens.operators.sketches import hot_key_salts
 
-def star_edges(nodes: DataFrame, id_col: str, link_cols: Sequence[str]) -> DataFrame:
-    """(src, dst) edges linking every member of a value group to its smallest id."""
+
+def memberships(nodes: DataFrame, id_col: str, link_cols: Sequence[str]) -> DataFrame:
+    """(v, g): one row per node and non-NULL link value; groups of different
+    attributes are kept apart by the attribute's position."""
     parts = []
-    for c in link_cols:
-        g = nodes.select(id_col, F.col(c).alias("_g")).where(F.col("_g").isNotNull())
-        mins = g.groupBy("_g").agg(F.min(id_col).alias("_root"))
-        e = g.join(mins, "_g").where(F.col(id_col) != F.col("_root"))
-        parts.append(e.select(F.col(id_col).alias("src"), F.col("_root").alias("dst")))
-    edges = parts[0]
+    for i, c in enumerate(link_cols):
+        parts.append(
+            nodes.where(F.col(c).isNotNull()).select(
+                F.col(id_col).alias("v"), F.concat(F.lit(f"{i}:"), F.col(c).cast("string")).alias("g")
+            )
+        )
+    out = parts[0]
     for p in parts[1:]:
-        edges = edges.unionByName(p)
-    both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    return both.distinct()
+        out = out.unionByName(p)
+    return out
 
 
 def _cut(df: DataFrame, reliable: bool) -> DataFrame:
@@ -40,33 +47,32 @@ def connected_components(
     nodes: DataFrame,
     id_col: str,
     link_cols: Sequence[str],
-    max_rounds: int = 64,
+    max_rounds: int = 128,
     checkpoint: bool = True,
+    hot_fraction: float = 1e-3,
+    rows_per_salt: int = 1_000_000,
 ) -> DataFrame:
     """(id, component) where component is the smallest id of the node's component."""
-    edges = _cut(star_edges(nodes, id_col, link_cols), checkpoint)
-    labels = nodes.select(F.col(id_col).alias("v"), F.col(id_col).alias("label")).distinct()
-    labels = _cut(labels, checkpoint)
+    member = _cut(memberships(nodes, id_col, link_cols), checkpoint)
+    salts = hot_key_salts(member, "g", hot_fraction, rows_per_salt)
+    labels = _cut(nodes.select(F.col(id_col).alias("v"), F.col(id_col).alias("label")).distinct(), checkpoint)
     for _ in range(max_rounds):
-        # 1. each node takes the smallest label among itself and its neighbours
-        nbr = (
-            edges.join(labels, edges["dst"] == labels["v"])
-            .groupBy(edges["src"].alias("v"))
-            .agg(F.min("label").alias("_nbr"))
-        )
-        step = labels.join(nbr, "v", "left").select(
-            "v", F.least(F.col("label"), F.coalesce(F.col("_nbr"), F.col("label"))).alias("label")
+        group_min = (
+            member.join(labels, "v")
+            .groupBy("g")
+            .agg(F.min("label").alias("_gmin"))
+            .withColumnRenamed("g", "_g")
         )
-        # 2. pointer jumping: a label's own label is at least as small
-        parent = step.select(F.col("v").alias("_p"), F.col("label").alias("_pl"))
-        jumped = step.join(parent, step["label"] == parent["_p"], "left").select(
-            "v", F.least(F.col("label"), F.coalesce(F.col("_pl"), F.col("label"))).alias("label")
+        reached = salted_join(member, group_min, "g", "_g", salts, spread_cols=["v"])
+        node_min = reached.groupBy("v").agg(F.min("_gmin").alias("_nmin"))
+        new = labels.join(node_min, "v", "left").select(
+            "v", F.least(F.col("label"), F.coalesce(F.col("_nmin"), F.col("label"))).alias("label")
         )
-        jumped = _cut(jumped, checkpoint)
-        changed = jumped.join(labels.withColumnRenamed("label", "_old"), "v").where(
+        new = _cut(new, checkpoint)
+        changed = new.join(labels.withColumnRenamed("label", "_old"), "v").where(
             F.col("label") != F.col("_old")
         )
-        labels = jumped
+        labels = new
         if changed.isEmpty():
             break
     else:
