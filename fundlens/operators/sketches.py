@@ -13,49 +13,24 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str]):
-    cond = None
-    for k in keys:
-        part = left[k].eqNullSafe(right[k])
-        cond = part if cond is None else cond & part
-    return cond
-
-
 def approx_distinct_per_group(
     df: DataFrame,
     keys: Sequence[str],
     value: str,
-    rsd: float = 0.01,
-    exact_below: int = 1000,
+    lg_config_k: int = 16,
     out: str = "approx_company_count",
 ) -> DataFrame:
-    """Estimated distinct ``value`` count per group (NULL keys are groups).
-
-    HyperLogLog++ at ``rsd`` relative standard deviation gives the estimate.
-    Groups whose estimate is under ``exact_below`` are then counted exactly
-    from their (group, value) pairs, which the estimate bounds, so small
-    groups get exact answers without an exact pass over the large ones.
+    """Estimated distinct ``value`` count per group (NULL keys are groups), in one pass.
+
+    A DataSketches HLL sketch per group and task (``hll_sketch_agg``) is
+    merged across tasks. While a group is small the sketch keeps exact hash
+    coupons, so small counts come out exact; with ``lg_config_k=16`` the
+    relative standard error of large counts is about 0.4%. Each sketch is at
+    most 64 KiB, so this suits groupings with a modest number of groups
+    (countries, sectors).
     """
-    keys = list(keys)
-    est = df.groupBy(*keys).agg(F.approx_count_distinct(value, rsd).alias("_est"))
-    small = est.where(F.col("_est") < exact_below).select(*keys)
-    small_rows = df.join(small, _null_safe_on(df, small, keys), "left_semi")
-    exact = (
-        small_rows.select(*keys, value)
-        .where(F.col(value).isNotNull())
-        .distinct()
-        .groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("_exact"))
-    )
-    joined = est.join(exact, _null_safe_on(est, exact, keys), "left")
-    return joined.select(
-        *[est[k] for k in keys],
-        F.coalesce(
-            F.col("_exact"),
-            F.when(est["_est"] < exact_below, F.lit(0)).otherwise(est["_est"]),
-        )
-        .cast("double")
-        .alias(out),
+    return df.groupBy(*keys).agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg(value, lg_config_k)).cast("double").alias(out)
     )
 
 

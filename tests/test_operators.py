@@ -311,3 +311,15 @@ def test_round_size_quantiles_rank_bounds(spark, sf01):
             v = got[t][name]
             positions = [i + 1 for i, x in enumerate(vals) if x == v]
             assert positions and min(abs(p - math.ceil(q * n)) for p in positions) <= 0.01 * n
+
+
+def test_approx_sector_counts_against_exact(spark, sf01):
+    c, i, m = (spark.read.parquet(os.path.join(sf01, f"{t}.parquet")) for t in ("companies", "investments", "category_mapping"))
+    exact = {
+        r[0]: r[1]
+        for r in stages.build_master(c, i, m).groupBy("main_sector").agg(F.countDistinct("company_permalink")).collect()
+    }
+    got = {r[0]: r[1] for r in jobs.approx_companies_per_sector(spark, sf01).collect()}
+    assert set(got) == set(exact)
+    for k, n in exact.items():
+        assert got[k] == n if n < 100 else abs(got[k] - n) <= 0.05 * n
