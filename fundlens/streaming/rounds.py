@@ -15,6 +15,7 @@ flag per round id seen.
 
 from __future__ import annotations
 
+import hashlib
 import posixpath
 from collections.abc import Iterator
 
@@ -63,15 +64,28 @@ def store_company_dimension(
     mapping: DataFrame,
     path: str,
     options: AnalysisOptions = DEFAULT,
+    buckets: int | None = None,
 ) -> DataFrame:
-    """Clean, de-duplicate and map the companies once and store them as Parquet.
+    """Clean, de-duplicate and map the companies once and store them, bucketed by key.
 
     Every micro-batch joins against the stored table, so the de-duplication
-    and the mapping lookup are not recomputed per batch.
+    and the mapping lookup are not recomputed per batch. The table is
+    bucketed on the company key (``buckets`` defaults to the session's
+    shuffle partitions), so a batch's join shuffles only the batch's own
+    rows and reads the dimension bucket by bucket, without shuffling it.
     """
+    spark = companies.sparkSession
+    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    table = "fundlens_company_dimension_" + hashlib.sha1(path.encode("utf-8")).hexdigest()[:16]
     comp = stages.company_dimension(companies, mapping, options)
-    comp.write.mode("overwrite").parquet(path)
-    return companies.sparkSession.read.parquet(path)
+    (
+        comp.write.mode("overwrite")
+        .option("path", path)
+        .bucketBy(n, "permalink")
+        .sortBy("permalink")
+        .saveAsTable(table)
+    )
+    return spark.table(table)
 
 
 def enrich_rounds(
