@@ -1,25 +1,25 @@
-"""Every job with a reference query returns the rows that query states."""
+"""Every job with an expected-result query returns the rows that query states."""
 
 import pytest
 
 from compare import assert_same_rows, duckdb_rows
 from fundlens.plans import jobs
-from fundlens.plans.reference_sql import REFERENCE_SQL
+from fundlens.plans.expected_sql import EXPECTED_SQL
 
-NAMES = sorted(REFERENCE_SQL)
+NAMES = sorted(EXPECTED_SQL)
 
 
 @pytest.mark.parametrize("name", NAMES)
-def test_matches_reference_sf001(spark, sf01, name):
+def test_matches_expected_sf001(spark, sf01, name):
     df = getattr(jobs, name)(spark, sf01)
-    cols, rows = duckdb_rows(REFERENCE_SQL[name], sf01)
+    cols, rows = duckdb_rows(EXPECTED_SQL[name], sf01)
     assert df.columns == cols, f"{df.columns} != {cols}"
     assert_same_rows(df.collect(), rows)
 
 
 @pytest.mark.parametrize("name", NAMES)
-def test_matches_reference_odd(spark, odd_dir, name):
+def test_matches_expected_odd(spark, odd_dir, name):
     df = getattr(jobs, name)(spark, odd_dir)
-    cols, rows = duckdb_rows(REFERENCE_SQL[name], odd_dir)
+    cols, rows = duckdb_rows(EXPECTED_SQL[name], odd_dir)
     assert df.columns == cols
     assert_same_rows(df.collect(), rows)

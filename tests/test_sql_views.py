@@ -1,4 +1,4 @@
-"""Every stage of the SQL-view pipeline returns the rows its reference query states."""
+"""Every stage of the SQL-view pipeline returns the rows its expected-result query states."""
 
 import os
 
@@ -6,7 +6,7 @@ import pytest
 
 from compare import assert_same_rows, duckdb_rows
 from fundlens.plans import files
-from fundlens.plans.reference_sql import REFERENCE_SQL
+from fundlens.plans.expected_sql import EXPECTED_SQL
 from fundlens.plans.sql_views import SQL_STAGES
 from fundlens.sources.delimited import write_delimited
 
@@ -23,9 +23,9 @@ def registered(spark, sf001, tmp_path_factory):
     return sf001
 
 
-@pytest.mark.parametrize("stage", [s for s in SQL_STAGES if s in REFERENCE_SQL])
+@pytest.mark.parametrize("stage", [s for s in SQL_STAGES if s in EXPECTED_SQL])
 def test_stage_view(spark, registered, stage):
     df = spark.table(stage)
-    cols, rows = duckdb_rows(REFERENCE_SQL[stage], registered)
+    cols, rows = duckdb_rows(EXPECTED_SQL[stage], registered)
     assert df.columns == cols
     assert_same_rows(df.collect(), rows)
