@@ -358,3 +358,22 @@ def top_rounds_from_cube(cube: DataFrame, options: AnalysisOptions = DEFAULT) ->
         F.col("top_round.raised_amount_usd").alias("raised_amount_usd"),
         F.col("top_round.src_order").alias("src_order"),
     )
+
+
+def top_countries_per_sector_from_cube(cube: DataFrame, k: int = 3, options: AnalysisOptions = DEFAULT) -> DataFrame:
+    """For the chosen round type, the ``k`` countries that raised the most in each main sector.
+
+    Ranked by the sector total (NULL totals last, ties by country code);
+    NULL countries are left out.
+    """
+    rows = chosen_rows(cube, options).where(F.col("country_code").isNotNull())
+    rows = _sector_columns(rows, options)
+    ranked = top_k_per_group(rows, ["main_sector"], stages.COUNTRY_ORDER, k)
+    return ranked.select(
+        "main_sector",
+        F.col("rank").cast("int").alias("rank"),
+        "country_code",
+        "investment_count",
+        "raised_amount_usd",
+        "raised_amount_usd_million",
+    )

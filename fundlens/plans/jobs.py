@@ -164,6 +164,11 @@ def country_sector_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     return flagship.country_sector_leaders_from_cube(_cube(spark, data_dir))
 
 
+def top_countries_per_sector(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three countries raising the most of the chosen type in each main sector."""
+    return flagship.top_countries_per_sector_from_cube(_cube(spark, data_dir))
+
+
 def top_countries_per_round_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return flagship.top_countries_per_type_from_cube(_cube(spark, data_dir))
 
