@@ -42,13 +42,26 @@ def _best_round(options: AnalysisOptions):
     return best
 
 
+def gather_cube(cube: DataFrame) -> DataFrame:
+    """Move the finished cube into one partition.
+
+    The cube has one row per (type, country, sector), a size set by those
+    domains rather than by the number of rounds, so one task holds it easily.
+    The final aggregation still runs distributed; only its result moves, and
+    every later window step then runs without another shuffle.
+    """
+    return cube.repartition(1)
+
+
 def funding_cube(master_df: DataFrame, options: AnalysisOptions = DEFAULT) -> DataFrame:
     """One row per (type, country, sector): counts, amount sum and the top round."""
-    return master_df.groupBy(*CUBE_KEYS).agg(
-        F.count(F.lit(1)).alias("investment_count"),
-        F.count("raised_amount_usd").alias("amount_count"),
-        F.sum("raised_amount_usd").alias("amount_sum"),
-        F.min(_best_round(options)).alias("top_round"),
+    return gather_cube(
+        master_df.groupBy(*CUBE_KEYS).agg(
+            F.count(F.lit(1)).alias("investment_count"),
+            F.count("raised_amount_usd").alias("amount_count"),
+            F.sum("raised_amount_usd").alias("amount_sum"),
+            F.min(_best_round(options)).alias("top_round"),
+        )
     )
 
 
@@ -129,11 +142,13 @@ def funding_cube_from_inputs(
             F.col("_top_src_order").alias("src_order"),
         ),
     )
-    return joined.groupBy(*CUBE_KEYS).agg(
-        F.sum("investment_count").alias("investment_count"),
-        F.sum("amount_count").alias("amount_count"),
-        F.sum("amount_sum").alias("amount_sum"),
-        F.min(best).alias("top_round"),
+    return gather_cube(
+        joined.groupBy(*CUBE_KEYS).agg(
+            F.sum("investment_count").alias("investment_count"),
+            F.sum("amount_count").alias("amount_count"),
+            F.sum("amount_sum").alias("amount_sum"),
+            F.min(best).alias("top_round"),
+        )
     )
 
 
