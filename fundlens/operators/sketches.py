@@ -102,6 +102,10 @@ def hot_key_salts(
 
     The list has at most ``1 / fraction`` entries, so it is brought to the
     driver once; both sides of a salted join then see the same salt counts.
+    A table with no more than ``rows_per_salt`` rows cannot hold such a key,
+    so its row count (a scan that reads no column) settles it without a sketch.
     """
+    if df.count() <= rows_per_salt:
+        return []
     hot = heavy_hitters(df, key, fraction, "rows").where(F.col("rows") > rows_per_salt)
     return [(r[0], int(math.ceil(r[1] / rows_per_salt))) for r in hot.collect()]
