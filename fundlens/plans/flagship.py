@@ -334,6 +334,11 @@ def top_countries_from_cube(cube: DataFrame, options: AnalysisOptions = DEFAULT)
     )
 
 
+def focus_pairs_from_cube(cube: DataFrame, options: AnalysisOptions = DEFAULT) -> DataFrame:
+    """(chosen type, country) of the leading ``n_countries`` countries (at most that many rows)."""
+    return focus_rows(chosen_rows(cube, options), options).select("funding_round_type", "country_code").distinct()
+
+
 def focus_countries_from_cube(cube: DataFrame, options: AnalysisOptions = DEFAULT) -> DataFrame:
     """The leading ``n_countries`` countries of the chosen type (at most that many rows)."""
     return focus_rows(chosen_rows(cube, options), options).select("country_code").distinct()

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlens.operators import components as cc
+from fundlens.operators.joins import semi_join
 from fundlens.operators.sketches import (
     approx_distinct_per_group,
     approx_quantiles_per_group,
@@ -66,8 +67,10 @@ def _chosen_rounds(spark: SparkSession, d: str) -> DataFrame:
 
 
 def _focus_rounds(spark: SparkSession, d: str) -> DataFrame:
-    rounds = _chosen_rounds(spark, d)
-    return stages.focus_country_rounds(rounds, flagship.focus_countries_from_cube(_cube(spark, d)))
+    # The focus (type, country) pairs carry the chosen type too, so one cube
+    # and one bounded semi join give the chosen rounds in the focus countries.
+    focus = flagship.focus_pairs_from_cube(_cube(spark, d))
+    return semi_join(_master(spark, d), focus, ["funding_round_type", "country_code"])
 
 
 def _focus_sectors(spark: SparkSession, d: str) -> DataFrame:
