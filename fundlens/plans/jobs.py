@@ -317,17 +317,45 @@ def company_entity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- stored outputs
 
 
+MASTER_SCHEMA = (
+    "src_order bigint, company_permalink string, funding_round_permalink string, "
+    "funding_round_type string, funding_round_code string, funded_at string, "
+    "raised_amount_usd double, name string, homepage_url string, category_list string, "
+    "status string, country_code string, state_code string, region string, city string, "
+    "founded_at string, primary_sector string, main_sector string"
+)
+
+
+def store_master(master_df: DataFrame, path: str) -> None:
+    """Write the mapped rounds as Parquet partitioned by round type, replacing ``path``.
+
+    Analyses of one round type (the usual case) then read only that type's
+    files. Spark's commit protocol moves files into place only at job commit
+    and a rerun overwrites the folder, so a rerun after a stop leaves one
+    complete table.
+    """
+    master_df.write.mode("overwrite").partitionBy("funding_round_type").parquet(path)
+
+
+def read_stored_master(spark: SparkSession, path: str) -> DataFrame:
+    """The stored mapped rounds, columns in their usual order.
+
+    The schema is given, so partition values are read back as text exactly
+    (no type guessing) and a NULL round type comes back as NULL.
+    """
+    return spark.read.schema(MASTER_SCHEMA).parquet(path).select(*stages.MASTER_COLUMNS)
+
+
 def persist_master(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
-    """Store the mapped rounds as Parquet, replacing earlier contents, and read them back.
+    """Store the mapped rounds once and return the stored rows read back.
 
-    Later analyses read the stored table instead of recomputing the joins.
-    Spark's commit protocol moves files into place only at job commit and a
-    rerun overwrites the folder, so a rerun after a stop leaves one complete
-    table.
+    Later analyses read the stored table (see :func:`read_stored_master` and
+    :func:`fundlens.plans.flagship.investable_companies_from_master`) instead
+    of recomputing the joins.
     """
     path = path or shared_folder(spark, "tables", "master")
-    _master(spark, data_dir).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    store_master(_master(spark, data_dir), path)
+    return read_stored_master(spark, path)
 
 
 def investable_companies_csv_export(

@@ -57,3 +57,20 @@ def test_no_cartesian_products(spark, sf001):
 def test_per_company_summary_is_partially_aggregated(spark, sf001):
     plan = _formatted(jobs.investable_companies(spark, sf001))
     assert "partial_count" in plan and "partial_sum" in plan and "partial_max" in plan
+
+
+def test_stored_master_prunes_by_round_type(spark, sf001, scratch_dir):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from fundlens.plans import flagship
+
+    path = os.path.join(scratch_dir, "master")
+    stored = jobs.persist_master(spark, sf001, path)
+    assert stored.columns == jobs.master(spark, sf001).columns
+    assert stored.count() == jobs.master(spark, sf001).count()
+    venture = jobs.read_stored_master(spark, path).where(F.col("funding_round_type") == "venture")
+    assert "PartitionFilters: [isnotnull(funding_round_type" in _formatted(venture)
+    got = [tuple(r) for r in flagship.investable_companies_from_master(jobs.read_stored_master(spark, path)).collect()]
+    assert got == [tuple(r) for r in jobs.investable_companies(spark, sf001).collect()]
