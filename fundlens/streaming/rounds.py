@@ -193,11 +193,12 @@ def start_round_dedupe(
     def first_line(
         key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
     ) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(batches), ignore_index=True)
         if state.exists:
             return
+        parts = list(batches)
+        rows = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
         state.update((True,))
-        yield rows.loc[[rows["src_order"].idxmin()]]
+        yield rows.iloc[[int(rows["src_order"].to_numpy().argmin())]]
 
     first = rounds.groupBy("funding_round_permalink").applyInPandasWithState(
         first_line,
