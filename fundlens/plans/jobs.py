@@ -247,6 +247,12 @@ def country_round_type_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.country_round_type_totals_from_inputs(_investments(spark, data_dir), _companies(spark, data_dir))
 
 
+def round_type_mix_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each round type's share of every country's joined rounds and amount."""
+    totals = reports.country_round_type_totals_from_inputs(_investments(spark, data_dir), _companies(spark, data_dir))
+    return reports.round_type_mix_per_country(totals)
+
+
 def sector_analysis_all_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     return flagship.sectors_from_cube(_cube(spark, data_dir), focus_only=False)
 

@@ -419,3 +419,23 @@ def largest_rounds_from_inputs(
         "funding_round_permalink",
         "raised_amount_usd",
     )
+
+
+def round_type_mix_per_country(totals: DataFrame) -> DataFrame:
+    """Each round type's share of a country's rounds and amount.
+
+    Input: country_round_type_totals (one row per country and type), so the
+    window per country runs on an aggregated table. Shares are NULL when the
+    country total is NULL or 0; a country's shares add up to 1.
+    """
+    w = Window.partitionBy("country_code")
+    rounds_total = F.sum("round_count").over(w)
+    amount_total = F.sum("raised_amount_usd").over(w)
+    return totals.select(
+        "country_code",
+        "funding_round_type",
+        "round_count",
+        (F.col("round_count") / rounds_total).alias("round_share"),
+        "raised_amount_usd",
+        F.when(amount_total != 0, F.col("raised_amount_usd") / amount_total).alias("amount_share"),
+    )
