@@ -81,22 +81,27 @@ def _focus_sectors(spark: SparkSession, d: str) -> DataFrame:
 
 
 def clean_companies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One line per normalised company key (the first in file order), country upper-cased."""
     return stages.clean_companies(_companies(spark, data_dir))
 
 
 def clean_investments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every round line with its normalised company key, lower-cased round type and parsed amount."""
     return stages.clean_investments(_investments(spark, data_dir))
 
 
 def mapping_long(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct (category, sector) pairs decoded from the one-hot mapping."""
     return stages.mapping_long(_mapping(spark, data_dir))
 
 
 def master_base(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every round joined to its company, with the company's primary sector."""
     return _master_base(spark, data_dir)
 
 
 def master(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every joined round with its main sector; unmapped categories get 'others'."""
     return _master(spark, data_dir)
 
 
@@ -106,44 +111,54 @@ def funding_type_avg(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def eligible_funding_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Round types whose average lies between 5 and 15 million USD, both included."""
     return stages.eligible_funding_types(flagship.type_averages(_cube(spark, data_dir)))
 
 
 def chosen_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row: the eligible type with the highest average, else 'venture'."""
     return _chosen(spark, data_dir)
 
 
 def chosen_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mapped rounds of the chosen round type."""
     return _chosen_rounds(spark, data_dir)
 
 
 def top_countries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nine countries with the largest totals of the chosen type (NULL country left out)."""
     return flagship.top_countries_from_cube(_cube(spark, data_dir))
 
 
 def focus_country_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mapped rounds of the chosen type in the three leading countries."""
     return _focus_rounds(spark, data_dir)
 
 
 def sector_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Round count and total per country and main sector in the three leading countries."""
     return _focus_sectors(spark, data_dir)
 
 
 def top_sector_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each leading country's sector with the largest total (ties to the smaller name)."""
     top = flagship.leading_sector_rows_from_cube(_cube(spark, data_dir))
     return top.select("country_code", "main_sector", "raised_amount_usd", "raised_amount_usd_million")
 
 
 def top_company_per_sector(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per leading country and sector, the company of the largest single round."""
     return flagship.top_rounds_from_cube(_cube(spark, data_dir)).drop("src_order")
 
 
 def top_sector_by_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each leading country's sectors with the most rounds, all ties kept."""
     opts = DEFAULT.with_(sector_metric="count", sector_ties="all")
     return flagship.leading_sector_rows_from_cube(_cube(spark, data_dir), opts)
 
 
 def top_company_rank_first(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Largest single round per leading country and sector; NULL amounts never win, ties go to file order."""
     opts = DEFAULT.with_(round_ties="src_order", null_amount_rounds=False)
     return flagship.top_rounds_from_cube(_cube(spark, data_dir, opts), opts)
 
@@ -155,15 +170,18 @@ def investable_companies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def investable_companies_cte_venture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flagship under the one-statement rules with the round type fixed to venture."""
     c, i, m = read_inputs(spark, data_dir)
     return flagship.investable_companies(c, i, m, CTE_VENTURE)
 
 
 def investable_companies_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flagship answer for every round type at once."""
     return flagship.investable_companies_by_cube_type(_cube(spark, data_dir))
 
 
 def country_sector_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top sector and its largest-round company for every country of the chosen type."""
     return flagship.country_sector_leaders_from_cube(_cube(spark, data_dir))
 
 
@@ -173,6 +191,7 @@ def top_countries_per_sector(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_countries_per_round_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nine leading countries of every round type, with their rank."""
     return flagship.top_countries_per_type_from_cube(_cube(spark, data_dir))
 
 
@@ -180,30 +199,37 @@ def top_countries_per_round_type(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def mapping_long_static(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(category, sector) per set flag over the nine standard sector columns, not de-duplicated."""
     return reports.mapping_long_static(_mapping(spark, data_dir), STANDARD_SECTOR_COLUMNS)
 
 
 def mapping_long_positional(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(category, position, sector) per set flag, labels found by column position."""
     return reports.mapping_long_positional(_mapping(spark, data_dir))
 
 
 def mapping_long_strict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(category, sector) pairs under the strict rules: only '1' sets a flag, labels keep letters and digits."""
     return stages.mapping_long(_mapping(spark, data_dir), CTE_VENTURE)
 
 
 def sanitize_mapping_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every mapping header with its safe, unique column name."""
     return reports.sanitize_mapping_headers(_mapping(spark, data_dir))
 
 
 def mapping_sector_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mapping's sector columns in header order; fails without a category column."""
     return reports.mapping_sector_columns(_mapping(spark, data_dir))
 
 
 def mapping_flag_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mapping cells whose flag text is neither a recognised set nor unset value, counted."""
     return reports.mapping_flag_anomalies(_mapping(spark, data_dir))
 
 
 def multi_sector_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Categories mapped to two or more sectors, with those sectors."""
     return reports.multi_sector_categories(stages.mapping_long(_mapping(spark, data_dir)))
 
 
@@ -211,32 +237,39 @@ def multi_sector_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row and column count of each input table."""
     c, i, m = read_inputs(spark, data_dir)
     return reports.table_shape({"companies": c, "investments": i, "category_mapping": m})
 
 
 def amount_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Round lines whose amount text is present but not a number."""
     return reports.amount_quarantine(_investments(spark, data_dir))
 
 
 def duplicate_companies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Company keys on two or more lines, with the line kept and the countries seen."""
     return reports.duplicate_companies(_companies(spark, data_dir))
 
 
 def orphan_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Round lines whose company key matches no company (the rows the join drops)."""
     return reports.orphan_rounds(_investments(spark, data_dir), _companies(spark, data_dir))
 
 
 def companies_without_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned companies that no round refers to."""
     return reports.companies_without_rounds(_companies(spark, data_dir), _investments(spark, data_dir))
 
 
 def unmapped_primary_sectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Primary sectors of joined rounds that the mapping does not cover."""
     c, i, m = read_inputs(spark, data_dir)
     return reports.unmapped_primary_sectors_from_inputs(i, c, m)
 
 
 def repeated_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Round ids on two or more lines, and whether those lines are identical."""
     return reports.repeated_rounds(_investments(spark, data_dir))
 
 
@@ -244,6 +277,7 @@ def repeated_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def country_round_type_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Round count, total and mean amount per country and round type."""
     return reports.country_round_type_totals_from_inputs(_investments(spark, data_dir), _companies(spark, data_dir))
 
 
@@ -254,28 +288,34 @@ def round_type_mix_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sector_analysis_all_countries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Round count and total per country and main sector for the chosen type, all countries."""
     return flagship.sectors_from_cube(_cube(spark, data_dir), focus_only=False)
 
 
 def sector_share_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sector's share of its country's total for the chosen type."""
     return reports.sector_share_per_country(flagship.sectors_from_cube(_cube(spark, data_dir), focus_only=False))
 
 
 def largest_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hundred largest single rounds of the chosen type, ranked."""
     return reports.largest_rounds_from_inputs(
         _investments(spark, data_dir), _companies(spark, data_dir), _chosen(spark, data_dir)
     )
 
 
 def company_funding_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Round count, total and largest round per company."""
     return reports.company_funding_totals_from_inputs(_investments(spark, data_dir), _companies(spark, data_dir))
 
 
 def funding_type_avg_unmapped(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean amount per round type over every cleaned line, joined or not."""
     return reports.funding_type_avg_unmapped(stages.clean_investments(_investments(spark, data_dir)))
 
 
 def approx_companies_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct funded companies per country (exact for small counts)."""
     keys = reports.funded_company_keys(_investments(spark, data_dir))
     comp = stages.clean_companies(_companies(spark, data_dir)).select(
         F.col("permalink").alias("company_permalink"), "country_code"
@@ -284,6 +324,7 @@ def approx_companies_per_country(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def approx_companies_per_sector(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct funded companies per main sector (exact for small counts)."""
     keys = reports.funded_company_keys(_investments(spark, data_dir))
     dim = stages.company_dimension(_companies(spark, data_dir), _mapping(spark, data_dir)).select(
         F.col("permalink").alias("company_permalink"), "main_sector"
@@ -292,11 +333,13 @@ def approx_companies_per_sector(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def approx_round_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of round size per round type."""
     inv = stages.clean_investments(_investments(spark, data_dir))
     return approx_quantiles_per_group(inv, ["funding_round_type"], "raised_amount_usd")
 
 
 def heavy_hitter_companies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Company keys holding at least 1% of all round lines, with their line counts."""
     inv = _investments(spark, data_dir).select(
         normalize_key("company_permalink").alias("company_permalink")
     )
