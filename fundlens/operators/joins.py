@@ -39,7 +39,7 @@ def lookup_with_default(
     )
 
 
-def semi_join(df: DataFrame, keys: DataFrame, on: Sequence[str] | str, bounded: bool = True) -> DataFrame:
+def semi_join(df: DataFrame, keys: DataFrame, on: Sequence[str] | str, *, bounded: bool) -> DataFrame:
     """Rows of ``df`` whose key appears in ``keys`` (uncorrelated ``IN``).
 
     NULL never matches. ``bounded`` states that ``keys`` has a fixed, small

@@ -70,7 +70,7 @@ def _focus_rounds(spark: SparkSession, d: str) -> DataFrame:
     # The focus (type, country) pairs carry the chosen type too, so one cube
     # and one bounded semi join give the chosen rounds in the focus countries.
     focus = flagship.focus_pairs_from_cube(_cube(spark, d))
-    return semi_join(_master(spark, d), focus, ["funding_round_type", "country_code"])
+    return semi_join(_master(spark, d), focus, ["funding_round_type", "country_code"], bounded=True)
 
 
 def _focus_sectors(spark: SparkSession, d: str) -> DataFrame:

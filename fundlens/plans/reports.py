@@ -244,7 +244,7 @@ def sector_share_per_country(sectors_all: DataFrame) -> DataFrame:
 
 def largest_rounds(master_base_df: DataFrame, chosen: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` largest single rounds of the chosen type, each line once."""
-    df = semi_join(master_base_df, chosen, "funding_round_type").where(
+    df = semi_join(master_base_df, chosen, "funding_round_type", bounded=True).where(
         F.col("raised_amount_usd").isNotNull()
     )
     order = [desc("raised_amount_usd"), asc("funding_round_permalink"), asc("src_order")]
@@ -398,7 +398,9 @@ def largest_rounds_from_inputs(
     applies that limit inside every map task, before the shuffle, which
     bounds what a hot company sends. Only the candidates are joined.
     """
-    inv = semi_join(stages.clean_investments(investments, options), chosen, "funding_round_type").where(
+    inv = semi_join(
+        stages.clean_investments(investments, options), chosen, "funding_round_type", bounded=True
+    ).where(
         F.col("raised_amount_usd").isNotNull()
     )
     order = [

@@ -292,7 +292,7 @@ def chosen_type(avgs: DataFrame, options: AnalysisOptions = DEFAULT) -> DataFram
 
 def chosen_rounds(master_df: DataFrame, chosen: DataFrame) -> DataFrame:
     """Rows of ``master`` of the chosen type (a broadcast semi join on one row)."""
-    return semi_join(master_df, chosen, "funding_round_type")
+    return semi_join(master_df, chosen, "funding_round_type", bounded=True)
 
 
 # ---------------------------------------------------------------- countries
@@ -326,7 +326,7 @@ def focus_countries(top: DataFrame, options: AnalysisOptions = DEFAULT) -> DataF
 
 def focus_country_rounds(rounds: DataFrame, focus: DataFrame) -> DataFrame:
     """Rounds in the leading countries: a broadcast semi join on a bounded key list."""
-    return semi_join(rounds, focus, "country_code")
+    return semi_join(rounds, focus, "country_code", bounded=True)
 
 
 # ---------------------------------------------------------------- sectors and rounds
