@@ -83,7 +83,9 @@ def investable_companies_views(
     sectors = stages.sector_analysis(focus_rounds, opts)
     top_sectors = stages.top_sector_per_country(sectors, opts)
     top_companies = stages.top_company_per_sector(focus_rounds, opts)
-    result = stages.combine_leaders(top_sectors, top_companies, opts)
+    # The answer itself comes from the funding cube (one pass, pre-aggregated);
+    # the stage views above give the same rows stage by stage when queried.
+    result = flagship.investable_companies(c, i, m, opts)
     register_stage_views(
         {
             "clean_companies": cc,
