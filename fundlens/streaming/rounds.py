@@ -33,6 +33,7 @@ from fundlens.functions.text import (
     parse_amount,
 )
 from fundlens.options import DEFAULT, AnalysisOptions
+from fundlens.sources.delimited import LATIN_1
 from fundlens.plans import flagship, stages
 
 RAW_ROUND_SCHEMA = T.StructType(
@@ -51,9 +52,21 @@ def read_round_stream(
     schema: T.StructType = RAW_ROUND_SCHEMA,
     files_per_batch: int | None = 1,
     file_format: str = "parquet",
+    options: dict[str, str] | None = None,
 ) -> DataFrame:
-    """Round lines arriving as files in ``feed_path``, oldest file first."""
+    """Round lines arriving as files in ``feed_path``, oldest file first.
+
+    ``file_format='csv'`` reads comma-separated ISO-8859-1 files with a header
+    line; the header must name the schema's columns (it is checked, not
+    assumed by position).
+    """
     reader = spark.readStream.schema(schema).format(file_format)
+    if file_format == "csv":
+        reader = reader.options(
+            header="true", sep=",", encoding=LATIN_1, quote='"', escape='"', enforceSchema="false"
+        )
+    if options:
+        reader = reader.options(**options)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.load(feed_path)
