@@ -1,90 +1,85 @@
-"""Connected components of records linked by shared attribute values.
-
-Records sharing a value of any link attribute belong together, transitively.
-No pairs are emitted inside a group (that would be quadratic for a popular
-value). Labels propagate through the groups instead: each round takes, for
-every group, the smallest label of its members (a partial aggregation), then
-gives every member the smallest label of its groups. The one join keyed by
-group is salted for hot groups (found once with a bounded frequent-items
-sketch), so a value shared by a third of all records is spread over many
-tasks. A component of diameter d converges in about d / 2 + 1 rounds. Each
-round's labels are cut from the lineage with a reliable checkpoint in the
-cluster's checkpoint folder.
+"""Connected components, each named by its smallest member.
+
+Links are contracted towards small ids by turns of two star operations: every
+node hands its larger neighbours to the smallest one, then its smaller
+neighbours. Any graph becomes a set of stars after a number of turns that grows
+with the logarithm of its longest path, so there is no limit on turns. Each
+turn takes minima by partial aggregation and joins them back, which adaptive
+execution splits for a node that holds a large share of the links; no group is
+gathered in one task and no pairs are made within one. Each turn is stored in
+the cluster's shared folder, so that lost executors cost no earlier turn.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundlens.operators.joins import salted_join
-from fundlens.operators.sketches import hot_key_salts
+from fundlens.sources.tables import stored
 
 
-def memberships(nodes: DataFrame, id_col: str, link_cols: Sequence[str]) -> DataFrame:
-    """(v, g): one row per node and non-NULL link value; groups of different
-    attributes are kept apart by the attribute's position."""
-    parts = []
-    for i, c in enumerate(link_cols):
-        parts.append(
-            nodes.where(F.col(c).isNotNull()).select(
-                F.col(id_col).alias("v"), F.concat(F.lit(f"{i}:"), F.col(c).cast("string")).alias("g")
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def _cut(df: DataFrame, reliable: bool) -> DataFrame:
-    return df.checkpoint(eager=True) if reliable else df
-
-
-def connected_components(
-    nodes: DataFrame,
-    id_col: str,
-    link_cols: Sequence[str],
-    max_rounds: int = 128,
-    checkpoint: bool = True,
-    hot_fraction: float = 1e-3,
-    rows_per_salt: int = 1_000_000,
-) -> DataFrame:
-    """(id, component) where component is the smallest id of the node's component."""
-    member = _cut(memberships(nodes, id_col, link_cols), checkpoint)
-    salts = hot_key_salts(member, "g", hot_fraction, rows_per_salt)
-    labels = _cut(nodes.select(F.col(id_col).alias("v"), F.col(id_col).alias("label")).distinct(), checkpoint)
-    for _ in range(max_rounds):
-        group_min = (
-            member.join(labels, "v")
-            .groupBy("g")
-            .agg(F.min("label").alias("_gmin"))
-            .withColumnRenamed("g", "_g")
-        )
-        reached = salted_join(member, group_min, "g", "_g", salts, spread_cols=["v"])
-        node_min = reached.groupBy("v").agg(F.min("_gmin").alias("_nmin"))
-        new = labels.join(node_min, "v", "left").select(
-            "v", F.least(F.col("label"), F.coalesce(F.col("_nmin"), F.col("label"))).alias("label")
-        )
-        new = _cut(new, checkpoint)
-        changed = new.join(labels.withColumnRenamed("label", "_old"), "v").where(
-            F.col("label") != F.col("_old")
+def _towards_smallest(links: DataFrame) -> DataFrame:
+    """(u, v, m): each link of u with the smallest of u and its neighbours."""
+    least = links.groupBy("u").agg(F.min("v").alias("m"))
+    return links.join(least, "u").withColumn("m", F.least("u", "m"))
+
+
+def _summary(links: DataFrame) -> tuple:
+    return tuple(links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v"))).first())
+
+
+def components_of_links(links: DataFrame, a: str, b: str) -> DataFrame:
+    """(node, component) for every node that is linked to another one.
+
+    ``component`` is the smallest node reachable. NULL ends and links of a node
+    to itself are ignored. Ids must be sortable and of one type.
+    """
+    edges = stored(
+        links.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v"))
+        .where(F.col(a).isNotNull() & F.col(b).isNotNull() & (F.col("u") > F.col("v")))
+        .distinct()
+    )
+    before = _summary(edges)
+    while before[0]:
+        both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        large = _towards_smallest(both).where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        small = _towards_smallest(large.distinct())
+        edges = stored(
+            small.select(F.explode(F.array("u", "v")).alias("u"), F.col("m").alias("v"))
+            .where("u > v")
+            .distinct()
         )
-        labels = new
-        if changed.isEmpty():
+        now = _summary(edges)
+        if now == before:
             break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    return labels.select(F.col("v").alias(id_col), F.col("label").alias("component"))
+        before = now
+    roots = edges.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
+    return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(roots)
 
 
-def with_component_size(components: DataFrame, id_col: str, comp_col: str = "component") -> DataFrame:
-    sizes = components.groupBy(comp_col).agg(F.count(F.lit(1)).alias("_size"))
-    return components.join(sizes, comp_col)
+def connected_components(nodes: DataFrame, id_col: str, link_cols: Sequence[str]) -> DataFrame:
+    """(id, component): nodes that share a non-NULL value of a link column belong together.
 
+    Every node of a group is linked to the group's smallest node.
+    """
+    ids = nodes.select(id_col, *link_cols)
+    links = None
+    for c in link_cols:
+        members = ids.select(F.col(id_col).alias("_a"), F.col(c).alias("_g")).where("_g is not null")
+        part = members.join(members.groupBy("_g").agg(F.min("_a").alias("_b")), "_g").select("_a", "_b")
+        links = part if links is None else links.unionByName(part)
+    found = components_of_links(links, "_a", "_b")
+    return (
+        ids.select(id_col)
+        .distinct()
+        .join(found.withColumnRenamed("node", id_col), id_col, "left")
+        .select(id_col, F.coalesce("component", id_col).alias("component"))
+    )
 
-def link_value(c: Column) -> Column:
-    """Empty link values never link."""
-    return F.when(c != "", c)
+
+def with_component_size(components: DataFrame, comp_col: str = "component") -> DataFrame:
+    """``components`` with ``_size``, the number of rows of its component."""
+    sizes = components.groupBy(comp_col).agg(F.count(F.lit(1)).alias("_size"))
+    return components.join(sizes, comp_col)

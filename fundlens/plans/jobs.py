@@ -355,7 +355,7 @@ def company_entity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
         url_host("homepage_url").alias("host"),
     )
     labels = cc.connected_components(nodes, "src_order", ["key", "host"])
-    sized = cc.with_component_size(labels, "src_order")
+    sized = cc.with_component_size(labels)
     return sized.select(
         "src_order",
         F.col("component").alias("cluster_id"),

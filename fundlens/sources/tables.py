@@ -30,23 +30,24 @@ def read_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFram
 
 
 def shared_folder(spark: SparkSession, *parts: str) -> str:
-    """A folder under the cluster's shared checkpoint location.
+    """A folder that every executor can reach, for outputs that must survive a lost machine.
 
-    Durable outputs (stored tables, exports, stream checkpoints) go below
-    ``spark.checkpoint.dir`` so every executor sees them and they survive the
-    loss of any machine. The setting must be present; this never falls back to
-    a machine-local folder.
+    It lies below ``spark.checkpoint.dir``. A session without that setting, such
+    as a local one, uses its warehouse folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
+        root = posixpath.join(spark.conf.get("spark.sql.warehouse.dir"), "_shared")
     return posixpath.join(root.rstrip("/"), "fundlens", *parts)
 
 
 def fresh_folder(spark: SparkSession, *parts: str) -> str:
     """A new, never-used folder under :func:`shared_folder`."""
     return shared_folder(spark, *parts, uuid.uuid4().hex)
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written once to the shared folder and read back, which ends its lineage."""
+    path = fresh_folder(df.sparkSession, "stored")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -189,11 +189,17 @@ def test_connected_components_chain(spark):
     # a chain that alternates between key and host links, plus loners
     rows = [(i, f"k{i // 2}", f"h{(i + 1) // 2}") for i in range(40)] + [(100, None, None), (101, "solo", None)]
     df = spark.createDataFrame(rows, "id long, key string, host string")
-    labels = components.with_component_size(components.connected_components(df, "id", ["key", "host"]), "id")
+    labels = components.with_component_size(components.connected_components(df, "id", ["key", "host"]))
     got = {r["id"]: (r["component"], r["_size"]) for r in labels.collect()}
     assert got == _brute_clusters(rows)
 
 
+def test_long_chain_is_one_component(spark):
+    links = spark.createDataFrame([(i, i + 1) for i in range(600)] + [(900, 901), (7, None), (5, 5)], "a long, b long")
+    got = {r["node"]: r["component"] for r in components.components_of_links(links, "a", "b").collect()}
+    assert got == {i: 0 for i in range(601)} | {900: 900, 901: 900}
+
+
 def test_entity_clusters_match_brute_force(spark, sf001):
     comp = spark.read.parquet(os.path.join(sf001, "companies.parquet"))
     rows = [
