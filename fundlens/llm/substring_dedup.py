@@ -102,8 +102,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, gram: int = 4) -
     """``docs`` with (kept_text, n_words, n_removed, kept_sha256) for each row.
 
     Needs doc_id (long) and text; other columns come back in the struct ``rest``,
-    so their names never clash. ``kept_text`` has the words that stay, joined by
-    one space.
+    so their names never clash. ``kept_text`` is the text itself if nothing was
+    removed, else the words that stay, joined by one space; ``kept_sha256`` is
+    always that of the joined words.
     """
     others = [c for c in docs.columns if c not in ("doc_id", "text")]
     rest = F.struct(*[F.col(f"`{c}`") for c in others]) if others else F.lit(None).cast("struct<none:int>")
@@ -139,7 +140,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, gram: int = 4) -
                     words = [words[i] for i in np.flatnonzero(~out_of).tolist()]
                 gone.append(total[-1] - len(words))
                 joined = b" ".join(words)
-                kept.append(joined.decode())
+                kept.append(joined.decode() if gone[-1] else text.as_py())
                 digest.append(hashlib.sha256(joined).hexdigest())
             yield pa.record_batch(
                 [batch.column("doc_id"), pa.array(kept, pa.string()), pa.array(total, pa.int64()),
