@@ -17,7 +17,7 @@ _ODD = 0x9E3779B97F4A7C15
 
 
 def text_blocks(
-    batches: Iterable[pa.RecordBatch], text: str, max_bytes: int = 4 << 20
+    batches: Iterable[pa.RecordBatch], text: str, max_bytes: int = 1 << 20
 ) -> Iterator[pa.RecordBatch]:
     """Consecutive rows holding about ``max_bytes`` of text; a longer text is a block alone."""
     for batch in batches:
@@ -32,7 +32,7 @@ def text_blocks(
 
 
 def key_blocks(
-    batches: Iterable[pa.RecordBatch], key: str, max_bytes: int = 8 << 20
+    batches: Iterable[pa.RecordBatch], key: str, max_bytes: int = 2 << 20
 ) -> Iterator[pa.Table]:
     """Blocks of rows sorted by ``key``, each cut where the key changes."""
     held: list[pa.RecordBatch] = []

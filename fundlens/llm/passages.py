@@ -3,7 +3,8 @@
 A document is a sequence of units (words or bytes). Every window of ``window``
 units has an anchor: the smallest hash among the short grams inside it. Equal
 windows have equal anchors, and consecutive windows mostly share theirs, so a
-run of them travels as one packed string. The work is done in three steps:
+run of them travels as one packed string. A document whose whole text an earlier
+one has is a copy; only the first of equal texts takes part in what follows:
 
 1. Each document lists its anchors. One shuffle by anchor finds those that
    occur in two documents at least; all others cannot lie in a repeat.
@@ -26,6 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundlens.llm.blocks import byte_view, key_blocks, mixed, range_hashes, spread, text_blocks
+from fundlens.sources.tables import stored
 
 
 @dataclass(frozen=True)
@@ -70,7 +72,10 @@ def byte_units(texts: pa.Array) -> Units:
 
 
 def anchored_runs(units: Units, window: int, gram: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(first unit, unit after the last, anchor) of each run of windows that share an anchor."""
+    """(first unit, unit after the last, anchor) of each run of windows that share an anchor.
+
+    Anchors keep 48 bits. Different ones that become equal only meet in vain.
+    """
     n, width = len(units.grams), window - gram + 1
     ends = np.repeat(units.offsets[1:], np.diff(units.offsets))
     first = np.flatnonzero(np.arange(n) + window <= ends)
@@ -86,20 +91,22 @@ def anchored_runs(units: Units, window: int, gram: int) -> tuple[np.ndarray, np.
     _, position = spread(np.diff(np.append(np.flatnonzero(new), len(first))))
     starts = np.flatnonzero(position % window == 0)
     lengths = np.diff(np.append(starts, len(first)))
-    return first[starts], first[starts] + lengths - 1 + window, low[starts].view(np.int64)
+    return first[starts], first[starts] + lengths - 1 + window, (low[starts] >> np.uint64(16)).view(np.int64)
 
 
 def repeated_passages(
     docs: DataFrame,
+    copies: DataFrame,
     units: Callable[[pa.Array], Units],
     window: int,
     gram: int,
     compare: Callable[[pa.Table], Iterator[pa.RecordBatch]],
     schema: str,
 ) -> DataFrame:
-    """Rows that ``compare`` gives for all strings whose anchor occurs in two documents.
+    """Rows that ``compare`` gives for all strings whose anchor occurs in two different texts.
 
-    ``docs`` has doc_id and text; a NULL doc_id matches nothing. ``compare``
+    ``docs`` has doc_id and text, ``copies`` the doc_id of those to leave out; a
+    NULL doc_id matches nothing. ``compare``
     gets tables of (anchor, passage, docs, starts): a string, the documents that
     hold it and the unit at which it starts there.
     """
@@ -146,20 +153,21 @@ def repeated_passages(
         for block in key_blocks(batches, "anchor"):
             yield from compare(block)
 
-    anchors = docs.where(F.col("doc_id").isNotNull()).mapInArrow(
-        list_anchors, "doc_id long, anchor long"
+    anchors = (
+        docs.join(copies, "doc_id", "left_anti")
+        .where(F.col("doc_id").isNotNull())
+        .mapInArrow(list_anchors, "doc_id long, anchor long")
     )
     same = Window.partitionBy("anchor")
-    shared = (
+    # Each step is stored before the next one begins, so that only its own shuffle takes room on disk.
+    shared = stored(
         anchors.withColumns({"low": F.min("doc_id").over(same), "high": F.max("doc_id").over(same)})
         .where(F.col("low") < F.col("high"))
         .groupBy("doc_id")
         .agg(F.collect_list("anchor").alias("anchors"))
     )
-    # A left join reads the documents through the same exchange as the caller's own left join.
-    return (
-        docs.join(shared, "doc_id", "left")
-        .where(F.col("anchors").isNotNull())
+    return stored(
+        docs.join(shared, "doc_id")
         .mapInArrow(pack, "anchor long, passage binary, docs array<long>, starts array<int>")
         .repartition("anchor")
         .sortWithinPartitions("anchor")
@@ -167,9 +175,38 @@ def repeated_passages(
     )
 
 
-def spans_per_document(spans: DataFrame) -> DataFrame:
-    """(doc_id, begins, ends) from rows of (doc_id, begin, end)."""
-    return spans.groupBy("doc_id").agg(
+def whole_copies(docs: DataFrame) -> DataFrame:
+    """(doc_id) of each document whose whole text also belongs to a smaller doc_id."""
+    marked = docs.where("doc_id is not null and text is not null").select("doc_id", F.md5("text").alias("digest"))
+    first = marked.groupBy("digest").agg(F.min("doc_id").alias("first"))
+    return marked.join(first, "digest").where("doc_id > first").select("doc_id").distinct()
+
+
+def merged_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows of (doc_id, begin, end) with those that overlap within a batch made one."""
+    for batch in batches:
+        doc, begin, end = (batch.column(c).to_numpy() for c in ("doc_id", "begin", "end"))
+        if not len(doc):
+            continue
+        order = np.lexsort([begin, doc])
+        doc, begin, end = doc[order], begin[order], end[order].astype(np.int64)
+        number = np.cumsum(np.diff(doc, prepend=doc[0]) != 0)
+        reach = np.maximum.accumulate(number << 32 | end) & 0xFFFFFFFF
+        new = np.ones(len(doc), bool)
+        new[1:] = (number[1:] != number[:-1]) | (begin[1:] > reach[:-1])
+        first = np.flatnonzero(new)
+        last = np.append(first[1:], len(doc)) - 1
+        yield pa.record_batch(
+            [pa.array(doc[first]), pa.array(begin[first], pa.int32()), pa.array(reach[last], pa.int32())],
+            names=["doc_id", "begin", "end"],
+        )
+
+
+def spans_per_document(spans: DataFrame, copies: DataFrame) -> DataFrame:
+    """(doc_id, begins, ends) from rows of (doc_id, begin, end); a copy is one span without an end."""
+    merged = spans.mapInArrow(merged_spans, "doc_id long, begin int, end int")
+    whole = copies.select("doc_id", F.lit(0).alias("begin"), F.lit(2**31 - 1).alias("end"))
+    return merged.unionByName(whole).groupBy("doc_id").agg(
         F.collect_list(F.struct("begin", "end")).alias("spans")
     ).select("doc_id", F.col("spans.begin").alias("begins"), F.col("spans.end").alias("ends"))
 

@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fundlens.llm.blocks import byte_view, range_hashes, spread, window_starts
-from fundlens.llm.passages import covered, repeated_passages, spans_per_document, word_units
+from fundlens.llm.passages import covered, repeated_passages, spans_per_document, whole_copies, word_units
+from fundlens.sources.tables import stored
 
 
 def equal_windows(words: np.ndarray, starts: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
@@ -109,8 +110,10 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, gram: int = 4) -
     others = [c for c in docs.columns if c not in ("doc_id", "text")]
     rest = F.struct(*[F.col(f"`{c}`") for c in others]) if others else F.lit(None).cast("struct<none:int>")
     rows = docs.select("doc_id", "text", rest.alias("rest"))
+    copies = stored(whole_copies(rows))
     spans = repeated_passages(
         rows,
+        copies,
         lambda texts: word_units(texts, gram),
         window,
         gram,
@@ -135,7 +138,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, gram: int = 4) -
             for text, begin, end in zip(*columns):
                 words = (text.as_py() or "").encode().split()
                 total.append(len(words))
-                if begin.is_valid:
+                if begin.is_valid and len(words) >= window:
                     out_of = covered(len(words), *(x.values.to_numpy() for x in (begin, end)))
                     words = [words[i] for i in np.flatnonzero(~out_of).tolist()]
                 gone.append(total[-1] - len(words))
@@ -148,4 +151,4 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, gram: int = 4) -
                 names=out.names,
             )
 
-    return rows.join(spans_per_document(spans), "doc_id", "left").mapInArrow(keep, out)
+    return rows.join(spans_per_document(spans, copies), "doc_id", "left").mapInArrow(keep, out)

@@ -18,14 +18,15 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from fundlens.llm.blocks import byte_view, mixed, range_hashes, spread, window_starts
-from fundlens.llm.passages import byte_units, covered, repeated_passages, spans_per_document
+from fundlens.llm.passages import byte_units, covered, repeated_passages, spans_per_document, whole_copies
+from fundlens.sources.tables import stored
 
 GRAM = 16
 
@@ -81,8 +82,33 @@ def common_prefix_intervals(shared: np.ndarray) -> list[tuple[int, int, int]]:
     return found
 
 
-def repeats_of_block(table: pa.Table, shortest: int) -> Iterator[pa.RecordBatch]:
-    """Maximal repeats among the strings of a block: (repeat_id, length, first_doc, doc_id, begin)."""
+@dataclass(frozen=True)
+class Repeats:
+    """Sorted suffixes of a block (document and place of each) and the maximal repeats among them.
+
+    Repeat i has ``length[i]`` bytes, occurs at the suffixes ``first[i]`` to
+    ``last[i]``, and ``earliest[i]`` is the smallest document there.
+    """
+
+    doc: np.ndarray
+    place: np.ndarray
+    length: np.ndarray
+    first: np.ndarray
+    last: np.ndarray
+    earliest: np.ndarray
+
+    def occurrences(self, at_once: int = 200_000) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """(repeat, suffix) for every occurrence, in parts of bounded size."""
+        sizes = self.last - self.first + 1
+        part = np.cumsum(sizes) // at_once
+        edges = np.flatnonzero(np.diff(part, prepend=-1, append=part[-1:] + 1))
+        for begin, end in zip(edges[:-1].tolist(), edges[1:].tolist()):
+            repeat, step = spread(sizes[begin:end])
+            yield begin + repeat, self.first[begin:end][repeat] + step
+
+
+def repeats_of_block(table: pa.Table, shortest: int) -> Repeats | None:
+    """The maximal repeats of ``shortest`` bytes or more among the strings of a block."""
     data, offsets = byte_view(table.column("passage"))
     lists = table.column("docs").combine_chunks()
     docs = lists.flatten().to_numpy()
@@ -112,7 +138,7 @@ def repeats_of_block(table: pa.Table, shortest: int) -> Iterator[pa.RecordBatch]
     entry = entries[string[suffix]] + step
     start, group, string = start[suffix], group[suffix], string[suffix]
     if not len(start):
-        return
+        return None
     order, shared = suffix_array(data, start, offsets[string + 1], group, shortest)
     entry, start, string = entry[order], start[order], string[order]
     doc, place = docs[entry], begins[entry] + start - offsets[string]
@@ -125,38 +151,57 @@ def repeats_of_block(table: pa.Table, shortest: int) -> Iterator[pa.RecordBatch]
     diverse = (top == 256) | (ends(np.minimum, previous, 999) != top)
     earliest = ends(np.minimum, doc, np.iinfo(np.int64).max)
     diverse &= earliest < ends(np.maximum, doc, np.iinfo(np.int64).min)
-    length, first, last, earliest = (x[diverse] for x in (length, first, last, earliest))
+    return Repeats(doc, place, *(x[diverse] for x in (length, first, last, earliest)))
+
+
+def all_occurrences(table: pa.Table, shortest: int) -> Iterator[pa.RecordBatch]:
+    """(repeat_id, length, first_doc, doc_id, begin) for each occurrence of each repeat."""
+    found = repeats_of_block(table, shortest)
+    if found is None:
+        return
     # An anchor is in one block only, so ids that count up from its scrambled value are unique.
     base = mixed(table.column("anchor").to_numpy()[:1].view(np.uint64)).view(np.int64)
-    for part in range(0, len(length), 20_000):
-        cut = slice(part, part + 20_000)
-        repeat, step = spread((last - first + 1)[cut])
-        where = first[cut][repeat] + step
+    for repeat, suffix in found.occurrences():
         yield pa.record_batch(
-            [
-                pa.array(base + part + repeat),
-                pa.array(length[cut][repeat], pa.int32()),
-                pa.array(earliest[cut][repeat]),
-                pa.array(doc[where]),
-                pa.array(place[where]),
-            ],
+            [pa.array(base + repeat), pa.array(found.length[repeat], pa.int32()), pa.array(found.earliest[repeat]),
+             pa.array(found.doc[suffix]), pa.array(found.place[suffix])],
             names=["repeat_id", "length", "first_doc", "doc_id", "begin"],
         )
 
 
-def maximal_repeats(docs: DataFrame, shortest: int = 50) -> DataFrame:
+def later_occurrences(table: pa.Table, shortest: int) -> Iterator[pa.RecordBatch]:
+    """(doc_id, begin, end) of each suffix that repeats an earlier document, by its longest such repeat."""
+    found = repeats_of_block(table, shortest)
+    if found is None:
+        return
+    longest = np.zeros(len(found.doc), np.int64)
+    for repeat, suffix in found.occurrences():
+        later = found.doc[suffix] > found.earliest[repeat]
+        np.maximum.at(longest, suffix[later], found.length[repeat[later]])
+    hit = np.flatnonzero(longest)
+    yield pa.record_batch(
+        [pa.array(found.doc[hit]), pa.array(found.place[hit], pa.int32()),
+         pa.array(found.place[hit] + longest[hit], pa.int32())],
+        names=["doc_id", "begin", "end"],
+    )
+
+
+def maximal_repeats(docs: DataFrame, copies: DataFrame, shortest: int = 50) -> DataFrame:
     """One row per occurrence of each maximal repeat: (repeat_id, length, first_doc, doc_id, begin).
 
-    ``docs`` has doc_id (long) and text. Lengths and places count UTF-8 bytes.
+    ``docs`` has doc_id (long) and text; ``copies`` lists the doc_id of documents
+    to leave out, as :func:`whole_copies` finds them, since each repeats in full
+    what the first of them has. Lengths and places count UTF-8 bytes.
     Only strings of ``shortest`` bytes or more that occur in two documents are
     reported; ``first_doc`` is the smallest id among their documents.
     """
     return repeated_passages(
         docs.select("doc_id", "text"),
+        copies,
         byte_units,
         shortest,
         GRAM,
-        lambda table: repeats_of_block(table, shortest),
+        lambda table: all_occurrences(table, shortest),
         "repeat_id long, length int, first_doc long, doc_id long, begin long",
     )
 
@@ -171,8 +216,16 @@ def remove_repeated_bytes(docs: DataFrame, shortest: int = 50) -> DataFrame:
     lose the same places.
     """
     rows = docs.select("doc_id", "text")
-    later = maximal_repeats(rows, shortest).where(F.col("doc_id") > F.col("first_doc"))
-    spans = later.select("doc_id", "begin", (F.col("begin") + F.col("length")).alias("end"))
+    copies = stored(whole_copies(rows))
+    spans = repeated_passages(
+        rows,
+        copies,
+        byte_units,
+        shortest,
+        GRAM,
+        lambda table: later_occurrences(table, shortest),
+        "doc_id long, begin int, end int",
+    )
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -181,7 +234,7 @@ def remove_repeated_bytes(docs: DataFrame, shortest: int = 50) -> DataFrame:
             for text, begin, end in zip(*columns):
                 raw = (text.as_py() or "").encode()
                 kept, runs = raw, 0
-                if begin.is_valid:
+                if begin.is_valid and len(raw) >= shortest:
                     gone = covered(len(raw), *(x.values.to_numpy() for x in (begin, end)))
                     runs = int(np.count_nonzero(np.diff(gone, prepend=False) & gone))
                     kept = np.frombuffer(raw, np.uint8)[~gone].tobytes()
@@ -193,6 +246,6 @@ def remove_repeated_bytes(docs: DataFrame, shortest: int = 50) -> DataFrame:
                 names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept", "kept_sha256"],
             )
 
-    return rows.join(spans_per_document(spans), "doc_id", "left").mapInArrow(
+    return rows.join(spans_per_document(spans, copies), "doc_id", "left").mapInArrow(
         keep, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary, kept_sha256 string"
     )
