@@ -13,6 +13,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 TABLES = ("companies", "investments", "category_mapping")
 
 
@@ -47,7 +48,17 @@ def fresh_folder(spark: SparkSession, *parts: str) -> str:
 
 
 def stored(df: DataFrame) -> DataFrame:
-    """``df`` written once to the shared folder and read back, which ends its lineage."""
-    path = fresh_folder(df.sparkSession, "stored")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    """``df`` written once to the shared folder and read back, which ends its lineage.
+
+    The files replace what led to them, so the shuffle files of this write are
+    removed as soon as it is done.
+    """
+    spark = df.sparkSession
+    path = fresh_folder(spark, "stored")
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
