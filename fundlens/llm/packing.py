@@ -27,7 +27,7 @@ from fundlens.llm.blocks import spread, text_blocks
 from fundlens.llm.pretokens import encode, pretokens
 from fundlens.sources.tables import stored
 
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 
 
 def cut_lengths(size: int, capacity: int, cuts: int = 3) -> list[int]:
@@ -57,7 +57,7 @@ def merge_last_sequences(fills: dict[int, int], capacity: int) -> dict[int, tupl
 
 
 def tokenized_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_token: int, keep_ids: bool) -> DataFrame:
-    """(doc_id, start, length, ids_crc32, doc_tokens, copy, ids) for each piece of each document.
+    """(doc_id, start, length, ids_crc32, doc_tokens, ids) for each piece of each document.
 
     Each distinct pre-token of a block of documents is encoded once.
     """
@@ -85,13 +85,13 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_token:
                     start += length
             row, start, length, check, total, data = zip(*out)
             yield pa.record_batch(
-                [doc_ids.take(pa.array(row)), *(pa.array(x, pa.int64()) for x in (start, length, check, total, row)),
+                [doc_ids.take(pa.array(row)), *(pa.array(x, pa.int64()) for x in (start, length, check, total)),
                  pa.array(data, pa.binary())],
-                names=["doc_id", "start", "length", "ids_crc32", "doc_tokens", "copy", "ids"],
+                names=["doc_id", "start", "length", "ids_crc32", "doc_tokens", "ids"],
             )
 
     return docs.select("doc_id", "text").mapInArrow(
-        cut, "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, copy long, ids binary"
+        cut, "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, ids binary"
     )
 
 
@@ -111,17 +111,19 @@ def pack_documents(
     pieces = stored(
         tokenized_pieces(docs, tokenizer, capacity, end_token, keep_ids)
         .withColumn("class", F.floor(F.lit(capacity) / F.col("length")).cast("int"))
+        .withColumn("piece", F.monotonically_increasing_id())
     )
+    # Places are found without the token ids, which are joined once at the end.
     # Pieces are numbered within groups of bounded size, then groups one after the other.
     groups = max(1, -(-pieces.count() // group_rows))
-    dealt = pieces.withColumn("group", F.pmod(F.xxhash64("doc_id", "start", "copy"), F.lit(groups)))
+    dealt = pieces.drop("ids").withColumn("group", F.pmod(F.xxhash64("piece"), F.lit(groups)))
     sizes = dealt.groupBy("class", "group").agg(F.count(F.lit(1)).alias("n"))
     earlier = Window.partitionBy("class").orderBy("group").rowsBetween(Window.unboundedPreceding, -1)
     before = sizes.select("class", "group", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
-    within = Window.partitionBy("class", "group").orderBy("doc_id", "start", "copy", "ids_crc32")
+    within = Window.partitionBy("class", "group").orderBy("piece")
     numbered = dealt.withColumn("number", F.row_number().over(within) - 1).join(before, ["class", "group"])
     bins = numbered.select(
-        *pieces.columns,
+        *[c for c in pieces.columns if c != "ids"],
         F.floor((F.col("number") + F.col("before")) / F.col("class")).alias("bin"),
         (F.col("number") + F.col("before")).alias("index"),
     )
@@ -139,9 +141,11 @@ def pack_documents(
         first += n // k
     table = docs.sparkSession.createDataFrame(plan or [(0, 0, 0, 0, 0)], "class int, first long, full long, into long, shift long")
     whole = F.col("bin") < F.col("full")
-    return placed.join(F.broadcast(table), "class").select(
-        "doc_id", "start", "length", "ids_crc32", "doc_tokens",
+    found = placed.join(F.broadcast(table), "class").select(
+        "piece", "doc_id", "start", "length", "ids_crc32", "doc_tokens",
         F.when(whole, F.col("first") + F.col("bin")).otherwise(F.lit(first) + F.col("into")).alias("sequence_id"),
         F.when(whole, F.col("offset")).otherwise(F.col("offset") + F.col("shift")).alias("offset"),
-        "ids",
     )
+    if keep_ids:
+        return found.join(pieces.select("piece", "ids"), "piece").drop("piece")
+    return found.drop("piece").withColumn("ids", F.lit(None).cast("binary"))

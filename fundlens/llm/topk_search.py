@@ -126,7 +126,7 @@ def top_k_inner_products(
         chosen = np.zeros(itself.shape, bool)
         for score in local:
             if collect:
-                chosen |= score >= -(-cutoff // parts)[:, None]
+                chosen |= score >= ((cutoff + parts - 1) // parts)[:, None]
             else:
                 top = min(k + 1, score.shape[1])
                 best = np.argpartition(-score, top - 1, axis=1)[:, :top]
