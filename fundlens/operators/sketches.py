@@ -27,10 +27,10 @@ def approx_distinct_per_group(
     coupons, so small counts come out exact; with ``lg_config_k=16`` the
     relative standard error of large counts is about 0.4%. Each sketch is at
     most 64 KiB, so this suits groupings with a modest number of groups
-    (countries, sectors).
+    (countries, sectors). Sketches skip empty text, so a mark is put before each value.
     """
     return df.groupBy(*keys).agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg(value, lg_config_k)).cast("double").alias(out)
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), F.col(value)), lg_config_k)).cast("double").alias(out)
     )
 
 
@@ -78,34 +78,27 @@ def heavy_hitters(
     key: str,
     fraction: float = 0.01,
     out: str = "approx_line_count",
-    slack: float = 0.05,
 ) -> DataFrame:
     """Keys holding at least ``fraction`` of all rows, with estimated row counts.
 
-    One pass (see :func:`frequent_keys`). A key is reported when its estimate
-    reaches ``(1 - slack) * fraction`` of the rows, so a key at the threshold
-    is never lost to estimation error, while keys well below it are not.
+    One pass (see :func:`frequent_keys`). Estimates never fall short of the true
+    count, so a key at the threshold is not lost.
     """
-    summary = frequent_keys(df, key, fraction * (1.0 - slack) / 2.0)
+    summary = frequent_keys(df, key, fraction / 2.0)
     items = summary.select("_n", F.explode("_top").alias("_it"))
     return items.where(
         F.col("_it.item").isNotNull()
-        & (F.col("_it.count") >= F.lit(fraction * (1.0 - slack)) * F.col("_n"))
+        & (F.col("_it.count") >= F.lit(fraction) * F.col("_n"))
     ).select(F.col("_it.item").alias(key), F.col("_it.count").cast("bigint").alias(out))
 
 
-def hot_key_salts(
-    df: DataFrame, key: str, fraction: float, rows_per_salt: int
-) -> list[tuple[object, int]]:
-    """(key, salts) for keys with at least ``fraction`` of the rows and more than
-    ``rows_per_salt`` rows; salts = ceil(rows / rows_per_salt).
+def hot_key_salts(df: DataFrame, key: str, fraction: float) -> list[tuple[object, int]]:
+    """(key, salts) for keys with more than ``fraction`` of the rows; no salt keeps more than that share.
 
     The list has at most ``1 / fraction`` entries, so it is brought to the
     driver once; both sides of a salted join then see the same salt counts.
-    A table with no more than ``rows_per_salt`` rows cannot hold such a key,
-    so its row count (a scan that reads no column) settles it without a sketch.
+    Shares, not row counts, decide, so tables of any size get the same plan.
     """
-    if df.count() <= rows_per_salt:
-        return []
-    hot = heavy_hitters(df, key, fraction, "rows").where(F.col("rows") > rows_per_salt)
-    return [(r[0], int(math.ceil(r[1] / rows_per_salt))) for r in hot.collect()]
+    found = frequent_keys(df, key, fraction / 2.0).select("_n", F.explode("_top").alias("_it"))
+    hot = found.where(F.col("_it.item").isNotNull() & (F.col("_it.count") > F.lit(fraction) * F.col("_n")))
+    return [(r[0], math.ceil(r[1])) for r in hot.select("_it.item", F.col("_it.count") / F.col("_n") / fraction).collect()]

@@ -50,8 +50,7 @@ class AnalysisOptions:
     null_amount_rounds: bool = True        # NULL amounts may still give a (NULL) winner
     empty_sum: float | None = None         # sum of an all-NULL group (pandas gives 0.0)
     # Scale
-    hot_key_fraction: float | None = 1e-3  # rounds share that makes a company key hot
-    rows_per_salt: int = 1_000_000          # rows of one hot key per join task
+    hot_key_fraction: float | None = 1e-3  # largest share of all rounds that one key brings to a join task
     # Result
     unit: str = "millions"                 # 'millions' or 'usd'
     digits: int | None = None              # round millions half to even, or keep exact

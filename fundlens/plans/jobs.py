@@ -21,7 +21,7 @@ from fundlens.operators.sketches import (
 from fundlens.options import CTE_VENTURE, DEFAULT, AnalysisOptions
 from fundlens.plans import flagship, reports, stages
 from fundlens.sources.delimited import write_csv
-from fundlens.sources.tables import read_inputs, read_table, shared_folder
+from fundlens.sources.tables import read_inputs, read_table, fresh_folder
 from fundlens.functions.text import normalize_key, url_host
 
 # Sector columns of the standard mapping layout, in header order.
@@ -376,21 +376,20 @@ MASTER_SCHEMA = (
 
 
 def store_master(master_df: DataFrame, path: str) -> None:
-    """Write the mapped rounds as Parquet partitioned by round type, replacing ``path``.
+    """Write the mapped rounds as Parquet sorted by round type within files, replacing ``path``.
 
-    Analyses of one round type (the usual case) then read only that type's
-    files. Spark's commit protocol moves files into place only at job commit
+    Analyses of one round type (the usual case) then skip the row groups of
+    others. The type stays a data column, so a blank one is kept as it is. Spark's commit protocol moves files into place only at job commit
     and a rerun overwrites the folder, so a rerun after a stop leaves one
     complete table.
     """
-    master_df.write.mode("overwrite").partitionBy("funding_round_type").parquet(path)
+    master_df.sortWithinPartitions("funding_round_type").write.mode("overwrite").parquet(path)
 
 
 def read_stored_master(spark: SparkSession, path: str) -> DataFrame:
     """The stored mapped rounds, columns in their usual order.
 
-    The schema is given, so partition values are read back as text exactly
-    (no type guessing) and a NULL round type comes back as NULL.
+    The schema is given, so no file is opened to find it.
     """
     return spark.read.schema(MASTER_SCHEMA).parquet(path).select(*stages.MASTER_COLUMNS)
 
@@ -402,7 +401,7 @@ def persist_master(spark: SparkSession, data_dir: str, path: str | None = None)
     :func:`fundlens.plans.flagship.investable_companies_from_master`) instead
     of recomputing the joins.
     """
-    path = path or shared_folder(spark, "tables", "master")
+    path = path or fresh_folder(spark, "tables", "master")
     store_master(_master(spark, data_dir), path)
     return read_stored_master(spark, path)
 
@@ -411,7 +410,7 @@ def investable_companies_csv_export(
     spark: SparkSession, data_dir: str, path: str | None = None
 ) -> DataFrame:
     """Write the flagship as UTF-8 CSV with a header and return the folder read back."""
-    path = path or shared_folder(spark, "exports", "investable_companies")
+    path = path or fresh_folder(spark, "exports", "investable_companies")
     write_csv(investable_companies(spark, data_dir), path, single_file=True)
     return spark.read.csv(
         path,

@@ -184,8 +184,7 @@ def orphan_rounds(
         []
         if options.hot_key_fraction is None
         else hot_key_salts(
-            inv.select("company_permalink"), "company_permalink", options.hot_key_fraction,
-            options.rows_per_salt,
+            inv.select("company_permalink"), "company_permalink", options.hot_key_fraction
         )
     )
     out = salted_join(

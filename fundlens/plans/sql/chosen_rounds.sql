@@ -1 +1,3 @@
-SELECT * FROM master WHERE funding_round_type IN (SELECT funding_round_type FROM chosen_type)
+-- Round lines of the chosen type.
+SELECT round.* FROM master AS round
+LEFT SEMI JOIN chosen_type AS chosen ON chosen.funding_round_type = round.funding_round_type

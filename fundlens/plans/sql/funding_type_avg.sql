@@ -1,5 +1,3 @@
-SELECT funding_round_type,
-       avg(raised_amount_usd) AS avg_raised_amount_usd,
-       avg(raised_amount_usd) / 1000000.0D AS avg_raised_amount_usd_million
-FROM master
-GROUP BY funding_round_type
+-- Averages from the cube's sums; a type without any amount has none.
+SELECT funding_round_type, average AS avg_raised_amount_usd, average / 1e6D AS avg_raised_amount_usd_million
+FROM (SELECT funding_round_type, try_divide(sum(total), sum(paid)) AS average FROM funding_cube GROUP BY ALL)

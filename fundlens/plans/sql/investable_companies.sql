@@ -1,6 +1,9 @@
-SELECT s.country_code, s.main_sector, c.company_permalink,
-       c.raised_amount_usd / 1000000.0D AS raised_amount_usd_million
-FROM top_sector_per_country s
-JOIN top_company_per_sector c
-  ON s.country_code = c.country_code AND s.main_sector = c.main_sector
-ORDER BY s.country_code ASC NULLS LAST, s.main_sector ASC NULLS LAST
+-- Per country the cell with the largest total, and the company of its largest round.
+SELECT country_code, best.main_sector, best.lead_round.company AS company_permalink,
+       -best.lead_round.minus_amount / 1e6D AS raised_amount_usd_million
+FROM (
+  SELECT country_code, min(struct(total IS NULL AS unknown, -total AS minus_total, main_sector, lead_round)) AS best
+  FROM focus_cube
+  GROUP BY country_code
+)
+ORDER BY country_code NULLS LAST

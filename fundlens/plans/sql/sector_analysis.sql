@@ -1,5 +1,4 @@
-SELECT country_code, main_sector, count(*) AS investment_count,
-       sum(raised_amount_usd) AS raised_amount_usd,
-       sum(raised_amount_usd) / 1000000.0D AS raised_amount_usd_million
-FROM focus_country_rounds
-GROUP BY country_code, main_sector
+-- Each cell of the leading countries is one sector already.
+SELECT country_code, main_sector, lines AS investment_count,
+       total AS raised_amount_usd, total / 1e6D AS raised_amount_usd_million
+FROM focus_cube

@@ -1,12 +1,4 @@
--- The largest single round per country and sector; rounds are not summed.
--- A struct minimum picks it (amount descending, NULL last, then company key)
--- and aggregates partially before the shuffle, so no group is sorted whole.
-SELECT country_code, main_sector, best.company_permalink, best.raised_amount_usd
-FROM (
-  SELECT country_code, main_sector,
-         min(named_struct(
-           'no_amount', raised_amount_usd IS NULL, 'neg_amount', -raised_amount_usd,
-           'company_permalink', company_permalink, 'raised_amount_usd', raised_amount_usd)) AS best
-  FROM focus_country_rounds
-  GROUP BY country_code, main_sector
-)
+-- The cube keeps the largest single round of each cell.
+SELECT country_code, main_sector, lead_round.company AS company_permalink,
+       -lead_round.minus_amount AS raised_amount_usd
+FROM focus_cube

@@ -1,7 +1,11 @@
-SELECT country_code, sum(raised_amount_usd) AS raised_amount_usd,
-       sum(raised_amount_usd) / 1000000.0D AS raised_amount_usd_million
-FROM chosen_rounds
-WHERE country_code IS NOT NULL
-GROUP BY country_code
-ORDER BY raised_amount_usd DESC NULLS LAST, country_code ASC
+-- The nine countries with the largest sums of the chosen type in the cube.
+SELECT country_code, usd AS raised_amount_usd, usd / 1e6D AS raised_amount_usd_million
+FROM (
+  SELECT country_code, sum(total) AS usd
+  FROM funding_cube AS cube
+  LEFT SEMI JOIN chosen_type AS chosen ON chosen.funding_round_type = cube.funding_round_type
+  GROUP BY country_code
+  HAVING country_code IS NOT NULL
+)
+ORDER BY usd DESC NULLS LAST, country_code
 LIMIT 9

@@ -3,7 +3,8 @@
 SQL users get every stage by name: after :func:`register_sql_pipeline`,
 ``SELECT * FROM master`` or ``SELECT * FROM top_countries`` works in the same
 session. The stage definitions are the ``sql/*.sql`` files beside this module;
-Spark inlines the views into one plan, so the chain costs no extra passes.
+``funding_cube`` sums rounds up per company, sector and country, and every
+aggregate stage reads it instead of the joined rounds.
 """
 
 from __future__ import annotations
@@ -20,13 +21,17 @@ SQL_STAGES = (
     "clean_companies",
     "clean_investments",
     "mapping_long",
+    "company_categories",
+    "company_sectors",
     "master_base",
     "master",
+    "funding_cube",
     "funding_type_avg",
     "eligible_funding_types",
     "chosen_type",
     "chosen_rounds",
     "top_countries",
+    "focus_cube",
     "focus_country_rounds",
     "sector_analysis",
     "top_sector_per_country",

@@ -171,7 +171,7 @@ def join_rounds_to_companies(
 
     One company may hold a large share of all rounds. Such keys are found
     with one pass of a bounded frequent-items sketch over the key column, and
-    each one with more than ``rows_per_salt`` rounds has its rounds spread
+    each one with more than ``hot_key_fraction`` of the rounds has them spread
     over several join tasks (see :func:`fundlens.operators.joins.salted_join`);
     every other key joins as a plain shuffle join.
     """
@@ -184,7 +184,6 @@ def join_rounds_to_companies(
             rounds.select("company_permalink"),
             "company_permalink",
             options.hot_key_fraction,
-            options.rows_per_salt,
         )
     )
     out = salted_join(

@@ -54,11 +54,14 @@ def read_csv(
     encoding: str = LATIN_1,
     sep: str = ",",
     na_values: Sequence[str] = (),
-    multi_line: bool = False,
+    multi_line: bool = True,
 ) -> DataFrame:
     """Comma-separated text with a header; every column a nullable string.
 
     An empty field reads as NULL; ``na_values`` names further texts that do.
+    Quoted fields may hold line breaks, of which CR LF reads as LF. A file is
+    then read by one task, so large inputs should come as many files;
+    ``multi_line=False`` splits files without such fields.
     """
     df = _reader(spark, sep, encoding, multi_line).csv(path)
     return null_tokens(df, na_values)
@@ -69,7 +72,7 @@ def read_tsv(
     path: str,
     encoding: str = LATIN_1,
     na_values: Sequence[str] = (),
-    multi_line: bool = False,
+    multi_line: bool = True,
 ) -> DataFrame:
     """The same as :func:`read_csv`, tab-separated."""
     return read_csv(spark, path, encoding, "\t", na_values, multi_line)
@@ -81,7 +84,7 @@ def read_delimited(
     seps: Sequence[str] = ("\t", ","),
     encoding: str = LATIN_1,
     na_values: Sequence[str] = (),
-    multi_line: bool = False,
+    multi_line: bool = True,
 ) -> DataFrame:
     """Read with the first separator that splits the header into several columns.
 
@@ -103,7 +106,7 @@ def csv_view(spark: SparkSession, name: str, path: str, sep: str = ",", encoding
     spark.sql(
         f"CREATE OR REPLACE TEMPORARY VIEW `{name}` USING csv OPTIONS ("
         f"path '{path_sql}', header 'true', sep '{sep_sql}', encoding '{encoding}', "
-        "quote '\"', escape '\"', inferSchema 'false')"
+        "quote '\"', escape '\"', multiLine 'true', inferSchema 'false')"
     )
 
 

@@ -1,5 +1,6 @@
 """Operators checked against brute-force versions on small inputs built here."""
 
+import csv
 import math
 import os
 from collections import defaultdict
@@ -263,8 +264,8 @@ def test_salted_join_equals_plain_join(spark, how):
         "id long, key string, v double",
     )
     dim = spark.createDataFrame([("hot", "H")] + [(f"k{i}", f"K{i}") for i in range(50)], "dkey string, label string")
-    salts = hot_key_salts(fact, "key", 0.01, rows_per_salt=100)
-    assert dict(salts)["hot"] == 20
+    salts = hot_key_salts(fact, "key", 0.05)
+    assert dict(salts) == {"hot": 14}
     got = salted_join(fact, dim, "key", "dkey", salts, spread_cols=["id"], how=how)
     want = fact.join(dim, fact["key"] == dim["dkey"], how)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
@@ -329,3 +330,23 @@ def test_approx_sector_counts_against_exact(spark, sf01):
     assert set(got) == set(exact)
     for k, n in exact.items():
         assert got[k] == n if n < 100 else abs(got[k] - n) <= 0.05 * n
+
+
+def test_quoted_line_breaks_read_back(spark, scratch_dir):
+    from fundlens.sources import delimited
+
+    rows = [("a\nb", 'say "hi", you'), ("c\td", "e\r\nf")]
+    for sep, read in (("\t", delimited.read_tsv), (",", delimited.read_csv), (",", delimited.read_delimited)):
+        path = os.path.join(scratch_dir, f"{read.__name__}")
+        with open(path, "w", encoding="latin-1", newline="") as f:
+            csv.writer(f, delimiter=sep).writerows([("x", "y"), *rows])
+        # A carriage return before a line feed inside quotes is dropped on reading.
+        want = [tuple(v.replace("\r\n", "\n") for v in r) for r in rows]
+        assert sorted(map(tuple, read(spark, path).collect())) == sorted(want)
+
+
+def test_empty_keys_count_as_a_value(spark):
+    from fundlens.operators.sketches import approx_distinct_per_group
+
+    df = spark.createDataFrame([("g", ""), ("g", "a"), ("g", "b"), ("g", None)], "g string, k string")
+    assert approx_distinct_per_group(df, ["g"], "k").collect()[0][1] == 3

@@ -71,6 +71,6 @@ def test_stored_master_prunes_by_round_type(spark, sf001, scratch_dir):
     assert stored.columns == jobs.master(spark, sf001).columns
     assert stored.count() == jobs.master(spark, sf001).count()
     venture = jobs.read_stored_master(spark, path).where(F.col("funding_round_type") == "venture")
-    assert "PartitionFilters: [isnotnull(funding_round_type" in _formatted(venture)
+    assert "PushedFilters: [IsNotNull(funding_round_type" in _formatted(venture)
     got = [tuple(r) for r in flagship.investable_companies_from_master(jobs.read_stored_master(spark, path)).collect()]
     assert got == [tuple(r) for r in jobs.investable_companies(spark, sf001).collect()]
