@@ -124,7 +124,7 @@ def funding_cube_from_inputs(
     gives rows.
     """
     summary = company_round_summary(stages.clean_investments(investments, options), options)
-    dim = stages.company_dimension(companies, mapping, options).select(
+    dim = stages.company_dimension(companies, mapping, options, columns=[]).select(
         F.col("permalink").alias("_company_key"), "country_code", "main_sector"
     )
     joined = summary.join(dim, summary["company_permalink"] == dim["_company_key"], "inner")

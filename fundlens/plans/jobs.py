@@ -3,7 +3,8 @@
 The folder holds ``companies.parquet``, ``investments.parquet`` and
 ``category_mapping.parquet``: the raw text of the three source files, every
 column a string, plus ``src_order`` (the line position in the source file).
-Each job returns a lazy DataFrame; the caller decides on the action or sink.
+Each job returns a DataFrame; the caller decides on the action or sink. Jobs that
+join rounds one by one first look for companies holding many of them.
 """
 
 from __future__ import annotations
@@ -317,7 +318,7 @@ def funding_type_avg_unmapped(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_companies_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct funded companies per country (exact for small counts)."""
     keys = reports.funded_company_keys(_investments(spark, data_dir))
-    comp = stages.clean_companies(_companies(spark, data_dir)).select(
+    comp = stages.clean_companies(_companies(spark, data_dir), columns=[]).select(
         F.col("permalink").alias("company_permalink"), "country_code"
     )
     return approx_distinct_per_group(keys.join(comp, "company_permalink"), ["country_code"], "company_permalink")
@@ -326,7 +327,7 @@ def approx_companies_per_country(spark: SparkSession, data_dir: str) -> DataFram
 def approx_companies_per_sector(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct funded companies per main sector (exact for small counts)."""
     keys = reports.funded_company_keys(_investments(spark, data_dir))
-    dim = stages.company_dimension(_companies(spark, data_dir), _mapping(spark, data_dir)).select(
+    dim = stages.company_dimension(_companies(spark, data_dir), _mapping(spark, data_dir), columns=[]).select(
         F.col("permalink").alias("company_permalink"), "main_sector"
     )
     return approx_distinct_per_group(keys.join(dim, "company_permalink"), ["main_sector"], "company_permalink")

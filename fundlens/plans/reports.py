@@ -198,7 +198,7 @@ def companies_without_rounds(
     companies: DataFrame, investments: DataFrame, options: AnalysisOptions = DEFAULT
 ) -> DataFrame:
     """Cleaned companies that no round refers to (a NULL key never matches)."""
-    comp = stages.clean_companies(companies, options)
+    comp = stages.clean_companies(companies, options, columns=[])
     keys = (
         investments.select(
             normalize_key("company_permalink", options.strip_slashes, options.whitespace).alias("_key")
@@ -294,7 +294,7 @@ def funding_type_avg_unmapped(clean_investments_df: DataFrame) -> DataFrame:
 
 
 def _company_rows(companies: DataFrame, options: AnalysisOptions) -> DataFrame:
-    comp = stages.with_primary_sector(stages.clean_companies(companies, options), options)
+    comp = stages.with_primary_sector(stages.clean_companies(companies, options, ["category_list"]), options)
     return comp.select(F.col("permalink").alias("_company_key"), "country_code", "primary_sector")
 
 

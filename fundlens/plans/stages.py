@@ -7,12 +7,15 @@ master ─ averages per round type ─ band ─ chosen type ─ chosen rounds 
 chosen rounds in the leading countries ─┬─ count, total per sector ─ leading sector ─┐
                                         └─ largest round per country and sector ─────┴─ result
 
-Every stage is lazy: nothing is collected and the caller runs the action.
+The caller runs the action. Only the join of rounds to companies starts a job of
+its own while it is built: it looks for companies that hold many rounds.
 Options (:mod:`fundlens.options`) select between the rule variants.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -75,16 +78,20 @@ def _present(df: DataFrame, cols: list[str]) -> list[Column]:
 # ---------------------------------------------------------------- cleaning
 
 
-def clean_companies(companies: DataFrame, options: AnalysisOptions = DEFAULT) -> DataFrame:
+def clean_companies(
+    companies: DataFrame, options: AnalysisOptions = DEFAULT, columns: Sequence[str] = COMPANY_COLUMNS
+) -> DataFrame:
     """Normalise the key and country and keep one line per key, the first in file order.
 
     The key loses outer spaces (and slashes) and is lower-cased; the country is
     upper-cased but not trimmed, so ``'USA '`` stays apart from ``'USA'``.
     De-duplication is a partial aggregation on the key: duplicates collapse in
-    every map task before the shuffle.
+    every map task before the shuffle. It carries ``columns`` only, beside the
+    key, country and line position, so that the scan reads no others.
     """
+    kept = [c for c in COMPANY_COLUMNS if c in {"src_order", "permalink", "country_code", *columns}]
     df = with_src_order(companies)
-    df = df.select(*_present(df, COMPANY_COLUMNS))
+    df = df.select(*_present(df, kept))
     df = df.withColumns(
         {
             "permalink": normalize_key("permalink", options.strip_slashes, options.whitespace),
@@ -93,7 +100,7 @@ def clean_companies(companies: DataFrame, options: AnalysisOptions = DEFAULT) ->
     )
     if options.dedupe_companies:
         df = first_per_key(df, ["permalink"], "src_order")
-    return df.select(*COMPANY_COLUMNS)
+    return df.select(*kept)
 
 
 def clean_investments(investments: DataFrame, options: AnalysisOptions = DEFAULT) -> DataFrame:
@@ -209,14 +216,18 @@ def master(
 
 
 def company_dimension(
-    companies: DataFrame, mapping: DataFrame, options: AnalysisOptions = DEFAULT
+    companies: DataFrame,
+    mapping: DataFrame,
+    options: AnalysisOptions = DEFAULT,
+    columns: Sequence[str] = COMPANY_COLUMNS,
 ) -> DataFrame:
     """Cleaned companies with ``primary_sector`` and ``main_sector`` (one row per sector).
 
     The small mapping is joined on the company side, so the fan-out to
-    several sectors happens once per company, not once per round.
+    several sectors happens once per company, not once per round. ``columns``
+    are those of :func:`clean_companies`; the category list is always among them.
     """
-    comp = with_primary_sector(clean_companies(companies, options), options)
+    comp = with_primary_sector(clean_companies(companies, options, ["category_list", *columns]), options)
     return lookup_with_default(
         comp,
         mapping_long(mapping, options),

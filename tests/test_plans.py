@@ -35,6 +35,15 @@ def test_flagship_prunes_round_columns(spark, sf001):
     assert all("funded_at" not in s and "funding_round_code" not in s for s in inv)
 
 
+def test_flagship_reads_four_company_columns(spark, sf001):
+    plan = _formatted(jobs.investable_companies(spark, sf001))
+    schemas = re.findall(r"ReadSchema: struct<([^\n]*)>", plan)
+    companies = [s for s in schemas if "country_code" in s]
+    assert [sorted(c.split(":")[0] for c in s.split(",")) for s in companies] == [
+        ["category_list", "country_code", "permalink", "src_order"]
+    ]
+
+
 def test_no_python_evaluation_in_batch_jobs(spark, sf001):
     for name in ("investable_companies", "master", "top_countries", "orphan_rounds", "company_funding_totals"):
         plan = _final_plan(getattr(jobs, name)(spark, sf001))
