@@ -97,6 +97,16 @@ def is_unparsable_amount(c: ColumnLike) -> Column:
     return c.isNotNull() & ~F.trim(c).rlike(DECIMAL_NUMERAL)
 
 
+def parse_date(c: ColumnLike) -> Column:
+    """Date from ``YYYY-MM-DD`` or ``DD-MM-YYYY`` text, outer spaces ignored.
+
+    Other text and days that no calendar has, such as ``0000-00-00``, give NULL.
+    """
+    text = F.regexp_replace(F.trim(_col(c)), r"^([0-9]{2})-([0-9]{2})-([0-9]{4})\z", "$3-$2-$1")
+    in_form = text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z") & (text >= "0001")
+    return F.when(in_form, text.try_cast("date"))
+
+
 def cast_strict(c: ColumnLike, type_name: str) -> Column:
     """Plain cast; under ANSI mode malformed text raises instead of becoming NULL."""
     return _col(c).cast(type_name)

@@ -20,7 +20,7 @@ from fundlens.operators.sketches import (
     heavy_hitters,
 )
 from fundlens.options import CTE_VENTURE, DEFAULT, AnalysisOptions
-from fundlens.plans import flagship, reports, stages
+from fundlens.plans import flagship, history, reports, stages
 from fundlens.sources.delimited import write_csv
 from fundlens.sources.tables import read_inputs, read_table, fresh_folder
 from fundlens.functions.text import normalize_key, url_host
@@ -364,6 +364,39 @@ def company_entity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# ---------------------------------------------------------------- funding over time
+
+
+def funding_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Venture rounds and amounts per country and funding year."""
+    return history.funding_by_year(_companies(spark, data_dir), _investments(spark, data_dir))
+
+
+def company_round_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each company's rounds in date order with the days since the round before."""
+    return history.company_round_timeline(_investments(spark, data_dir))
+
+
+def late_round_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Round lines dated a year or more before their neighbours in the file."""
+    return history.late_round_report(_investments(spark, data_dir))
+
+
+def round_code_progression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of the companies with a series A round that reach each later letter."""
+    return history.round_code_progression(_companies(spark, data_dir), _investments(spark, data_dir))
+
+
+def status_mix_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Operating, acquired, closed and listed companies among each country's funded ones."""
+    return history.status_mix_per_country(_companies(spark, data_dir), _investments(spark, data_dir))
+
+
+def sector_funding_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarterly and trailing-year funding of each main sector, for the chosen round type."""
+    return history.sector_funding_trend(*read_inputs(spark, data_dir), _chosen(spark, data_dir))
+
+
 # ---------------------------------------------------------------- stored outputs
 
 
