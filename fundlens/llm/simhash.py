@@ -34,6 +34,7 @@ from fundlens.operators.components import components_of_links
 from fundlens.sources.tables import stored
 
 SEED = 42
+CROWD = 32
 
 
 def fingerprint(text: str | None, shingle: int) -> int:
@@ -57,7 +58,7 @@ def fingerprint(text: str | None, shingle: int) -> int:
 
 def close_pairs(bits: np.ndarray, group: np.ndarray, max_bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Positions (i, j) of fingerprints of one group at most ``max_bits`` apart; groups lie side by side."""
-    left = np.arange(len(bits) - 1)
+    left = np.arange(max(len(bits) - 1, 0))
     shift = 1
     while len(left := left[left + shift < len(bits)]) and len(left := left[group[left] == group[left + shift]]):
         near = left[np.bitwise_count(bits[left] ^ bits[left + shift]) <= max_bits]
@@ -66,6 +67,40 @@ def close_pairs(bits: np.ndarray, group: np.ndarray, max_bits: int) -> Iterator[
         shift += 1
 
 
+def spanning_pairs(bits: np.ndarray, max_bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Positions (i, j) of close fingerprints that connect all which close pairs connect.
+
+    What is reached is compared only with what is not yet, so a crowd of near
+    copies costs little more than one pass.
+    """
+    left = np.arange(len(bits))
+    while len(left):
+        reached, left = left[:1], left[1:]
+        while len(reached) and len(left):
+            part = reached[: max((1 << 20) // len(left), 1)]
+            close = np.bitwise_count(bits[part, None] ^ bits[left]) <= max_bits
+            hit = close.any(0)
+            yield part[close.argmax(0)[hit]], left[hit]
+            reached = np.concatenate([reached[len(part) :], left[hit]])
+            left = left[~hit]
+
+
+def linking_pairs(bits: np.ndarray, group: np.ndarray, max_bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Close pairs that connect each group, as all its close pairs would; groups lie side by side.
+
+    Small groups are compared together, crowded ones one by one.
+    """
+    begins = np.flatnonzero(np.diff(group, prepend=~group[:1]))
+    sizes = np.diff(np.append(begins, len(group)))
+    crowded = sizes > CROWD
+    few = np.flatnonzero(np.repeat(~crowded, sizes))
+    for i, j in close_pairs(bits[few], group[few], max_bits):
+        yield few[i], few[j]
+    for begin, size in zip(begins[crowded].tolist(), sizes[crowded].tolist()):
+        for i, j in spanning_pairs(bits[begin : begin + size], max_bits):
+            yield begin + i, begin + j
+
+
 def simhash_groups(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> DataFrame:
     """(doc_id, fingerprint, component_id) for each row; the group's smallest doc_id names it.
 
@@ -83,7 +118,7 @@ def simhash_groups(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> Data
         for block in key_blocks(batches, "meeting", 2 << 20):
             key, bits, first = (block.column(c).to_numpy() for c in ("meeting", "fingerprint", "first"))
             a = b = np.zeros(0, np.int64)
-            for i, j in close_pairs(bits.view(np.uint64), key, max_bits):
+            for i, j in linking_pairs(bits.view(np.uint64), key, max_bits):
                 a, b = np.append(a, first[i]), np.append(b, first[j])
                 if len(a) > 1 << 20:
                     a, b = star_forest(a, b)

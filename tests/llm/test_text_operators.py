@@ -11,7 +11,7 @@ import xxhash
 from tokenizers import Tokenizer
 
 from fundlens.llm.packing import pack_documents
-from fundlens.llm.simhash import simhash_groups
+from fundlens.llm.simhash import linking_pairs, simhash_groups
 from fundlens.llm.substring_dedup import remove_repeated_passages
 from fundlens.llm.suffix_repeats import maximal_repeats, remove_repeated_bytes
 from fundlens.llm.passages import whole_copies
@@ -123,3 +123,27 @@ def test_packing_is_an_exact_round_trip(docs, empty):
         assert sorted(parts) == np.cumsum([0, *(n for _, n in sorted(parts.items()))])[:-1].tolist()
         assert sum(parts.values()) <= 256
     assert pack_documents(empty, path).count() == 0
+
+
+def test_crowded_fingerprints_connect_as_all_pairs_do():
+    draw = np.random.default_rng(3)
+    bits, group = [], []
+    for g, size in enumerate([1, 2, 5, 33, 400, 1, 300]):
+        centres = draw.integers(0, 2**64, 3, np.uint64)
+        flips = np.bitwise_or.reduce(np.uint64(1) << draw.integers(0, 64, (size, 4), np.uint64), axis=1)
+        bits.append(centres[draw.integers(0, 3, size)] ^ flips)
+        group.append(np.full(size, g))
+    bits, group = np.concatenate(bits), np.concatenate(group)
+
+    def parts(pairs):
+        label = np.arange(len(bits))
+        for i, j in pairs:
+            low, high = sorted((label[i], label[j]))
+            label[label == high] = low
+        return label.tolist()
+
+    close = (np.bitwise_count(bits[:, None] ^ bits) <= 4) & (group[:, None] == group)
+    found = [(i, j) for a, b in linking_pairs(bits, group, 4) for i, j in zip(a.tolist(), b.tolist())]
+    assert all(close[i, j] for i, j in found)
+    assert parts(found) == parts(zip(*np.nonzero(np.triu(close, 1))))
+    assert list(linking_pairs(bits[:0], group[:0], 4)) == []
