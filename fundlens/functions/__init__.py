@@ -6,7 +6,6 @@ from fundlens.functions.text import (
     INTEGER_NUMERAL,
     TRUTHY_TOKENS,
     case_fold,
-    cast_strict,
     category_key,
     first_token,
     is_truthy,
@@ -29,7 +28,6 @@ __all__ = [
     "INTEGER_NUMERAL",
     "TRUTHY_TOKENS",
     "case_fold",
-    "cast_strict",
     "category_key",
     "first_token",
     "is_truthy",

@@ -81,14 +81,20 @@ def normalize_round_type(c: ColumnLike, whitespace: str = "spaces") -> Column:
     return F.lower(trim_text(c, whitespace))
 
 
-def parse_amount(c: ColumnLike) -> Column:
+def parse_amount(c: ColumnLike, bad_amounts: str = "null") -> Column:
     """Amount text to double; anything that is not a plain decimal numeral is NULL.
 
     Outer spaces are ignored. NaN, Infinity, thousands separators and currency
-    text all give NULL, so no malformed value can outrank a real amount.
+    text all give NULL, so no malformed value can outrank a real amount. With
+    ``bad_amounts='fail'`` such text ends the job instead.
     """
     text = F.trim(_col(c))
-    return F.when(text.rlike(DECIMAL_NUMERAL), text.try_cast("double"))
+    amount = F.when(text.rlike(DECIMAL_NUMERAL), text.try_cast("double"))
+    if bad_amounts == "null":
+        return amount
+    if bad_amounts == "fail":
+        return amount.when(text.isNotNull(), F.raise_error(F.concat(F.lit("not an amount: "), text)))
+    raise ValueError(f"unknown rule for bad amounts {bad_amounts!r}")
 
 
 def is_unparsable_amount(c: ColumnLike) -> Column:
@@ -107,11 +113,6 @@ def parse_date(c: ColumnLike) -> Column:
     return F.when(in_form, text.try_cast("date"))
 
 
-def cast_strict(c: ColumnLike, type_name: str) -> Column:
-    """Plain cast; under ANSI mode malformed text raises instead of becoming NULL."""
-    return _col(c).cast(type_name)
-
-
 def to_millions(c: ColumnLike) -> Column:
     return _col(c) / F.lit(1_000_000.0)
 

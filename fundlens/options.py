@@ -22,6 +22,7 @@ class AnalysisOptions:
     # Reading
     delimiter_fallback: bool = True        # companies: retry comma when tab gives one column
     na_values: tuple[str, ...] = ()        # extra texts read as NULL (empty field is always NULL)
+    bad_amounts: str = "null"              # amounts that are no number: 'null' or 'fail'
     # Keys and text
     strip_slashes: bool = True             # key loses outer slashes as well as spaces
     whitespace: str = "spaces"             # 'spaces' (U+0020) or 'unicode' trimming

@@ -113,7 +113,7 @@ def clean_investments(investments: DataFrame, options: AnalysisOptions = DEFAULT
                 "company_permalink", options.strip_slashes, options.whitespace
             ),
             "funding_round_type": normalize_round_type("funding_round_type", options.whitespace),
-            "raised_amount_usd": parse_amount("raised_amount_usd"),
+            "raised_amount_usd": parse_amount("raised_amount_usd", options.bad_amounts),
         }
     ).select(*INVESTMENT_COLUMNS)
 

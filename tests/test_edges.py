@@ -2,7 +2,7 @@
 
 import pytest
 
-from fundlens.options import PRESETS
+from fundlens.options import PRESETS, AnalysisOptions
 from fundlens.plans import flagship, stages
 
 COMPANY_SCHEMA = "src_order long, permalink string, category_list string, country_code string"
@@ -108,3 +108,13 @@ def test_flag_tokens(spark, text, expected):
     m = spark.createDataFrame([("a", text, "0")], MAPPING_SCHEMA)
     pairs = stages.mapping_long(m).collect()
     assert (len(pairs) == 1) == expected
+
+
+def test_bad_amounts_end_the_job_on_request(spark):
+    strict = AnalysisOptions(bad_amounts="fail")
+    clean = lambda *amounts: stages.clean_investments(
+        spark.createDataFrame([(a,) for a in amounts], "raised_amount_usd string"), strict
+    )
+    assert [r.raised_amount_usd for r in clean(" 5 ", None, "1E3").collect()] == [5.0, None, 1000.0]
+    with pytest.raises(Exception, match="not an amount: undisclosed"):
+        clean("5", "undisclosed").collect()
