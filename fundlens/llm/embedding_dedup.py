@@ -1,10 +1,13 @@
 """Group near-duplicate embeddings with a pivot-permutation index.
 
-A bounded sample of the vectors serves as pivots. Each vector is described by
-its nearest pivots in order of their distance and stands in the inverted list
-of each of them. Two vectors are candidates if they share at least ``shared``
-pivots; the cosine of candidates is then verified in double precision. A pair
-counts in one list only, that of the lowest pivot it shares.
+A bounded sample of the vectors serves as pivots. Of sampled vectors that lie
+close together only one becomes a pivot: a crowd of near copies would else hold
+many almost equal pivots, of which its members rarely share any. Each vector is
+described by its nearest pivots in order of their distance and stands in the
+inverted list of each of them. Two vectors are candidates if they share at least
+``shared`` pivots, or all if there are fewer; the cosine of candidates is then
+verified in double precision. A pair counts in one list only, that of the lowest
+pivot it shares.
 
 Equal vectors are merged before. A long list is cut into slices that meet in
 pairs, so no task holds more than two slices, and a list passes on sums and one
@@ -42,12 +45,31 @@ def nearest_pivots(vectors: np.ndarray, pivots: np.ndarray, prefix: int) -> np.n
     return np.take_along_axis(top, order, 1)
 
 
-def shared_lists(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """How many pivots each vector of ``left`` shares with each of ``right``; rows are bit sets."""
-    count = np.zeros((len(left), len(right)), np.uint8)
+def spaced(points: np.ndarray, cosine: float) -> np.ndarray:
+    """The unit vectors that have no earlier chosen one within ``cosine``."""
+    close = points @ points.T >= cosine
+    free = np.ones(len(points), bool)
+    for i in range(len(points)):
+        if free[i]:
+            free[i + 1 :] &= ~close[i, i + 1 :]
+    return points[free]
+
+
+def meet_first(left: np.ndarray, right: np.ndarray, pivot: int, shared: int) -> np.ndarray:
+    """Whether each of ``left`` shares enough pivots with each of ``right``, ``pivot`` being the lowest.
+
+    Rows are bit sets that all hold ``pivot``.
+    """
+    own, bit = divmod(pivot, 64)
+    lower = np.zeros((len(left), len(right)), np.uint64)
+    count = np.zeros(lower.shape, np.uint16)
     for word in range(left.shape[1]):
-        count += np.bitwise_count(left[:, word, None] & right[None, :, word])
-    return count
+        both = left[:, word, None] & right[None, :, word]
+        if word >= own:
+            count += np.bitwise_count(both)
+        if word <= own:
+            lower |= both & np.uint64((1 << bit) - 1) if word == own else both
+    return (count >= shared) & (lower == 0)
 
 
 def near_in_list(
@@ -56,18 +78,31 @@ def near_in_list(
     """Positions (i in a, j in b) of verified pairs that belong to this pivot's list."""
     (left, left_sets), (right, right_sets) = a, b
     for start in range(0, len(left), TILE):
-        tile = left_sets[start : start + TILE]
-        i, j = np.nonzero(shared_lists(tile, right_sets) >= shared)
-        i += start
+        tile = slice(start, start + TILE)
+        chosen = meet_first(left_sets[tile], right_sets, pivot, shared)
         if same:
-            i, j = i[i < j], j[i < j]
-        both = left_sets[i] & right_sets[j]
-        word = (both != 0).argmax(1)
-        low = both[np.arange(len(i)), word]
-        lowest = word * 64 + np.bitwise_count((low & (~low + np.uint64(1))) - np.uint64(1))
-        i, j = i[lowest == pivot], j[lowest == pivot]
-        near = np.einsum("ij,ij->i", left[i], right[j]) >= cosine
-        yield i[near], j[near]
+            chosen = np.triu(chosen, start + 1)
+        if np.count_nonzero(chosen) * 16 > chosen.size:
+            # Copying both vectors of so many pairs would take far more memory than all products.
+            i, j = np.nonzero(chosen & (left[tile] @ right.T >= cosine))
+            yield i + start, j
+        else:
+            i, j = np.nonzero(chosen)
+            near = np.einsum("ij,ij->i", left[i + start], right[j]) >= cosine
+            yield i[near] + start, j[near]
+
+
+def join_groups(root: np.ndarray, i: np.ndarray, j: np.ndarray) -> None:
+    """Make each linked pair of positions i-j one group; ``root`` has the smallest position of each group."""
+    while True:
+        ends = root[i], root[j]
+        apart = ends[0] != ends[1]
+        if not apart.any():
+            return
+        i, j, low, high = i[apart], j[apart], np.minimum(*ends)[apart], np.maximum(*ends)[apart]
+        np.minimum.at(root, high, low)
+        while (root[root] != root).any():
+            root[:] = root[root]
 
 
 def near_duplicate_vectors(
@@ -94,6 +129,8 @@ def near_duplicate_vectors(
     width = max((len(r[0]) for r in sample), default=1)
     points = np.array([r[0] for r in sample if len(r[0]) == width] or [[1.0]], np.float64)
     points /= np.linalg.norm(points, axis=1)[:, None]
+    points = spaced(points, 2 * cosine - 1)
+    shared = min(shared, len(points))
     words = -(-len(points) // 64)
 
     def described(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -147,8 +184,7 @@ def near_duplicate_vectors(
         first, size, own = (table.column(c).to_numpy() for c in ("first", "size", "own"))
         ((_, sets),) = unpacked(table.column("sets"), "<u8")
         low, high = cell >> 20 & 0xFFFFF, cell & 0xFFFFF
-        degree = np.zeros(len(first), np.int64)
-        a = b = np.zeros(0, np.int64)
+        degree, group = np.zeros(len(first), np.int64), np.arange(len(first))
         for at, matrix in unpacked(table.column("vector")):
             one, two = np.flatnonzero(own[at] == low), np.flatnonzero(own[at] == high)
             sides = [(matrix[x], sets[at[x]]) for x in (one, two)]
@@ -156,12 +192,10 @@ def near_duplicate_vectors(
                 i, j = at[one[i]], at[two[j]]
                 np.add.at(degree, i, size[j])
                 np.add.at(degree, j, size[i])
-                a, b = np.append(a, first[i]), np.append(b, first[j])
-                if len(a) > 1 << 20:
-                    a, b = star_forest(a, b)
+                join_groups(group, i, j)
         found = np.flatnonzero(degree)
         if len(found):
-            node, root = star_forest(a, b)
+            node, root = star_forest(first[found], first[group[found]])
             ids = np.concatenate([first[found], node])
             sums = np.concatenate([degree[found], np.zeros(len(node), np.int64)])
             yield pa.record_batch(

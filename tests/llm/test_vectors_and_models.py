@@ -44,6 +44,20 @@ def test_near_duplicate_vectors_recall_and_precision(table):
     assert near_duplicate_vectors(df.where("vec_id < 0")).count() == 0
 
 
+def test_links_within_a_crowd_of_near_copies(spark):
+    draw = np.random.default_rng(8)
+    crowd = draw.normal(size=32) + draw.normal(size=(500, 32)) * 0.3
+    points = np.concatenate([draw.normal(size=(1000, 32)), crowd])
+    df = spark.createDataFrame(list(enumerate(points.tolist())), "vec_id long, embedding array<double>")
+    unit = points / np.linalg.norm(points, axis=1)[:, None]
+    want = (unit @ unit.T >= 0.9).sum(1) - 1
+    for part, least in ((df, 0), (df.where("vec_id >= 1000"), 1000)):
+        got = {r.vec_id: r for r in near_duplicate_vectors(part, slice_rows=200).collect()}
+        assert all(r.n_links <= want[i] for i, r in got.items())
+        assert sum(r.n_links for r in got.values()) >= 0.9 * want[least:].sum()
+        assert {got[i].component_id for i in range(1000, 1500) if want[i]} == {1000}
+
+
 def test_top_k_matches_brute_force(table):
     rows, df = table
     whole = {i: np.floor(np.array(x) * 1024).astype(int) for i, x in enumerate(rows) if sound(x)}
