@@ -33,8 +33,12 @@ def tokenizer_file(name: str) -> str:
 
 
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Links and group of every embedding, at a cosine of 0.9 or more."""
-    return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
+    """Links and group of every embedding, at a cosine of 0.9 or more, and whether it is kept.
+
+    The first of each group is kept, and so is every row without an id.
+    """
+    groups = near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
+    return groups.withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(True)))
 
 
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:

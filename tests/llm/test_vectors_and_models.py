@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fundlens.llm.embedding_dedup import near_duplicate_vectors
+from fundlens.llm.jobs import near_duplicate_embeddings
 from fundlens.llm.language_id import fit_language_model, predict_languages
 from fundlens.llm.mixing import capped_targets, mix_sources, shuffled_copies
 from fundlens.llm.topk_search import top_k_inner_products
@@ -58,6 +59,13 @@ def test_links_within_a_crowd_of_near_copies(spark):
         assert {got[i].component_id for i in range(1000, 1500) if want[i]} == {1000}
 
 
+def test_one_embedding_of_each_group_is_kept(spark, scratch_dir):
+    rows = [(4, [1.0, 0.0]), (2, [1.0, 0.1]), (3, [0.0, 1.0]), (5, None), (None, [1.0, 0.0])]
+    spark.createDataFrame(rows, "vec_id long, embedding array<float>").write.parquet(f"{scratch_dir}/embeddings.parquet")
+    got = {r.vec_id: r.kept for r in near_duplicate_embeddings(spark, scratch_dir).collect()}
+    assert got == {2: True, 3: True, 4: False, 5: True, None: True}
+
+
 def test_top_k_matches_brute_force(table):
     rows, df = table
     whole = {i: np.floor(np.array(x) * 1024).astype(int) for i, x in enumerate(rows) if sound(x)}
