@@ -1,6 +1,6 @@
 """Group near-duplicate embeddings with a pivot-permutation index.
 
-A bounded sample of the vectors serves as pivots. Of sampled vectors that lie
+A bounded sample of the vectors of each length serves as their pivots. Of sampled vectors that lie
 close together only one becomes a pivot: a crowd of near copies would else hold
 many almost equal pivots, of which its members rarely share any. Each vector is
 described by its nearest pivots in order of their distance and stands in the
@@ -21,10 +21,11 @@ nothing either; a repeated row counts once.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundlens.llm.blocks import key_blocks, spread, star_forest
@@ -35,10 +36,15 @@ from fundlens.sources.tables import stored
 TILE = 512
 
 
+def unit_rows(matrix: np.ndarray) -> np.ndarray:
+    """Each row at length 1; scaled before, so that no square leaves the range of doubles."""
+    scaled = matrix / np.abs(matrix).max(axis=1)[:, None]
+    return scaled / np.linalg.norm(scaled, axis=1)[:, None]
+
+
 def nearest_pivots(vectors: np.ndarray, pivots: np.ndarray, prefix: int) -> np.ndarray:
-    """The ``prefix`` nearest pivots of each vector, nearest first, by cosine over the common length."""
-    width = min(vectors.shape[1], pivots.shape[1])
-    score = vectors[:, :width] @ pivots[:, :width].T
+    """The ``prefix`` nearest pivots of each vector, nearest first, by cosine."""
+    score = vectors @ pivots.T
     prefix = min(prefix, len(pivots))
     top = np.argpartition(-score, prefix - 1, axis=1)[:, :prefix]
     order = np.argsort(-np.take_along_axis(score, top, 1), axis=1, kind="stable")
@@ -116,7 +122,7 @@ def near_duplicate_vectors(
     """(vec_id, n_links, component_id) for each row of ``vectors`` (vec_id long, embedding array).
 
     ``n_links`` counts the other vectors within ``cosine``; ``component_id`` is the
-    smallest vec_id reachable over such links. ``pivots`` bounds the sample.
+    smallest vec_id reachable over such links. ``pivots`` bounds the sample of each length.
     """
     rows = vectors.select("vec_id", "embedding")
     sound = all_finite("embedding") & F.exists("embedding", lambda x: x != 0) & F.col("vec_id").isNotNull()
@@ -125,29 +131,37 @@ def near_duplicate_vectors(
             F.min("vec_id").alias("first"), F.count(F.lit(1)).alias("size")
         )
     )
-    sample = classes.orderBy(F.xxhash64("first"), "first").limit(pivots).select("embedding").collect()
-    width = max((len(r[0]) for r in sample), default=1)
-    points = np.array([r[0] for r in sample if len(r[0]) == width] or [[1.0]], np.float64)
-    points /= np.linalg.norm(points, axis=1)[:, None]
-    points = spaced(points, 2 * cosine - 1)
-    shared = min(shared, len(points))
-    words = -(-len(points) // 64)
+    turn = Window.partitionBy("width").orderBy(F.xxhash64("first"), "first")
+    sample = (
+        classes.select("first", "embedding", F.size("embedding").alias("width"))
+        .withColumn("turn", F.row_number().over(turn))
+        .where(F.col("turn") <= pivots)
+        .select("width", "turn", "embedding")
+        .collect()
+    )
+    points = {
+        width: spaced(unit_rows(np.array([r["embedding"] for r in same], np.float64)), 2 * cosine - 1)
+        for width, same in groupby(sorted(sample), lambda r: r["width"])
+    }
+    enough = {width: min(shared, len(p)) for width, p in points.items()}
+    # The lists of all pivots are numbered through, those of one length from its first number on.
+    *numbers, n_lists = np.cumsum([0, *map(len, points.values())]).tolist()
+    first_list = dict(zip(points, numbers))
 
     def described(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         for at, matrix in by_length(batch.column("embedding")):
-            unit = matrix / np.abs(matrix).max(axis=1)[:, None]
-            unit /= np.linalg.norm(unit, axis=1)[:, None]
-            yield at, unit, nearest_pivots(unit, points, prefix)
+            unit = unit_rows(matrix)
+            yield at, unit, nearest_pivots(unit, points[unit.shape[1]], prefix)
 
     def lengths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lists = np.zeros(len(points), np.int64)
-            for _, _, nearest in described(batch):
-                lists += np.bincount(nearest.ravel(), minlength=len(points))
-            yield pa.record_batch([pa.array(np.arange(len(points))), pa.array(lists)], names=["list", "n"])
+            lists = np.zeros(n_lists, np.int64)
+            for _, unit, nearest in described(batch):
+                lists += np.bincount(nearest.ravel() + first_list[unit.shape[1]], minlength=n_lists)
+            yield pa.record_batch([pa.array(np.arange(n_lists)), pa.array(lists)], names=["list", "n"])
 
     counted = classes.mapInArrow(lengths, "list long, n long").groupBy("list").agg(F.sum("n").alias("n"))
-    slices = np.ones(len(points), np.int64)
+    slices = np.ones(n_lists, np.int64)
     for r in counted.collect():
         slices[r["list"]] = max(1, -(-r["n"] // slice_rows))
 
@@ -155,12 +169,12 @@ def near_duplicate_vectors(
         for batch in batches:
             first, size = (batch.column(c).to_numpy() for c in ("first", "size"))
             for at, unit, nearest in described(batch):
-                sets = np.zeros((len(at), words), np.uint64)
+                sets = np.zeros((len(at), -(-len(points[unit.shape[1]]) // 64)), np.uint64)
                 for step in range(nearest.shape[1]):
                     bit = np.uint64(1) << (nearest[:, step] % 64).astype(np.uint64)
                     sets[np.arange(len(at)), nearest[:, step] // 64] |= bit
                 row, step = spread(np.full(len(at), nearest.shape[1]))
-                pivot = nearest[row, step]
+                pivot = nearest[row, step] + first_list[unit.shape[1]]
                 own = first[at[row]] % slices[pivot]
                 entry, other = spread(slices[pivot])
                 row, pivot, own = row[entry], pivot[entry], own[entry]
@@ -188,7 +202,9 @@ def near_duplicate_vectors(
         for at, matrix in unpacked(table.column("vector")):
             one, two = np.flatnonzero(own[at] == low), np.flatnonzero(own[at] == high)
             sides = [(matrix[x], sets[at[x]]) for x in (one, two)]
-            for i, j in near_in_list(cell >> 40, *sides, low == high, shared, cosine):
+            width = matrix.shape[1]
+            pivot = (cell >> 40) - first_list[width]
+            for i, j in near_in_list(pivot, *sides, low == high, enough[width], cosine):
                 i, j = at[one[i]], at[two[j]]
                 np.add.at(degree, i, size[j])
                 np.add.at(degree, j, size[i])

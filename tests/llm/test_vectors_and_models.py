@@ -59,6 +59,15 @@ def test_links_within_a_crowd_of_near_copies(spark):
         assert {got[i].component_id for i in range(1000, 1500) if want[i]} == {1000}
 
 
+def test_vectors_of_every_length_are_linked(spark):
+    base = np.random.default_rng(4).normal(size=(40, 8))
+    rows = [*base.tolist(), *(base * 2 + 0.01).tolist(), [1.0] * 9]
+    df = spark.createDataFrame(list(enumerate(rows)), "vec_id long, embedding array<double>")
+    got = {r.vec_id: r.component_id for r in near_duplicate_vectors(df).collect()}
+    assert all(got[i] == got[i + 40] for i in range(40))
+    assert got[80] == 80
+
+
 def test_one_embedding_of_each_group_is_kept(spark, scratch_dir):
     rows = [(4, [1.0, 0.0]), (2, [1.0, 0.1]), (3, [0.0, 1.0]), (5, None), (None, [1.0, 0.0])]
     spark.createDataFrame(rows, "vec_id long, embedding array<float>").write.parquet(f"{scratch_dir}/embeddings.parquet")
