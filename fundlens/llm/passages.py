@@ -105,8 +105,8 @@ def repeated_passages(
 ) -> DataFrame:
     """Rows that ``compare`` gives for all strings whose anchor occurs in two different texts.
 
-    ``docs`` has doc_id and text, ``copies`` the doc_id of those to leave out; a
-    NULL doc_id matches nothing. ``compare``
+    ``docs`` has doc_id and text, ``copies`` the doc_id and digest of those to leave
+    out; a NULL doc_id matches nothing. ``compare``
     gets tables of (anchor, passage, docs, starts): a string, the documents that
     hold it and the unit at which it starts there.
     """
@@ -154,7 +154,8 @@ def repeated_passages(
             yield from compare(block)
 
     anchors = (
-        docs.join(copies, "doc_id", "left_anti")
+        docs.withColumn("digest", F.md5("text"))
+        .join(copies, ["doc_id", "digest"], "left_anti")
         .where(F.col("doc_id").isNotNull())
         .mapInArrow(list_anchors, "doc_id long, anchor long")
     )
@@ -166,8 +167,12 @@ def repeated_passages(
         .groupBy("doc_id")
         .agg(F.collect_list("anchor").alias("anchors"))
     )
+    # Only a repeated id can have both shared anchors and a copy.
+    copied = copies.groupBy("doc_id").agg(F.collect_list("digest").alias("copied"))
     return stored(
-        docs.join(shared, "doc_id")
+        docs.join(shared.join(copied, "doc_id", "left"), "doc_id")
+        .where(F.col("copied").isNull() | ~F.array_contains("copied", F.md5("text")))
+        .drop("copied")
         .mapInArrow(pack, "anchor long, passage binary, docs array<long>, starts array<int>")
         .repartition("anchor")
         .sortWithinPartitions("anchor")
@@ -176,10 +181,10 @@ def repeated_passages(
 
 
 def whole_copies(docs: DataFrame) -> DataFrame:
-    """(doc_id) of each document whose whole text also belongs to a smaller doc_id."""
+    """(doc_id, digest) of each document whose whole text also belongs to a smaller doc_id."""
     marked = docs.where("doc_id is not null and text is not null").select("doc_id", F.md5("text").alias("digest"))
     first = marked.groupBy("digest").agg(F.min("doc_id").alias("first"))
-    return marked.join(first, "digest").where("doc_id > first").select("doc_id").distinct()
+    return marked.join(first, "digest").where("doc_id > first").select("doc_id", "digest").distinct()
 
 
 def merged_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -202,13 +207,23 @@ def merged_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def spans_per_document(spans: DataFrame, copies: DataFrame) -> DataFrame:
-    """(doc_id, begins, ends) from rows of (doc_id, begin, end); a copy is one span without an end."""
+def with_spans(rows: DataFrame, spans: DataFrame, copies: DataFrame) -> DataFrame:
+    """``rows`` with (begins, ends) of their document's spans; a copy has one span without an end."""
     merged = spans.mapInArrow(merged_spans, "doc_id long, begin int, end int")
-    whole = copies.select("doc_id", F.lit(0).alias("begin"), F.lit(2**31 - 1).alias("end"))
-    return merged.unionByName(whole).groupBy("doc_id").agg(
-        F.collect_list(F.struct("begin", "end")).alias("spans")
-    ).select("doc_id", F.col("spans.begin").alias("begins"), F.col("spans.end").alias("ends"))
+    found = (
+        merged.unionByName(copies, allowMissingColumns=True)
+        .groupBy("doc_id")
+        .agg(
+            F.collect_list(F.when(F.col("begin").isNotNull(), F.struct("begin", "end"))).alias("spans"),
+            F.collect_list("digest").alias("copied"),
+        )
+    )
+    copy = F.when(F.size("copied") > 0, F.array_contains("copied", F.md5("text")))
+    return rows.join(found, "doc_id", "left").select(
+        *rows.columns,
+        F.when(copy, F.array(F.lit(0))).otherwise(F.col("spans.begin")).alias("begins"),
+        F.when(copy, F.array(F.lit(2**31 - 1))).otherwise(F.col("spans.end")).alias("ends"),
+    )
 
 
 def covered(size: int, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:

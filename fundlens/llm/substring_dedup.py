@@ -11,7 +11,8 @@ is left of it.
 Words are what stands between ASCII white space. A NULL or blank text has no
 words. Texts shorter than the window lose nothing, nor does a row with a NULL
 id. Repeated rows with one id never match each other; each row with that id
-loses the words that the id's documents lose.
+loses the words that the id's documents lose, except that a copy of an earlier
+document goes alone.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fundlens.llm.blocks import byte_view, range_hashes, spread, window_starts
-from fundlens.llm.passages import covered, repeated_passages, spans_per_document, whole_copies, word_units
+from fundlens.llm.passages import covered, repeated_passages, whole_copies, with_spans, word_units
 from fundlens.sources.tables import stored
 
 
@@ -151,4 +152,4 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, gram: int = 4) -
                 names=out.names,
             )
 
-    return rows.join(spans_per_document(spans, copies), "doc_id", "left").mapInArrow(keep, out)
+    return with_spans(rows, spans, copies).mapInArrow(keep, out)

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from fundlens.llm.blocks import byte_view, mixed, range_hashes, spread, window_starts
-from fundlens.llm.passages import byte_units, covered, repeated_passages, spans_per_document, whole_copies
+from fundlens.llm.passages import byte_units, covered, repeated_passages, whole_copies, with_spans
 from fundlens.sources.tables import stored
 
 GRAM = 16
@@ -189,7 +189,7 @@ def later_occurrences(table: pa.Table, shortest: int) -> Iterator[pa.RecordBatch
 def maximal_repeats(docs: DataFrame, copies: DataFrame, shortest: int = 50) -> DataFrame:
     """One row per occurrence of each maximal repeat: (repeat_id, length, first_doc, doc_id, begin).
 
-    ``docs`` has doc_id (long) and text; ``copies`` lists the doc_id of documents
+    ``docs`` has doc_id (long) and text; ``copies`` lists the doc_id and digest of documents
     to leave out, as :func:`whole_copies` finds them, since each repeats in full
     what the first of them has. Lengths and places count UTF-8 bytes.
     Only strings of ``shortest`` bytes or more that occur in two documents are
@@ -213,7 +213,7 @@ def remove_repeated_bytes(docs: DataFrame, shortest: int = 50) -> DataFrame:
     in a document with a smaller id. ``kept`` holds the other bytes (binary, as
     a cut may split a character) and ``n_spans`` counts the runs removed. A NULL
     text is empty; a row with a NULL id loses nothing; repeated rows with one id
-    lose the same places.
+    lose the same places, except that a copy of an earlier document goes alone.
     """
     rows = docs.select("doc_id", "text")
     copies = stored(whole_copies(rows))
@@ -246,6 +246,6 @@ def remove_repeated_bytes(docs: DataFrame, shortest: int = 50) -> DataFrame:
                 names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept", "kept_sha256"],
             )
 
-    return rows.join(spans_per_document(spans, copies), "doc_id", "left").mapInArrow(
+    return with_spans(rows, spans, copies).mapInArrow(
         keep, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary, kept_sha256 string"
     )

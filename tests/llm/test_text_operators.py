@@ -77,6 +77,16 @@ def test_repeated_bytes_match_brute_force(docs, empty):
     assert remove_repeated_bytes(empty).count() == 0
 
 
+def test_a_copy_takes_no_other_text_of_its_id_along(spark):
+    one, other = prose(90), prose(90)
+    rows = [(1, one), (2, one), (2, other), (3, other)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    whole = [(1, 90, 0), (2, 90, 0), (2, 90, 90), (3, 90, 90)]
+    assert sorted((r.doc_id, r.n_words, r.n_removed) for r in remove_repeated_passages(df).collect()) == whole
+    got = sorted((r.doc_id, r.n_removed) for r in remove_repeated_bytes(df).collect())
+    assert got == [(1, 0), (2, 0), (2, len(one.encode())), (3, len(other.encode()))]
+
+
 def test_maximal_repeats_are_equal_strings(docs):
     groups = defaultdict(set)
     for r in maximal_repeats(docs, whole_copies(docs)).collect():
