@@ -13,7 +13,7 @@ the sum of its local scores.
 Queries and candidates meet in blocks of bounded size, so neither is broadcast.
 Components are floor(scale * x) as 64-bit integers. Vectors that are NULL,
 empty, or hold NULL or non-finite components take no part; vectors of different
-length don't meet. Rows with a NULL id take no part.
+length don't meet. Rows with a NULL id take no part; a repeated row counts once.
 """
 
 from __future__ import annotations
@@ -51,6 +51,10 @@ def _in_blocks(rows: DataFrame, block_rows: int, out: str) -> tuple[DataFrame, i
                 part = table.slice(begin, end - begin)
                 ids, cutoff = (part.column(c).to_numpy() for c in ("id", "cutoff"))
                 for at, matrix in unpacked(part.column("vector"), "<i8"):
+                    # Rows with one id are in one block, so repeated ones are found here.
+                    if len(np.unique(ids[at])) < len(at):
+                        _, once = np.unique(np.column_stack([ids[at], matrix]), axis=0, return_index=True)
+                        at, matrix = at[once], matrix[once]
                     yield pa.record_batch(
                         [pa.array([int(keys[begin])]), pa.array([ids[at].tobytes()]),
                          pa.array([cutoff[at].tobytes()]), pa.array([matrix.shape[1]]), pa.array([matrix.tobytes()])],

@@ -86,6 +86,13 @@ def test_top_k_matches_brute_force(table):
     assert {(r.query_id, r["rank"]): (r.vec_id, r.score) for r in got.collect()} == want
 
 
+def test_top_k_counts_a_repeated_row_once(spark):
+    rows = [(i, [float(i), 1.0]) for i in range(20)]
+    df = spark.createDataFrame(rows + [rows[3], rows[19]], "vec_id long, embedding array<double>")
+    got = top_k_inner_products(df, F.col("vec_id") == 3).orderBy("rank").collect()
+    assert [(r["rank"], r.vec_id) for r in got] == [(n, 20 - n) for n in range(1, 11)]
+
+
 def test_language_of_held_out_texts(spark):
     letters = {"aa": "abcdefg ", "bb": "hijklmn ", "cc": "abchijx "}
     rows = [(i, "".join(RANDOM.choice(list(letters[x]), 200)), x) for i, x in enumerate(sorted(letters) * 100)]
