@@ -71,6 +71,12 @@ def byte_view(values: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarra
     return np.frombuffer(data, np.uint8)[where[0] : where[-1]], where - where[0]
 
 
+def as_texts(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The texts that lie back to back in ``data``."""
+    buffers = [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_string(), len(offsets) - 1, buffers).cast(pa.string())
+
+
 def mixed(h: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values, so that their order is as good as random."""
     h = h ^ (h >> np.uint64(32))

@@ -14,9 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlens.llm.embedding_dedup import near_duplicate_vectors
+from fundlens.llm.fill_middle import fill_in_middle, with_restored_text
 from fundlens.llm.language_id import fit_language_model, predict_languages
 from fundlens.llm.mixing import mix_sources, word_count
 from fundlens.llm.packing import pack_documents
+from fundlens.llm.periodic_runs import find_periodic_runs
+from fundlens.llm.sharding import shard_documents
 from fundlens.llm.simhash import simhash_groups
 from fundlens.llm.substring_dedup import remove_repeated_passages
 from fundlens.llm.suffix_repeats import remove_repeated_bytes
@@ -99,3 +102,36 @@ def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_by_inner_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best inner products of every hundredth embedding with all others."""
     return top_k_inner_products(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def middle_filling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document is rearranged to fill in its middle, with digests of the output and the restored text."""
+    outputs = with_restored_text(fill_in_middle(read_table(spark, data_dir, "documents")))
+    return outputs.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"), F.sha2("restored", 256).alias("restored_sha256"),
+    )
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shard of every document, of 24 with nearly the same number of bytes, and its slot there."""
+    dealt = shard_documents(read_table(spark, data_dir, "documents").select("doc_id", "text"), shards=24)
+    return dealt.select(
+        "doc_id", "size", F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"), F.lit("bytes").alias("law"),
+        "shard", "slot", F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def repeated_runs(docs: DataFrame) -> DataFrame:
+    """The longest periodic run of each document of ``docs``, and digests of all runs and of the text without them."""
+    longest = F.array_min(
+        F.transform("runs", lambda r: F.struct((-r["length"]).alias("less"), r["start"].alias("start"), r["period"].alias("period")))
+    )
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    found = find_periodic_runs(docs).withColumn("longest", longest)
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), F.col("longest.start").alias("start"),
+        (-F.col("longest.less")).alias("length"), F.col("longest.period").alias("period"),
+        F.floor(-1000 * F.col("longest.less") / F.col("longest.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
