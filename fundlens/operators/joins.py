@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fundlens.operators.sketches import hot_key_salts
+
 
 def lookup_with_default(
     df: DataFrame,
@@ -76,7 +78,7 @@ def salted_join(
     spread_cols: Sequence[str],
     how: str = "inner",
 ) -> DataFrame:
-    """Equi-join (inner, left_semi or left_anti) that spreads hot keys over several tasks.
+    """Equi-join (inner, left, left_semi or left_anti) that spreads hot keys over several tasks.
 
     ``salts`` lists (key, number of salts) for the hot keys; it is short (see
     :func:`fundlens.operators.sketches.hot_key_salts`) and is broadcast. A
@@ -108,3 +110,17 @@ def salted_join(
     ).drop("_hk", "_salts")
     out = f.join(d, (f[fact_key] == d[dim_key]) & (f["_salt"] == d["_dim_salt"]), how)
     return out.drop("_salt", "_dim_salt")
+
+
+def skew_safe_join(
+    fact: DataFrame,
+    dim: DataFrame,
+    fact_key: str,
+    dim_key: str,
+    spread_cols: Sequence[str],
+    how: str = "inner",
+    hot_key_fraction: float = 1e-3,
+) -> DataFrame:
+    """Look for keys with more than ``hot_key_fraction`` of the fact rows, then join with these spread out."""
+    salts = hot_key_salts(fact.select(fact_key), fact_key, hot_key_fraction)
+    return salted_join(fact, dim, fact_key, dim_key, salts, spread_cols, how)

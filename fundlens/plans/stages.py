@@ -172,9 +172,9 @@ def master_base(
 
 
 def join_rounds_to_companies(
-    rounds: DataFrame, companies: DataFrame, options: AnalysisOptions = DEFAULT
+    rounds: DataFrame, companies: DataFrame, options: AnalysisOptions = DEFAULT, how: str = "inner"
 ) -> DataFrame:
-    """Inner join of rounds to companies on the company key, safe for hot keys.
+    """Join of rounds to companies (``inner`` or ``left``) on the company key, safe for hot keys.
 
     One company may hold a large share of all rounds. Such keys are found
     with one pass of a bounded frequent-items sketch over the key column, and
@@ -195,7 +195,7 @@ def join_rounds_to_companies(
     )
     out = salted_join(
         rounds, dim, "company_permalink", "_company_key", salts,
-        spread_cols=["src_order", "funding_round_permalink"],
+        spread_cols=["src_order", "funding_round_permalink"], how=how,
     )
     return out.drop("_company_key")
 

@@ -208,5 +208,10 @@ def read_inferred(
     with ``try_cast`` so no value can fail the job.
     """
     raw = read_csv(spark, path, encoding=encoding, sep=sep, na_values=na_values)
-    kinds = {r["column_name"]: r["inferred_type"] for r in infer_column_types(raw).collect()}
-    return raw.select(*[F.col(f"`{c}`").try_cast(kinds[c]).alias(c) for c in raw.columns])
+    return with_found_types(raw, raw)
+
+
+def with_found_types(sample: DataFrame, df: DataFrame) -> DataFrame:
+    """``df`` with each column cast to the type that all values of ``sample`` have."""
+    kinds = {r["column_name"]: r["inferred_type"] for r in infer_column_types(sample).collect()}
+    return df.select(*[F.col(f"`{c}`").try_cast(kinds[c]).alias(c) for c in df.columns])
