@@ -7,18 +7,30 @@ comma-separated, and all three are decoded as ISO-8859-1 with a header line.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fundlens.options import CTE, DATAFRAME, DEFAULT, PANDAS, VIEWS, AnalysisOptions
 from fundlens.plans import flagship, stages
 from fundlens.plans.sql_views import register_input_views, register_sql_pipeline, register_stage_views
-from fundlens.sources.delimited import read_csv, read_delimited, read_tsv, write_csv
+from fundlens.sources.delimited import find_separator, read_csv, read_delimited, read_tsv, write_csv
 
 RESULT_SCHEMA = (
     "country_code string, main_sector string, company_permalink string, "
     "raised_amount_usd_million double"
 )
 
+# The formulations of the flagship, each with the prefix of its views.
+VARIANTS = {
+    "investable_companies": ("default_", DEFAULT),
+    "investable_companies_views": ("views_", VIEWS),
+    "investable_companies_dataframe": ("dataframe_", DATAFRAME),
+    "investable_companies_cte": ("cte_", CTE),
+    "investable_companies_rounded_csv": ("rounded_", PANDAS),
+}
+
 
 def read_source_files(
     spark: SparkSession,
@@ -60,36 +72,36 @@ def investable_companies_cte(spark, companies_path, investments_path, mapping_pa
     return investable_companies(spark, companies_path, investments_path, mapping_path, CTE)
 
 
-def investable_companies_views(
-    spark: SparkSession, companies_path: str, investments_path: str, mapping_path: str
+def investable_companies_with_views(
+    spark: SparkSession,
+    companies_path: str,
+    investments_path: str,
+    mapping_path: str,
+    options: AnalysisOptions,
+    prefix: str,
 ) -> DataFrame:
-    """The view-chain formulation: the NULL country takes one of four slots.
+    """The flagship answer, with each input file and each stage as a view named with ``prefix``.
 
-    Each input file and each stage is also registered as a named view.
+    Other views of the session stay as they are.
     """
-    opts = VIEWS
-    register_input_views(spark, companies_path, investments_path, mapping_path, companies_sep="\t")
-    c, i, m = spark.table("companies"), spark.table("investments"), spark.table("category_mapping")
-    cc = stages.clean_companies(c, opts)
-    ci = stages.clean_investments(i, opts)
-    ml = stages.mapping_long(m, opts)
-    mb = stages.master_base(i, c, opts)
-    ms = stages.master(mb, ml, opts)
+    c, i, m = read_source_files(spark, companies_path, investments_path, mapping_path, options)
+    register_stage_views({"companies": c, "investments": i, "category_mapping": m}, prefix)
+    ml = stages.mapping_long(m, options)
+    mb = stages.master_base(i, c, options)
+    ms = stages.master(mb, ml, options)
     avgs = stages.funding_type_avg(ms)
-    chosen = stages.chosen_type(avgs, opts)
+    chosen = stages.chosen_type(avgs, options)
     rounds = stages.chosen_rounds(ms, chosen)
-    top = stages.top_countries(rounds, opts)
-    focus_rounds = stages.focus_country_rounds(rounds, stages.focus_countries(top, opts))
-    sectors = stages.sector_analysis(focus_rounds, opts)
-    top_sectors = stages.top_sector_per_country(sectors, opts)
-    top_companies = stages.top_company_per_sector(focus_rounds, opts)
+    top = stages.top_countries(rounds, options)
+    focus_rounds = stages.focus_country_rounds(rounds, stages.focus_countries(top, options))
+    sectors = stages.sector_analysis(focus_rounds, options)
     # The answer itself comes from the funding cube (one pass, pre-aggregated);
-    # the stage views above give the same rows stage by stage when queried.
-    result = flagship.investable_companies(c, i, m, opts)
+    # the stage views give the same rows stage by stage when queried.
+    result = flagship.investable_companies(c, i, m, options)
     register_stage_views(
         {
-            "clean_companies": cc,
-            "clean_investments": ci,
+            "clean_companies": stages.clean_companies(c, options),
+            "clean_investments": stages.clean_investments(i, options),
             "mapping_long": ml,
             "master_base": mb,
             "master": ms,
@@ -100,20 +112,50 @@ def investable_companies_views(
             "top_countries": top,
             "focus_country_rounds": focus_rounds,
             "sector_analysis": sectors,
-            "top_sector_per_country": top_sectors,
-            "top_company_per_sector": top_companies,
+            "top_sector_per_country": stages.top_sector_per_country(sectors, options),
+            "top_company_per_sector": stages.top_company_per_sector(focus_rounds, options),
             "investable_companies": result,
-        }
+        },
+        prefix,
     )
-    return spark.table("investable_companies")
+    return result
 
 
-def investable_companies_sql(
+def investable_companies_views(
+    spark: SparkSession, companies_path: str, investments_path: str, mapping_path: str, prefix: str = "views_"
+) -> DataFrame:
+    """The view-chain formulation: the NULL country takes one of four slots."""
+    return investable_companies_with_views(spark, companies_path, investments_path, mapping_path, VIEWS, prefix)
+
+
+def variant_agreement(
     spark: SparkSession, companies_path: str, investments_path: str, mapping_path: str
 ) -> DataFrame:
-    """The flagship written entirely in SQL, every stage a named view."""
-    register_input_views(spark, companies_path, investments_path, mapping_path, companies_sep="\t")
-    return register_sql_pipeline(spark)
+    """(country_code, company_permalink, variants, variant_count) for each company that a formulation names.
+
+    Keys are compared without outer spaces and slashes, which one formulation
+    keeps. The stages of each one stay open to SQL under its own prefix.
+    """
+    named = []
+    for name, (prefix, options) in VARIANTS.items():
+        answer = investable_companies_with_views(spark, companies_path, investments_path, mapping_path, options, prefix)
+        company = F.btrim("company_permalink", F.lit(" /")).alias("company_permalink")
+        named.append(answer.select("country_code", company, F.lit(name).alias("variant")))
+    return (
+        reduce(DataFrame.unionByName, named)
+        .groupBy("country_code", "company_permalink")
+        .agg(F.array_sort(F.collect_set("variant")).alias("variants"))
+        .withColumn("variant_count", F.size("variants"))
+    )
+
+
+def investable_companies_sql(
+    spark: SparkSession, companies_path: str, investments_path: str, mapping_path: str, prefix: str = ""
+) -> DataFrame:
+    """The flagship written entirely in SQL, every stage a view named with ``prefix``."""
+    sep = find_separator(spark, companies_path)
+    register_input_views(spark, companies_path, investments_path, mapping_path, companies_sep=sep, prefix=prefix)
+    return register_sql_pipeline(spark, prefix)
 
 
 def investable_companies_rounded_csv(

@@ -20,7 +20,7 @@ from fundlens.operators.sketches import (
     heavy_hitters,
 )
 from fundlens.options import CTE_VENTURE, DEFAULT, AnalysisOptions
-from fundlens.plans import flagship, history, reports, stages
+from fundlens.plans import flagship, history, outlook, reports, stages
 from fundlens.sources.delimited import write_csv
 from fundlens.sources.tables import read_inputs, read_table, fresh_folder
 from fundlens.functions.text import normalize_key, url_host
@@ -454,3 +454,16 @@ def investable_companies_csv_export(
         quote='"',
         escape='"',
     )
+
+
+# ---------------------------------------------------------------- learned from known companies
+
+
+def exit_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each company's chance of being acquired or listed rather than closed; the model is stored beside."""
+    return outlook.exit_outlook(*read_inputs(spark, data_dir), fresh_folder(spark, "exit_model"))
+
+
+def category_sector_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A sector for every category that the mapping lacks, by the categories listed beside it."""
+    return outlook.category_sector_suggestions(_companies(spark, data_dir), _mapping(spark, data_dir))

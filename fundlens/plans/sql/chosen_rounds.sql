@@ -1,3 +1,3 @@
 -- Round lines of the chosen type.
-SELECT round.* FROM master AS round
-LEFT SEMI JOIN chosen_type AS chosen ON chosen.funding_round_type = round.funding_round_type
+SELECT round.* FROM {prefix}master AS round
+LEFT SEMI JOIN {prefix}chosen_type AS chosen ON chosen.funding_round_type = round.funding_round_type

@@ -12,6 +12,6 @@ FROM (
            'homepage_url', homepage_url, 'category_list', category_list, 'status', status,
            'country_code', upper(country_code), 'state_code', state_code, 'region', region,
            'city', city, 'founded_at', founded_at)) AS best
-  FROM companies
+  FROM {prefix}companies
   GROUP BY lower(btrim(permalink, ' /'))
 )

@@ -8,4 +8,4 @@ SELECT try_cast(src_order AS BIGINT) AS src_order,
        funded_at,
        CASE WHEN trim(raised_amount_usd) RLIKE '^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$'
             THEN try_cast(trim(raised_amount_usd) AS DOUBLE) END AS raised_amount_usd
-FROM investments
+FROM {prefix}investments

@@ -4,10 +4,10 @@
 WITH funded AS (
   SELECT company_permalink, funding_round_type, count(*) AS lines, count(raised_amount_usd) AS paid,
          sum(raised_amount_usd) AS total, max(raised_amount_usd) AS largest
-  FROM clean_investments
+  FROM {prefix}clean_investments
   GROUP BY ALL
 )
 SELECT funding_round_type, country_code, main_sector, sum(lines) AS lines, sum(paid) AS paid, sum(total) AS total,
        min(struct(largest IS NULL AS unknown, -largest AS minus_amount, company_permalink AS company)) AS lead_round
-FROM funded JOIN company_sectors ON permalink = company_permalink
+FROM funded JOIN {prefix}company_sectors ON permalink = company_permalink
 GROUP BY funding_round_type, country_code, main_sector

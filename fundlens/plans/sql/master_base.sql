@@ -1,4 +1,4 @@
 -- Round lines with what is known about their company.
 SELECT round.*, company.* EXCEPT (src_order, permalink)
-FROM clean_investments AS round
-JOIN company_categories AS company ON company.permalink = round.company_permalink
+FROM {prefix}clean_investments AS round
+JOIN {prefix}company_categories AS company ON company.permalink = round.company_permalink

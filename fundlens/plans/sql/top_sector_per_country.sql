@@ -7,6 +7,6 @@ FROM (
            'no_amount', raised_amount_usd IS NULL, 'neg_amount', -raised_amount_usd,
            'main_sector', main_sector, 'raised_amount_usd', raised_amount_usd,
            'raised_amount_usd_million', raised_amount_usd_million)) AS best
-  FROM sector_analysis
+  FROM {prefix}sector_analysis
   GROUP BY country_code
 )

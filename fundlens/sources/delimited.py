@@ -20,7 +20,7 @@ LATIN_1 = "ISO-8859-1"
 
 def _reader(spark: SparkSession, sep: str, encoding: str, multi_line: bool):
     # escape='"' reads doubled quotes inside quoted fields the RFC 4180 way.
-    # multiLine is opt-in: it stops a file from being split across tasks.
+    # multiLine keeps quoted line breaks, but stops a file from being split across tasks.
     return (
         spark.read.option("header", True)
         .option("sep", sep)
@@ -59,8 +59,7 @@ def read_csv(
     """Comma-separated text with a header; every column a nullable string.
 
     An empty field reads as NULL; ``na_values`` names further texts that do.
-    Quoted fields may hold line breaks, of which CR LF reads as LF. A file is
-    then read by one task, so large inputs should come as many files;
+    Quoted fields may hold line breaks. A file is then read by one task, so large inputs should come as many files;
     ``multi_line=False`` splits files without such fields.
     """
     df = _reader(spark, sep, encoding, multi_line).csv(path)
@@ -91,12 +90,18 @@ def read_delimited(
     Only the header line is read to decide: Spark resolves the column names
     from the first line, so trying a separator costs one tiny job.
     """
-    df = None
-    for sep in seps:
-        df = _reader(spark, sep, encoding, multi_line).csv(path)
-        if len(df.columns) > 1:
-            break
-    return null_tokens(df, na_values)
+    sep = find_separator(spark, path, seps, encoding, multi_line)
+    return null_tokens(_reader(spark, sep, encoding, multi_line).csv(path), na_values)
+
+
+def find_separator(
+    spark: SparkSession, path: str, seps: Sequence[str] = ("\t", ","), encoding: str = LATIN_1, multi_line: bool = True
+) -> str:
+    """The first separator that splits the header into several columns, else the last one."""
+    for sep in seps[:-1]:
+        if len(_reader(spark, sep, encoding, multi_line).csv(path).columns) > 1:
+            return sep
+    return seps[-1]
 
 
 def csv_view(spark: SparkSession, name: str, path: str, sep: str = ",", encoding: str = LATIN_1) -> None:
