@@ -4,27 +4,22 @@ Round lines arrive as new files in a folder (in file order, batches of any
 size); companies and the category mapping are static. Every job keeps its
 progress in a checkpoint folder, so a restart after a stop resumes at the
 first unfinished micro-batch: file sinks commit each batch exactly once, and
-jobs writing through ``foreachBatch`` make each batch's write idempotent
-(same batch id, same output), so a replayed batch neither loses nor repeats
-a line's contribution.
+jobs writing through ``foreachBatch`` publish each batch once under its id, so a
+replayed batch neither loses nor repeats a line's contribution. They write to a
+:class:`~fundlens.sources.versions.TableStore`, where readers always find complete tables.
 
-Stateful parts use Spark's state store: running totals are streaming
-aggregations, whose state is one row per group; de-duplication keeps one
-flag per round id seen.
+Stateful parts are streaming aggregations in Spark's state store: running totals
+keep one row per group, de-duplication one line per round id seen.
 """
 
 from __future__ import annotations
 
 import hashlib
-import posixpath
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from fundlens.functions.text import (
     is_unparsable_amount,
@@ -35,6 +30,7 @@ from fundlens.functions.text import (
 from fundlens.options import DEFAULT, AnalysisOptions
 from fundlens.sources.delimited import LATIN_1
 from fundlens.plans import flagship, stages
+from fundlens.sources.versions import TableStore
 
 RAW_ROUND_SCHEMA = T.StructType(
     [T.StructField("src_order", T.LongType())]
@@ -140,15 +136,6 @@ def start_master(
     return _finish(q, wait)
 
 
-def _overwrite_each_batch(path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        # A complete-mode batch holds every group, so rewriting the table is
-        # idempotent when the same batch is replayed after a restart.
-        batch.write.mode("overwrite").parquet(path)
-
-    return write
-
-
 def venture_totals(
     master_rows: DataFrame, keys: list[str], round_type: str = "venture", drop_null_country: bool = True
 ) -> DataFrame:
@@ -166,61 +153,54 @@ def start_totals(
     rounds: DataFrame,
     company_dimension: DataFrame,
     keys: list[str],
-    output_path: str,
+    store: TableStore,
     checkpoint: str,
     drop_null_country: bool = True,
     options: AnalysisOptions = DEFAULT,
     available_now: bool = True,
     wait: bool = True,
 ) -> StreamingQuery:
-    """Running venture count and total per ``keys``, republished after every batch."""
+    """Running venture count and total per ``keys``, published as table ``totals`` after every batch."""
     totals = venture_totals(
         enrich_rounds(rounds, company_dimension, options), keys, drop_null_country=drop_null_country
     )
-    q = (
-        _writer(totals, checkpoint, available_now)
-        .outputMode("complete")
-        .foreachBatch(_overwrite_each_batch(output_path))
-        .start()
-    )
-    return _finish(q, wait)
 
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        # A complete-mode batch holds every group, so a replayed one publishes the same table again.
+        store.replace("totals", batch, batch_id)
 
-DEDUPE_STATE = T.StructType([T.StructField("seen", T.BooleanType())])
+    q = _writer(totals, checkpoint, available_now).outputMode("complete").foreachBatch(publish).start()
+    return _finish(q, wait)
 
 
 def start_round_dedupe(
     rounds: DataFrame,
-    output_path: str,
+    store: TableStore,
     checkpoint: str,
     available_now: bool = True,
     wait: bool = True,
 ) -> StreamingQuery:
-    """Append the first line of every round id; later lines with a seen id are dropped.
+    """Add the first line of every round id to the table ``rounds``; later lines with a seen id are dropped.
 
     The state store remembers every id seen, across batches and restarts.
     Within one batch the line with the smallest src_order wins.
     """
-
-    # Defined here so Spark ships it by value to the Python workers.
-    def first_line(
-        key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-    ) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            return
-        parts = list(batches)
-        rows = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
-        state.update((True,))
-        yield rows.iloc[[int(rows["src_order"].to_numpy().argmin())]]
-
-    first = rounds.groupBy("funding_round_permalink").applyInPandasWithState(
-        first_line,
-        outputStructType=rounds.schema,
-        stateStructType=DEDUPE_STATE,
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
+    columns = rounds.columns
+    line = F.struct("src_order", *[c for c in columns if c != "src_order"])
+    # All lines of a batch have the same time, also when it is replayed. An id is new if it has no earlier one.
+    seen = (
+        rounds.withColumn("_at", F.current_timestamp())
+        .groupBy(F.col("funding_round_permalink").alias("_id"))
+        .agg(F.min(line).alias("_line"), F.min("_at").alias("_first"), F.max("_at").alias("_last"))
     )
-    q = _writer(first, checkpoint, available_now).format("parquet").outputMode("append").start(output_path)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        if not store.has(batch_id):
+            with store.new_version(batch_id) as version:
+                new = batch.where("_first = _last").select("_line.*").select(*columns)
+                new.write.parquet(version.path("rounds"))
+
+    q = _writer(seen, checkpoint, available_now).outputMode("update").foreachBatch(add).start()
     return _finish(q, wait)
 
 
@@ -249,58 +229,52 @@ def route_amounts(rounds: DataFrame, options: AnalysisOptions = DEFAULT) -> Data
 
 def start_amount_quarantine(
     rounds: DataFrame,
-    main_path: str,
-    quarantine_path: str,
+    store: TableStore,
     checkpoint: str,
     options: AnalysisOptions = DEFAULT,
     available_now: bool = True,
     wait: bool = True,
 ) -> StreamingQuery:
-    """Clean arriving lines; unreadable amounts go to a quarantine table, the rest onward.
+    """Clean arriving lines; those with unreadable amounts go to the table ``quarantine``, the rest to ``rounds``.
 
-    Each batch is written to its own ``batch_id=`` folder of both tables,
-    replacing that folder, so a replayed batch rewrites the same files.
+    Both tables of a batch are published together, and once.
     """
     routed = route_amounts(rounds, options)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
+    def add(batch: DataFrame, batch_id: int) -> None:
+        if store.has(batch_id):
+            return
         batch.persist()
         try:
-            sub = f"batch_id={batch_id}"
-            batch.where(F.col("quarantined")).write.mode("overwrite").parquet(
-                posixpath.join(quarantine_path, sub)
-            )
-            batch.where(~F.col("quarantined")).write.mode("overwrite").parquet(
-                posixpath.join(main_path, sub)
-            )
+            with store.new_version(batch_id) as version:
+                batch.where("quarantined").write.parquet(version.path("quarantine"))
+                batch.where("not quarantined").write.parquet(version.path("rounds"))
         finally:
             batch.unpersist()
 
-    q = _writer(routed, checkpoint, available_now).foreachBatch(write).start()
+    q = _writer(routed, checkpoint, available_now).foreachBatch(add).start()
     return _finish(q, wait)
 
 
 def start_investable_companies(
     rounds: DataFrame,
     company_dimension: DataFrame,
-    output_path: str,
+    store: TableStore,
     checkpoint: str,
     options: AnalysisOptions = DEFAULT,
     available_now: bool = True,
     wait: bool = True,
 ) -> StreamingQuery:
-    """Keep the flagship answer current: a streaming funding cube, republished per batch.
+    """Keep the flagship answer current in the table ``answer``.
 
-    The state is the cube (one row per round type, country and sector); after
+    The state is the funding cube (one row per round type, country and sector); after
     each batch the flagship is derived from the complete cube and replaces the
     published answer.
     """
     cube = flagship.funding_cube(enrich_rounds(rounds, company_dimension, options), options)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        flagship.investable_companies_from_cube(batch, options).write.mode("overwrite").parquet(
-            output_path
-        )
+        store.replace("answer", flagship.investable_companies_from_cube(batch, options), batch_id)
 
     q = _writer(cube, checkpoint, available_now).outputMode("complete").foreachBatch(publish).start()
     return _finish(q, wait)
