@@ -4,7 +4,9 @@ Grades run from 0 (clean) upwards. One weight per word is shared by all grades;
 ordered thresholds on the weighted sum of a text's words give the chance that
 the grade is at least 1, 2 and so on, and the sum of these chances is the
 expected severity. The weights are fitted in numpy on a bounded sample of
-labelled documents, with a penalty that leaves only telling words.
+labelled documents, with a light penalty: each language has toxic words of its
+own, which are rare overall but telling. The chance from which a text counts as toxic
+comes from documents that the scoring model was not fitted on.
 
 Labels that only say toxic or not are graded by the number of different words
 that are typical of toxic documents: those with more than the median get 2.
@@ -26,7 +28,8 @@ from pyspark.sql import functions as F
 from fundlens.llm.blocks import byte_view, range_hashes, text_blocks
 
 BITS = 22
-LEAST_DOCS = 8
+LEAST_DOCS = 4
+FOLDS = 4
 _LETTER = np.zeros(256, np.uint8)
 _LETTER[97:123] = _LETTER[65:91] = np.arange(97, 123)
 _LETTER[128:] = np.arange(128, 256)
@@ -78,7 +81,7 @@ def severity_grades(
     bad = np.bincount(word[toxic[doc]], minlength=size)
     good = np.bincount(word[~toxic[doc]], minlength=size)
     odds = np.log((bad + 0.5) / (toxic.sum() + 1)) - np.log((good + 0.5) / ((~toxic).sum() + 1))
-    typical = (odds > 3) & (bad >= LEAST_DOCS)
+    typical = (odds > 2) & (bad >= LEAST_DOCS)
     hits = np.bincount(doc[typical[word]], minlength=len(toxic))
     middle = np.median(hits[toxic & (hits > 0)]) if (toxic & (hits > 0)).any() else 0
     return toxic.astype(int) + (toxic & (hits > middle)), typical
@@ -129,6 +132,29 @@ def lowest_sure_chance(chance: np.ndarray, toxic: np.ndarray, precision: float =
     return float((below - values[sure[-1]]) / 2)
 
 
+def fit_words(toxic: np.ndarray, doc: np.ndarray, word: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """(weight of each word, thresholds); words that aren't typical of toxic documents weigh nothing."""
+    grade, typical = severity_grades(toxic, doc, word, size)
+    keep = typical[word]
+    column = (np.cumsum(typical) - 1)[word[keep]]
+    weights = np.zeros(size)
+    weights[typical], thresholds = fit_cumulative_link(grade, doc[keep], column, int(typical.sum()), penalty=1e-4)
+    return weights, thresholds
+
+
+def held_out_chances(toxic: np.ndarray, doc: np.ndarray, word: np.ndarray, size: int) -> np.ndarray:
+    """The chance that each document is toxic, by a model fitted on the documents of other folds."""
+    fold = np.arange(len(toxic)) % FOLDS
+    chance = np.zeros(len(toxic))
+    for i in range(FOLDS):
+        others = fold != i
+        number, keep = np.cumsum(others) - 1, others[doc]
+        weights, thresholds = fit_words(toxic[others], number[doc[keep]], word[keep], size)
+        sums = np.bincount(doc, weights[word], len(toxic))
+        chance[~others] = sigmoid(sums - thresholds[0])[~others]
+    return chance
+
+
 def fit_severity_model(docs: DataFrame, labels: DataFrame, sample_rows: int = 8000) -> SeverityModel:
     """Fit on ``sample_rows`` labelled documents at most.
 
@@ -159,14 +185,11 @@ def fit_severity_model(docs: DataFrame, labels: DataFrame, sample_rows: int = 80
     common = np.bincount(column, minlength=len(words)) >= LEAST_DOCS
     keep = common[column] if len(words) else np.zeros(0, bool)
     doc, column, words = doc[keep], (np.cumsum(common) - 1)[column[keep]], words[common].astype(np.int64)
-    grade, typical = severity_grades(np.array([r[1] > 0 for r in found], bool), doc, column, len(words))
-    # The penalty first chooses among typical words; the weights of those are then fitted almost without it.
-    telling = typical & (fit_cumulative_link(grade, doc, column, len(words), penalty=5e-3)[0] > 0)
-    keep = telling[column] if len(words) else np.zeros(0, bool)
-    column = (np.cumsum(telling) - 1)[column[keep]]
-    weights, thresholds = fit_cumulative_link(grade, doc[keep], column, int(telling.sum()), penalty=1e-5)
-    chance = sigmoid(np.bincount(doc[keep], weights[column], len(grade)) - thresholds[0])
-    return SeverityModel(words[telling], weights, thresholds, lowest_sure_chance(chance, grade > 0))
+    toxic = np.array([r[1] > 0 for r in found], bool)
+    weights, thresholds = fit_words(toxic, doc, column, len(words))
+    chance = held_out_chances(toxic, doc, column, len(words))
+    telling = weights > 0
+    return SeverityModel(words[telling], weights[telling], thresholds, lowest_sure_chance(chance, toxic))
 
 
 def predict_severity(docs: DataFrame, model: SeverityModel) -> DataFrame:

@@ -117,6 +117,24 @@ def test_severity_of_held_out_texts(spark):
     assert predict_severity(docs, fit_severity_model(docs, labels.where("doc_id < 0"))).where("toxic").count() == 0
 
 
+def test_toxic_words_of_every_language_count(spark):
+    # Six made-up languages; each toxic word is in about one of 300 documents.
+    draw = np.random.default_rng(9)
+    letters = "abcdefghijkl"
+    names = [f"{a}{b}{c}" for a in letters for b in letters for c in letters]
+    rows = []
+    for i in range(3600):
+        tongue, toxic = "uvwxyz"[i % 6], i % 11 == 0
+        words = [tongue + w for w in draw.choice(names[12:400], 60)] + [tongue + w for w in draw.choice(names[:12], toxic * 6)]
+        rows.append((i, " ".join(words), int(toxic)))
+    docs = spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string")
+    labels = spark.createDataFrame([(r[0], r[2]) for r in rows if r[0] % 5], "doc_id long, toxic int")
+    got = {r.doc_id: r.toxic for r in predict_severity(docs, fit_severity_model(docs, labels)).collect()}
+    held_out = [(got[i], t) for i, _, t in rows if i % 5 == 0]
+    assert sum(p for p, t in held_out if t) >= 0.9 * sum(t for _, t in held_out)
+    assert sum(p for p, t in held_out if not t) <= 0.01 * len(held_out)
+
+
 def test_mix_meets_its_targets(spark):
     assert capped_targets([10, 90, 100], [1, 1, 1]) == [30, 85, 85]
     rows = [(i, "w " * int(RANDOM.integers(1, 60)), [None, "a", "b", "c"][min(i % 9, 3)]) for i in range(3000)]
