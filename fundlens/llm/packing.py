@@ -24,10 +24,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundlens.llm.blocks import spread, text_blocks
-from fundlens.llm.pretokens import encode, pretokens
+from fundlens.llm.pretokens import encode_again, pretokens
 from fundlens.sources.tables import stored
 
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 
 
 def cut_lengths(size: int, capacity: int, cuts: int = 3) -> list[int]:
@@ -59,17 +59,15 @@ def merge_last_sequences(fills: dict[int, int], capacity: int) -> dict[int, tupl
 def tokenized_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_token: int, keep_ids: bool) -> DataFrame:
     """(doc_id, start, length, ids_crc32, doc_tokens, ids) for each piece of each document.
 
-    Each distinct pre-token of a block of documents is encoded once.
+    Each distinct pre-token of a block of documents is encoded once, and common ones once in a worker.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, "text", BLOCK_BYTES):
-            pieces, offsets = pretokens(block.column("text"))
+            pieces, offsets = pretokens(block.column("text"), at_marks=True)
             coded = pieces.dictionary_encode()
             code = coded.indices.to_numpy()
-            ids = encode(tokenizer, coded.dictionary)
-            sizes = np.array([len(x) for x in ids], np.int64)
-            flat = np.fromiter((i for x in ids for i in x), "<u4", int(sizes.sum()))
+            sizes, flat = encode_again(tokenizer, coded.dictionary)
             first = np.cumsum(sizes) - sizes
             ends = np.append(0, np.cumsum(sizes[code]))[offsets]
             doc_ids = block.column("doc_id")

@@ -135,6 +135,16 @@ def test_packing_is_an_exact_round_trip(docs, empty):
     assert pack_documents(empty, path).count() == 0
 
 
+def test_sequences_have_little_padding(spark):
+    sizes = RANDOM.integers(0, 700, 2000)
+    table = spark.createDataFrame([(i, "a " * int(n)) for i, n in enumerate(sizes)], "doc_id long, text string")
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    rows = pack_documents(table, path, capacity=1024, keep_ids=False).collect()
+    total = sum(r.length for r in rows)
+    assert total == int(sizes.sum()) + len(sizes)
+    assert len({r.sequence_id for r in rows}) * 1024 <= 1.05 * total
+
+
 def test_crowded_fingerprints_connect_as_all_pairs_do():
     draw = np.random.default_rng(3)
     bits, group = [], []
