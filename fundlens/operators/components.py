@@ -4,8 +4,8 @@ Links are contracted towards small ids by turns of two star operations: every
 node hands its larger neighbours to the smallest one, then its smaller
 neighbours. Any graph becomes a set of stars after a number of turns that grows
 with the logarithm of its longest path, so there is no limit on turns. Each
-turn takes minima by partial aggregation and joins them back, which adaptive
-execution splits for a node that holds a large share of the links; no group is
+turn takes minima by partial aggregation and joins them back, with the links of a
+node that holds many of them spread over several tasks; no group is
 gathered in one task and no pairs are made within one. Each turn is stored in
 the cluster's shared folder, so that lost executors cost no earlier turn.
 """
@@ -17,13 +17,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fundlens.operators.joins import salted_join
+from fundlens.operators.sketches import hot_key_salts
 from fundlens.sources.tables import stored
 
+# The largest share of all links that one node brings to a task.
+HOT_SHARE = 0.01
 
-def _towards_smallest(links: DataFrame) -> DataFrame:
-    """(u, v, m): each link of u with the smallest of u and its neighbours."""
-    least = links.groupBy("u").agg(F.min("v").alias("m"))
-    return links.join(least, "u").withColumn("m", F.least("u", "m"))
+
+def _towards_smallest(links: DataFrame, salts: Sequence[tuple[object, int]] = ()) -> DataFrame:
+    """(u, v, m): each link of u with the smallest of u and its neighbours.
+
+    ``salts`` lists the nodes with many links (see :func:`hot_key_salts`).
+    """
+    least = links.groupBy(F.col("u").alias("_u")).agg(F.min("v").alias("m"))
+    return salted_join(links, least, "u", "_u", salts, ["v"]).select("u", "v", F.least("u", "m").alias("m"))
 
 
 def _summary(links: DataFrame) -> tuple:
@@ -44,7 +52,8 @@ def components_of_links(links: DataFrame, a: str, b: str) -> DataFrame:
     before = _summary(edges)
     while before[0]:
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        large = _towards_smallest(both).where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        # Only here can a node have many links: afterwards each has few smaller neighbours.
+        large = _towards_smallest(both, hot_key_salts(both, "u", HOT_SHARE)).where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
         small = _towards_smallest(large.distinct())
         edges = stored(
             small.select(F.explode(F.array("u", "v")).alias("u"), F.col("m").alias("v"))

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import posixpath
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -53,12 +55,31 @@ def stored(df: DataFrame) -> DataFrame:
     The files replace what led to them, so the shuffle files of this write are
     removed as soon as it is done.
     """
+    path = fresh_folder(df.sparkSession, "stored")
+    with _shuffle_cleanup(df.sparkSession):
+        df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def stored_by(df: DataFrame, key: str) -> DataFrame:
+    """Like :func:`stored`, but dealt out by ``key``, so that later joins on it don't move these rows again."""
     spark = df.sparkSession
-    path = fresh_folder(spark, "stored")
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    name = f"stored_{uuid.uuid4().hex}"
+    with _shuffle_cleanup(spark):
+        rows = df.repartition(buckets, key).write.bucketBy(buckets, key).format("parquet")
+        rows.option("path", fresh_folder(spark, "stored")).saveAsTable(name)
+    found = spark.table(name)
+    # Only the name goes; the files stay where they are.
+    spark.sql(f"DROP TABLE {name}")
+    return found
+
+
+@contextmanager
+def _shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
     before = spark.conf.get(SHUFFLE_CLEANUP, "false")
     spark.conf.set(SHUFFLE_CLEANUP, "true")
     try:
-        df.write.parquet(path)
+        yield
     finally:
         spark.conf.set(SHUFFLE_CLEANUP, before)
-    return spark.read.schema(df.schema).parquet(path)
