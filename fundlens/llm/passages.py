@@ -27,7 +27,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundlens.llm.blocks import byte_view, key_blocks, mixed, range_hashes, spread, text_blocks
-from fundlens.sources.tables import stored
+from fundlens.operators.joins import skew_safe_join
+from fundlens.sources.tables import stored, stored_by
 
 
 @dataclass(frozen=True)
@@ -96,7 +97,6 @@ def anchored_runs(units: Units, window: int, gram: int) -> tuple[np.ndarray, np.
 
 def repeated_passages(
     docs: DataFrame,
-    copies: DataFrame,
     units: Callable[[pa.Array], Units],
     window: int,
     gram: int,
@@ -105,8 +105,7 @@ def repeated_passages(
 ) -> DataFrame:
     """Rows that ``compare`` gives for all strings whose anchor occurs in two different texts.
 
-    ``docs`` has doc_id and text, ``copies`` the doc_id and digest of those to leave
-    out; a NULL doc_id matches nothing. ``compare``
+    ``docs`` comes from :func:`with_copies_marked`; a NULL doc_id matches nothing. ``compare``
     gets tables of (anchor, passage, docs, starts): a string, the documents that
     hold it and the unit at which it starts there.
     """
@@ -153,12 +152,8 @@ def repeated_passages(
         for block in key_blocks(batches, "anchor"):
             yield from compare(block)
 
-    anchors = (
-        docs.withColumn("digest", F.md5("text"))
-        .join(copies, ["doc_id", "digest"], "left_anti")
-        .where(F.col("doc_id").isNotNull())
-        .mapInArrow(list_anchors, "doc_id long, anchor long")
-    )
+    first_of_equal = docs.where("doc_id is not null and not copy").select("doc_id", "text")
+    anchors = first_of_equal.mapInArrow(list_anchors, "doc_id long, anchor long")
     same = Window.partitionBy("anchor")
     # Each step is stored before the next one begins, so that only its own shuffle takes room on disk.
     shared = stored(
@@ -167,12 +162,8 @@ def repeated_passages(
         .groupBy("doc_id")
         .agg(F.collect_list("anchor").alias("anchors"))
     )
-    # Only a repeated id can have both shared anchors and a copy.
-    copied = copies.groupBy("doc_id").agg(F.collect_list("digest").alias("copied"))
     return stored(
-        docs.join(shared.join(copied, "doc_id", "left"), "doc_id")
-        .where(F.col("copied").isNull() | ~F.array_contains("copied", F.md5("text")))
-        .drop("copied")
+        first_of_equal.join(shared, "doc_id")
         .mapInArrow(pack, "anchor long, passage binary, docs array<long>, starts array<int>")
         .repartition("anchor")
         .sortWithinPartitions("anchor")
@@ -180,11 +171,18 @@ def repeated_passages(
     )
 
 
-def whole_copies(docs: DataFrame) -> DataFrame:
-    """(doc_id, digest) of each document whose whole text also belongs to a smaller doc_id."""
-    marked = docs.where("doc_id is not null and text is not null").select("doc_id", F.md5("text").alias("digest"))
-    first = marked.groupBy("digest").agg(F.min("doc_id").alias("first"))
-    return marked.join(first, "digest").where("doc_id > first").select("doc_id", "digest").distinct()
+def with_copies_marked(docs: DataFrame) -> DataFrame:
+    """``docs`` (doc_id, text, ...) with ``copy``: whether a smaller doc_id has the same whole text.
+
+    The rows are stored by doc_id, as all that is found out about a document is joined to them later.
+    """
+    digests = stored(docs.where("doc_id is not null and text is not null").select("doc_id", F.md5("text").alias("digest")))
+    first = digests.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    copies = skew_safe_join(digests, first.withColumnRenamed("digest", "_same"), "digest", "_same", ["doc_id"])
+    # An id that comes with several texts may be a copy with one of them only.
+    copied = copies.where("doc_id > first").groupBy("doc_id").agg(F.collect_set("digest").alias("_copied"))
+    copy = F.coalesce(F.array_contains("_copied", F.md5("text")), F.lit(False))
+    return stored_by(docs.join(copied, "doc_id", "left").select(*docs.columns, copy.alias("copy")), "doc_id")
 
 
 def merged_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -207,22 +205,14 @@ def merged_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def with_spans(rows: DataFrame, spans: DataFrame, copies: DataFrame) -> DataFrame:
-    """``rows`` with (begins, ends) of their document's spans; a copy has one span without an end."""
+def with_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
+    """``docs`` with (begins, ends) of their spans in place of ``copy``; a copy has one span without an end."""
     merged = spans.mapInArrow(merged_spans, "doc_id long, begin int, end int")
-    found = (
-        merged.unionByName(copies, allowMissingColumns=True)
-        .groupBy("doc_id")
-        .agg(
-            F.collect_list(F.when(F.col("begin").isNotNull(), F.struct("begin", "end"))).alias("spans"),
-            F.collect_list("digest").alias("copied"),
-        )
-    )
-    copy = F.when(F.size("copied") > 0, F.array_contains("copied", F.md5("text")))
-    return rows.join(found, "doc_id", "left").select(
-        *rows.columns,
-        F.when(copy, F.array(F.lit(0))).otherwise(F.col("spans.begin")).alias("begins"),
-        F.when(copy, F.array(F.lit(2**31 - 1))).otherwise(F.col("spans.end")).alias("ends"),
+    found = merged.groupBy("doc_id").agg(F.collect_list(F.struct("begin", "end")).alias("spans"))
+    return docs.join(found, "doc_id", "left").select(
+        *[c for c in docs.columns if c != "copy"],
+        F.when(F.col("copy"), F.array(F.lit(0))).otherwise(F.col("spans.begin")).alias("begins"),
+        F.when(F.col("copy"), F.array(F.lit(2**31 - 1))).otherwise(F.col("spans.end")).alias("ends"),
     )
 
 

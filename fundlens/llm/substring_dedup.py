@@ -27,8 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fundlens.llm.blocks import byte_view, range_hashes, spread, window_starts
-from fundlens.llm.passages import covered, repeated_passages, whole_copies, with_spans, word_units
-from fundlens.sources.tables import stored
+from fundlens.llm.passages import covered, repeated_passages, with_copies_marked, with_spans, word_units
 
 
 def equal_windows(words: np.ndarray, starts: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
@@ -110,11 +109,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, gram: int = 4) -
     """
     others = [c for c in docs.columns if c not in ("doc_id", "text")]
     rest = F.struct(*[F.col(f"`{c}`") for c in others]) if others else F.lit(None).cast("struct<none:int>")
-    rows = docs.select("doc_id", "text", rest.alias("rest"))
-    copies = stored(whole_copies(rows))
+    rows = with_copies_marked(docs.select("doc_id", "text", rest.alias("rest")))
     spans = repeated_passages(
         rows,
-        copies,
         lambda texts: word_units(texts, gram),
         window,
         gram,
@@ -152,4 +149,4 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, gram: int = 4) -
                 names=out.names,
             )
 
-    return with_spans(rows, spans, copies).mapInArrow(keep, out)
+    return with_spans(rows, spans).mapInArrow(keep, out)

@@ -25,8 +25,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from fundlens.llm.blocks import byte_view, mixed, range_hashes, spread, window_starts
-from fundlens.llm.passages import byte_units, covered, repeated_passages, whole_copies, with_spans
-from fundlens.sources.tables import stored
+from fundlens.llm.passages import (
+    byte_units, covered, merged_spans, repeated_passages, with_copies_marked, with_spans,
+)
 
 GRAM = 16
 
@@ -186,18 +187,16 @@ def later_occurrences(table: pa.Table, shortest: int) -> Iterator[pa.RecordBatch
     )
 
 
-def maximal_repeats(docs: DataFrame, copies: DataFrame, shortest: int = 50) -> DataFrame:
+def maximal_repeats(docs: DataFrame, shortest: int = 50) -> DataFrame:
     """One row per occurrence of each maximal repeat: (repeat_id, length, first_doc, doc_id, begin).
 
-    ``docs`` has doc_id (long) and text; ``copies`` lists the doc_id and digest of documents
-    to leave out, as :func:`whole_copies` finds them, since each repeats in full
-    what the first of them has. Lengths and places count UTF-8 bytes.
+    ``docs`` comes from :func:`with_copies_marked`. Copies of whole documents are
+    left out, since each repeats in full what the first of them has. Lengths and places count UTF-8 bytes.
     Only strings of ``shortest`` bytes or more that occur in two documents are
     reported; ``first_doc`` is the smallest id among their documents.
     """
     return repeated_passages(
-        docs.select("doc_id", "text"),
-        copies,
+        docs,
         byte_units,
         shortest,
         GRAM,
@@ -215,15 +214,13 @@ def remove_repeated_bytes(docs: DataFrame, shortest: int = 50) -> DataFrame:
     text is empty; a row with a NULL id loses nothing; repeated rows with one id
     lose the same places, except that a copy of an earlier document goes alone.
     """
-    rows = docs.select("doc_id", "text")
-    copies = stored(whole_copies(rows))
+    rows = with_copies_marked(docs.select("doc_id", "text"))
     spans = repeated_passages(
         rows,
-        copies,
         byte_units,
         shortest,
         GRAM,
-        lambda table: later_occurrences(table, shortest),
+        lambda table: merged_spans(later_occurrences(table, shortest)),
         "doc_id long, begin int, end int",
     )
 
@@ -246,6 +243,6 @@ def remove_repeated_bytes(docs: DataFrame, shortest: int = 50) -> DataFrame:
                 names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept", "kept_sha256"],
             )
 
-    return with_spans(rows, spans, copies).mapInArrow(
+    return with_spans(rows, spans).mapInArrow(
         keep, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary, kept_sha256 string"
     )

@@ -30,6 +30,7 @@ from fundlens.llm.blocks import byte_view, range_hashes, text_blocks
 BITS = 22
 LEAST_DOCS = 4
 FOLDS = 4
+LUCK = 0.05
 _LETTER = np.zeros(256, np.uint8)
 _LETTER[97:123] = _LETTER[65:91] = np.arange(97, 123)
 _LETTER[128:] = np.arange(128, 256)
@@ -80,8 +81,11 @@ def severity_grades(
     """(grade of each document, which words are typical of toxic ones) from toxic or not and words."""
     bad = np.bincount(word[toxic[doc]], minlength=size)
     good = np.bincount(word[~toxic[doc]], minlength=size)
-    odds = np.log((bad + 0.5) / (toxic.sum() + 1)) - np.log((good + 0.5) / ((~toxic).sum() + 1))
-    typical = (odds > 2) & (bad >= LEAST_DOCS)
+    # A word is typical if so many of its documents are toxic that luck won't do it for any of the words.
+    share = np.clip(toxic.mean() if len(toxic) else 0.5, 1e-6, 1 - 1e-6)
+    part = np.clip(bad / np.maximum(bad + good, 1), 1e-9, 1 - 1e-9)
+    surprise = (bad + good) * (part * np.log(part / share) + (1 - part) * np.log((1 - part) / (1 - share)))
+    typical = (part > share) & (surprise > np.log(max(size, 1) / LUCK))
     hits = np.bincount(doc[typical[word]], minlength=len(toxic))
     middle = np.median(hits[toxic & (hits > 0)]) if (toxic & (hits > 0)).any() else 0
     return toxic.astype(int) + (toxic & (hits > middle)), typical
@@ -120,16 +124,17 @@ def fit_cumulative_link(
     return weights, thresholds
 
 
-def lowest_sure_chance(chance: np.ndarray, toxic: np.ndarray, precision: float = 0.98) -> float:
-    """The lowest chance from which ``precision`` of the sampled documents are toxic; above 1 if there is none."""
+def best_cut(chance: np.ndarray, toxic: np.ndarray) -> float:
+    """The chance from which to reject, so that mistakes are fewest; above 1 if rejecting never pays."""
     values, at = np.unique(-chance, return_inverse=True)
     right = np.cumsum(np.bincount(at, toxic, len(values)))
-    total = np.cumsum(np.bincount(at, minlength=len(values)))
-    sure = np.flatnonzero(right >= precision * total)
-    if not len(sure):
+    wrong = np.cumsum(np.bincount(at, ~toxic, len(values)))
+    gain = right - wrong
+    if gain.max(initial=0) <= 0:
         return 2.0
-    below = -values[sure[-1] + 1] if sure[-1] + 1 < len(values) else 0.0
-    return float((below - values[sure[-1]]) / 2)
+    last = int(gain.argmax())
+    below = -values[last + 1] if last + 1 < len(values) else 0.0
+    return float((below - values[last]) / 2)
 
 
 def fit_words(toxic: np.ndarray, doc: np.ndarray, word: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -189,7 +194,7 @@ def fit_severity_model(docs: DataFrame, labels: DataFrame, sample_rows: int = 80
     weights, thresholds = fit_words(toxic, doc, column, len(words))
     chance = held_out_chances(toxic, doc, column, len(words))
     telling = weights > 0
-    return SeverityModel(words[telling], weights[telling], thresholds, lowest_sure_chance(chance, toxic))
+    return SeverityModel(words[telling], weights[telling], thresholds, best_cut(chance, toxic))
 
 
 def predict_severity(docs: DataFrame, model: SeverityModel) -> DataFrame:

@@ -14,7 +14,7 @@ from fundlens.llm.packing import pack_documents
 from fundlens.llm.simhash import linking_pairs, simhash_groups
 from fundlens.llm.substring_dedup import remove_repeated_passages
 from fundlens.llm.suffix_repeats import maximal_repeats, remove_repeated_bytes
-from fundlens.llm.passages import whole_copies
+from fundlens.llm.passages import with_copies_marked
 from fundlens.llm.token_counts import token_counts
 
 RANDOM = np.random.default_rng(5)
@@ -89,7 +89,7 @@ def test_a_copy_takes_no_other_text_of_its_id_along(spark):
 
 def test_maximal_repeats_are_equal_strings(docs):
     groups = defaultdict(set)
-    for r in maximal_repeats(docs, whole_copies(docs)).collect():
+    for r in maximal_repeats(with_copies_marked(docs)).collect():
         groups[r.repeat_id].add(TEXTS[r.doc_id].encode()[r.begin : r.begin + r.length])
         assert r.length >= 50 and r.first_doc <= r.doc_id
     assert groups and all(len(g) == 1 for g in groups.values())
