@@ -78,11 +78,11 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Words that a mix of sources at weights 1, 2, 3, repeating, takes from each document."""
+    """Words that a mix of sources at weights 1, 2, 3, repeating, takes from each document, and the shards they go to."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "source", "text")
     size = word_count("text")
     return mix_sources(docs).select(
-        "doc_id", size.alias("size"), "source_size", "target", (size * F.size("shards")).alias("taken")
+        "doc_id", size.alias("size"), "source_size", "target", (size * F.size("shards")).alias("taken"), "shards"
     )
 
 
