@@ -16,16 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fundlens.operators.joins import semi_join
-from fundlens.operators.ranking import (
-    asc,
-    desc,
-    top1_per_group,
-    top1_with_ties,
-    top_k,
-    top_k_per_group,
-    winner_struct,
-)
+from fundlens.operators.ranking import top_k, top_k_per_group, winner_struct
 from fundlens.options import DEFAULT, AnalysisOptions
 from fundlens.plans import stages
 
@@ -42,26 +33,13 @@ def _best_round(options: AnalysisOptions):
     return best
 
 
-def gather_cube(cube: DataFrame) -> DataFrame:
-    """Move the finished cube into one partition.
-
-    The cube has one row per (type, country, sector), a size set by those
-    domains rather than by the number of rounds, so one task holds it easily.
-    The final aggregation still runs distributed; only its result moves, and
-    every later window step then runs without another shuffle.
-    """
-    return cube.repartition(1)
-
-
 def funding_cube(master_df: DataFrame, options: AnalysisOptions = DEFAULT) -> DataFrame:
     """One row per (type, country, sector): counts, amount sum and the top round."""
-    return gather_cube(
-        master_df.groupBy(*CUBE_KEYS).agg(
-            F.count(F.lit(1)).alias("investment_count"),
-            F.count("raised_amount_usd").alias("amount_count"),
-            F.sum("raised_amount_usd").alias("amount_sum"),
-            F.min(_best_round(options)).alias("top_round"),
-        )
+    return master_df.groupBy(*CUBE_KEYS).agg(
+        F.count(F.lit(1)).alias("investment_count"),
+        F.count("raised_amount_usd").alias("amount_count"),
+        F.sum("raised_amount_usd").alias("amount_sum"),
+        F.min(_best_round(options)).alias("top_round"),
     )
 
 
@@ -142,13 +120,11 @@ def funding_cube_from_inputs(
             F.col("_top_src_order").alias("src_order"),
         ),
     )
-    return gather_cube(
-        joined.groupBy(*CUBE_KEYS).agg(
-            F.sum("investment_count").alias("investment_count"),
-            F.sum("amount_count").alias("amount_count"),
-            F.sum("amount_sum").alias("amount_sum"),
-            F.min(best).alias("top_round"),
-        )
+    return joined.groupBy(*CUBE_KEYS).agg(
+        F.sum("investment_count").alias("investment_count"),
+        F.sum("amount_count").alias("amount_count"),
+        F.sum("amount_sum").alias("amount_sum"),
+        F.min(best).alias("top_round"),
     )
 
 
@@ -166,13 +142,9 @@ def type_averages(cube: DataFrame) -> DataFrame:
 
 
 # Everything below reads the cube once, as one chain of window steps: a
-# branching plan would recompute the cube for every branch. The cube holds
-# one row per (type, country, sector), so these windows, even the one over
-# all rows, work on a table bounded by those domains, not by the rounds.
-def _all_rows() -> Window:
-    return Window.partitionBy(F.lit(0))
-
-
+# branching plan would recompute the cube for every branch. Each round type is
+# ranked in a task of its own, and only rows that are still in the running for
+# the chosen type leave those tasks.
 _TYPE = ["funding_round_type"]
 
 
@@ -181,29 +153,35 @@ def _amount(options: AnalysisOptions):
     return F.coalesce(a, F.lit(options.empty_sum)) if options.empty_sum is not None else a
 
 
-def chosen_rows(cube: DataFrame, options: AnalysisOptions = DEFAULT) -> DataFrame:
-    """Cube rows of the chosen round type (see :func:`fundlens.plans.stages.chosen_type`)."""
+def chosen_rows(cube: DataFrame, options: AnalysisOptions = DEFAULT, n_countries: int | None = None) -> DataFrame:
+    """Cube rows of the chosen round type (see :func:`fundlens.plans.stages.chosen_type`).
+
+    With ``n_countries``, only those of its leading countries. Every type is cut
+    to them before the types are compared. The types are compared by rank, so
+    that each task passes on the rows of its best type alone.
+    """
     if options.round_type is not None:
-        return cube.where(F.col("funding_round_type") == F.lit(options.round_type))
+        rows = cube.where(F.col("funding_round_type") == F.lit(options.round_type))
+        return rows if n_countries is None else first_countries(rows, n_countries, options)
     per_type = Window.partitionBy(*_TYPE)
     avg = F.try_divide(
         F.sum("amount_sum").over(per_type), F.sum("amount_count").over(per_type).cast("double")
     )
-    rows = cube.withColumn("_avg", avg)
-    eligible = F.col("funding_round_type").isNotNull()
+    eligible = F.lit(True)
     if options.band is not None:
         lo, hi = options.band
-        eligible = eligible & (F.col("_avg") / 1e6).between(lo, hi)
-    best = F.min(
-        F.when(
-            eligible,
-            F.struct(F.col("_avg").isNull().alias("_n"), (-F.col("_avg")).alias("_v"),
-                     F.col("funding_round_type").alias("t")),
-        )
-    ).over(_all_rows())
-    chosen = F.coalesce(best.getField("t"), F.lit(options.fallback_type))
-    rows = rows.withColumn("_chosen", chosen)
-    return rows.where(F.col("funding_round_type") == F.col("_chosen")).drop("_avg", "_chosen")
+        eligible = F.coalesce((F.col("_avg") / 1e6).between(lo, hi), F.lit(False))
+    # The fallback type stays in the running behind every eligible one.
+    rows = (
+        cube.where(F.col("funding_round_type").isNotNull())
+        .withColumn("_avg", avg)
+        .withColumn("_eligible", eligible)
+        .where(F.col("_eligible") | (F.col("funding_round_type") == F.lit(options.fallback_type)))
+    )
+    if n_countries is not None:
+        rows = first_countries(rows, n_countries, options)
+    best_first = Window.orderBy(F.desc("_eligible"), F.desc_nulls_last("_avg"), "funding_round_type")
+    return rows.withColumn("_place", F.rank().over(best_first)).where("_place = 1").drop("_avg", "_eligible", "_place")
 
 
 def with_country_rank(rows: DataFrame, options: AnalysisOptions = DEFAULT) -> DataFrame:
@@ -223,11 +201,14 @@ def with_country_rank(rows: DataFrame, options: AnalysisOptions = DEFAULT) -> Da
     return rows.withColumn("_country_rank", F.dense_rank().over(order))
 
 
-def focus_rows(rows: DataFrame, options: AnalysisOptions = DEFAULT, n: int | None = None) -> DataFrame:
-    """Rows of the first ``n`` countries of each type; NULL dropped after ranking."""
-    n = options.n_countries if n is None else n
-    ranked = with_country_rank(rows, options)
-    return ranked.where((F.col("_country_rank") <= n) & F.col("country_code").isNotNull())
+def first_countries(rows: DataFrame, n: int, options: AnalysisOptions = DEFAULT) -> DataFrame:
+    """Rows of the first ``n`` countries of each round type."""
+    return with_country_rank(rows, options).where(F.col("_country_rank") <= n)
+
+
+def focus_rows(cube: DataFrame, options: AnalysisOptions = DEFAULT) -> DataFrame:
+    """Rows of the chosen type's leading countries; NULL dropped after ranking."""
+    return chosen_rows(cube, options, options.n_countries).where(F.col("country_code").isNotNull())
 
 
 def leading_sectors(rows: DataFrame, options: AnalysisOptions = DEFAULT) -> DataFrame:
@@ -258,7 +239,7 @@ def investable_companies_from_master(master_df: DataFrame, options: AnalysisOpti
 
 def investable_companies_from_cube(cube: DataFrame, options: AnalysisOptions = DEFAULT) -> DataFrame:
     """The flagship result from a funding cube (see :func:`funding_cube`)."""
-    rows = leading_sectors(focus_rows(chosen_rows(cube, options), options), options)
+    rows = leading_sectors(focus_rows(cube, options), options)
     return _leaders_select(rows, options, with_type=False).orderBy(
         F.col("country_code").asc_nulls_last(), F.col("main_sector").asc_nulls_last()
     )
@@ -279,8 +260,8 @@ def investable_companies(
 def investable_companies_by_cube_type(cube: DataFrame, options: AnalysisOptions = DEFAULT) -> DataFrame:
     """The flagship answer for every non-NULL round type at once."""
     rows = cube.where(F.col("funding_round_type").isNotNull())
-    rows = leading_sectors(focus_rows(rows, options), options)
-    return _leaders_select(rows, options, with_type=True)
+    rows = first_countries(rows, options.n_countries, options).where(F.col("country_code").isNotNull())
+    return _leaders_select(leading_sectors(rows, options), options, with_type=True)
 
 
 def investable_companies_by_type(master_df: DataFrame, options: AnalysisOptions = DEFAULT) -> DataFrame:
@@ -328,7 +309,8 @@ def top_countries_per_type_from_cube(cube: DataFrame, options: AnalysisOptions =
 
 def top_countries_from_cube(cube: DataFrame, options: AnalysisOptions = DEFAULT) -> DataFrame:
     """top_countries: the ``n_top`` largest country totals of the chosen type."""
-    top = top_k(_country_totals(chosen_rows(cube, options), options), stages.COUNTRY_ORDER, options.n_top)
+    leading = chosen_rows(cube, options, options.n_top)
+    top = top_k(_country_totals(leading, options), stages.COUNTRY_ORDER, options.n_top)
     return top.select(
         "country_code", "raised_amount_usd", (F.col("raised_amount_usd") / 1e6).alias("raised_amount_usd_million")
     )
@@ -336,12 +318,7 @@ def top_countries_from_cube(cube: DataFrame, options: AnalysisOptions = DEFAULT)
 
 def focus_pairs_from_cube(cube: DataFrame, options: AnalysisOptions = DEFAULT) -> DataFrame:
     """(chosen type, country) of the leading ``n_countries`` countries (at most that many rows)."""
-    return focus_rows(chosen_rows(cube, options), options).select("funding_round_type", "country_code").distinct()
-
-
-def focus_countries_from_cube(cube: DataFrame, options: AnalysisOptions = DEFAULT) -> DataFrame:
-    """The leading ``n_countries`` countries of the chosen type (at most that many rows)."""
-    return focus_rows(chosen_rows(cube, options), options).select("country_code").distinct()
+    return focus_rows(cube, options).select("funding_round_type", "country_code").distinct()
 
 
 def _sector_columns(rows: DataFrame, options: AnalysisOptions) -> DataFrame:
@@ -356,21 +333,19 @@ def _sector_columns(rows: DataFrame, options: AnalysisOptions) -> DataFrame:
 
 def sectors_from_cube(cube: DataFrame, focus_only: bool = True, options: AnalysisOptions = DEFAULT) -> DataFrame:
     """sector_analysis rows of the chosen type, in the focus countries or in all."""
-    rows = chosen_rows(cube, options)
-    if focus_only:
-        rows = focus_rows(rows, options)
+    rows = focus_rows(cube, options) if focus_only else chosen_rows(cube, options)
     return _sector_columns(rows, options)
 
 
 def leading_sector_rows_from_cube(cube: DataFrame, options: AnalysisOptions = DEFAULT) -> DataFrame:
     """top_sector_per_country (or, with ties kept, top_sector_by_count) rows."""
-    rows = leading_sectors(focus_rows(chosen_rows(cube, options), options), options)
+    rows = leading_sectors(focus_rows(cube, options), options)
     return _sector_columns(rows, options)
 
 
 def top_rounds_from_cube(cube: DataFrame, options: AnalysisOptions = DEFAULT) -> DataFrame:
     """top_company_per_sector rows of the chosen type in the focus countries."""
-    rows = focus_rows(chosen_rows(cube, options), options).where(F.col("top_round").isNotNull())
+    rows = focus_rows(cube, options).where(F.col("top_round").isNotNull())
     return rows.select(
         "country_code",
         "main_sector",

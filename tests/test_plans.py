@@ -26,6 +26,14 @@ def test_flagship_reads_each_table_once(spark, sf001):
     assert tables == ["category_mapping.parquet", "companies.parquet", "investments.parquet"]
 
 
+def test_each_task_ranks_before_rows_are_gathered(spark, sf001):
+    for name in ("investable_companies", "top_countries", "sector_analysis"):
+        plan = getattr(jobs, name)(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+        gathered = [at for at, line in enumerate(plan.splitlines()) if "Exchange SinglePartition" in line]
+        assert len(gathered) == 1, name
+        assert "WindowGroupLimit" in plan.splitlines()[gathered[0] + 1] and "Partial" in plan.splitlines()[gathered[0] + 1], name
+
+
 def test_flagship_prunes_round_columns(spark, sf001):
     plan = _formatted(jobs.investable_companies(spark, sf001))
     schemas = re.findall(r"ReadSchema: (struct<[^\n]*>)", plan)
