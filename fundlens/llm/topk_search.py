@@ -111,7 +111,8 @@ def top_k_inner_products(
     def meetings(asked: DataFrame) -> DataFrame:
         packed_queries, _ = _in_blocks(asked, query_rows, "q")
         everywhere = packed_queries.withColumn("c_block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-        return everywhere.join(candidates, "c_block").where("q_width = c_width")
+        # Spark's size estimate leaves out that the queries are repeated for every block, and would broadcast them.
+        return everywhere.hint("merge").join(candidates, "c_block").where("q_width = c_width")
 
     def scores(collect: bool):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -93,6 +93,15 @@ def test_top_k_counts_a_repeated_row_once(spark):
     assert [(r["rank"], r.vec_id) for r in got] == [(n, 20 - n) for n in range(1, 11)]
 
 
+def test_top_k_broadcasts_no_queries(spark):
+    df = spark.range(600).selectExpr("id AS vec_id", "array(id * 1.0D, 1.0D) AS embedding")
+    got = top_k_inner_products(df, F.col("vec_id") % 10 == 0, block_rows=200)
+    assert len(got.collect()) == 600
+    plan = got._jdf.queryExecution().executedPlan().toString().splitlines()
+    meetings = [line for line in plan if "Join" in line and "c_block" in line]
+    assert meetings and all("SortMergeJoin" in line for line in meetings)
+
+
 def test_language_of_held_out_texts(spark):
     letters = {"aa": "abcdefg ", "bb": "hijklmn ", "cc": "abchijx "}
     rows = [(i, "".join(RANDOM.choice(list(letters[x]), 200)), x) for i, x in enumerate(sorted(letters) * 100)]
