@@ -3,10 +3,14 @@
 The raw inputs are delimited text files with a header, decoded as ISO-8859-1,
 every value read as a string. These readers are thin on purpose: Spark's CSV
 source does the parsing, splits large files across tasks and prunes columns.
+
+It can split a file only if every record is one line. Unless told, the readers
+find that out first, with one pass over the lines (see :func:`has_broken_lines`).
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +37,28 @@ def _reader(spark: SparkSession, sep: str, encoding: str, multi_line: bool):
     )
 
 
+def has_broken_lines(spark: SparkSession, path: str, sep: str, encoding: str = LATIN_1) -> bool:
+    """Whether a record may be more or less than one line, so that whole files must be parsed.
+
+    That is so for a line break inside quotes, and also taken to be so for quotes that
+    are not closed right before a separator, lone or mixed carriage returns and lines of
+    nothing but separators that are blanks.
+    """
+    if encoding.upper().startswith(("UTF-16", "UTF-32")):
+        return True
+    s = re.escape(sep)
+    field = f'(?:"(?:[^"]++|"")*+"|[^"{s}][^{s}]*+|)'
+    line = F.regexp_replace("value", "\r$", "")
+    odd = (
+        (F.col("value").contains('"') & ~F.regexp_like(line, F.lit(f"(?s)\\A{field}(?:{s}{field})*+\\z")))
+        | line.contains("\r")
+        | F.regexp_like(line, F.lit("\\A[\\x00-\\x20]+\\z"))
+    )
+    returns = F.col("value").endswith("\r")
+    found = spark.read.text(path, lineSep="\n").agg(F.max(odd), F.min(returns) != F.max(returns)).first()
+    return bool(found[0] or found[1])
+
+
 def null_tokens(df: DataFrame, tokens: Sequence[str]) -> DataFrame:
     """Turn every value equal to one of ``tokens`` into NULL, in every column."""
     tokens = [t for t in tokens if t != ""]
@@ -54,14 +80,16 @@ def read_csv(
     encoding: str = LATIN_1,
     sep: str = ",",
     na_values: Sequence[str] = (),
-    multi_line: bool = True,
+    multi_line: bool | None = None,
 ) -> DataFrame:
     """Comma-separated text with a header; every column a nullable string.
 
     An empty field reads as NULL; ``na_values`` names further texts that do.
-    Quoted fields may hold line breaks. A file is then read by one task, so large inputs should come as many files;
-    ``multi_line=False`` splits files without such fields.
+    Quoted fields may hold line breaks. A file is then read by one task, so large inputs of that kind should
+    come as many files; others are split. ``multi_line`` says which kind it is and saves the pass that finds out.
     """
+    if multi_line is None:
+        multi_line = has_broken_lines(spark, path, sep, encoding)
     df = _reader(spark, sep, encoding, multi_line).csv(path)
     return null_tokens(df, na_values)
 
@@ -71,7 +99,7 @@ def read_tsv(
     path: str,
     encoding: str = LATIN_1,
     na_values: Sequence[str] = (),
-    multi_line: bool = True,
+    multi_line: bool | None = None,
 ) -> DataFrame:
     """The same as :func:`read_csv`, tab-separated."""
     return read_csv(spark, path, encoding, "\t", na_values, multi_line)
@@ -83,23 +111,22 @@ def read_delimited(
     seps: Sequence[str] = ("\t", ","),
     encoding: str = LATIN_1,
     na_values: Sequence[str] = (),
-    multi_line: bool = True,
+    multi_line: bool | None = None,
 ) -> DataFrame:
     """Read with the first separator that splits the header into several columns.
 
     Only the header line is read to decide: Spark resolves the column names
     from the first line, so trying a separator costs one tiny job.
     """
-    sep = find_separator(spark, path, seps, encoding, multi_line)
-    return null_tokens(_reader(spark, sep, encoding, multi_line).csv(path), na_values)
+    return read_csv(spark, path, encoding, find_separator(spark, path, seps, encoding), na_values, multi_line)
 
 
 def find_separator(
-    spark: SparkSession, path: str, seps: Sequence[str] = ("\t", ","), encoding: str = LATIN_1, multi_line: bool = True
+    spark: SparkSession, path: str, seps: Sequence[str] = ("\t", ","), encoding: str = LATIN_1
 ) -> str:
     """The first separator that splits the header into several columns, else the last one."""
     for sep in seps[:-1]:
-        if len(_reader(spark, sep, encoding, multi_line).csv(path).columns) > 1:
+        if len(_reader(spark, sep, encoding, True).csv(path).columns) > 1:
             return sep
     return seps[-1]
 
@@ -108,10 +135,11 @@ def csv_view(spark: SparkSession, name: str, path: str, sep: str = ",", encoding
     """Expose a delimited file to SQL as a temporary view called ``name``."""
     sep_sql = sep.replace("\\", "\\\\").replace("'", "\\'").replace("\t", "\\t")
     path_sql = path.replace("\\", "\\\\").replace("'", "\\'")
+    multi_line = str(has_broken_lines(spark, path, sep, encoding)).lower()
     spark.sql(
         f"CREATE OR REPLACE TEMPORARY VIEW `{name}` USING csv OPTIONS ("
         f"path '{path_sql}', header 'true', sep '{sep_sql}', encoding '{encoding}', "
-        "quote '\"', escape '\"', multiLine 'true', inferSchema 'false')"
+        f"quote '\"', escape '\"', multiLine '{multi_line}', inferSchema 'false')"
     )
 
 

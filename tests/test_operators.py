@@ -12,6 +12,7 @@ from fundlens.functions import text
 from fundlens.operators import components, reshape, sketches
 from fundlens.operators.ranking import asc, desc, first_per_key, top1_per_group
 from fundlens.plans import jobs, reports, stages
+from fundlens.sources import delimited
 from fundlens.sources.delimited import infer_column_types, read_delimited, write_delimited
 
 
@@ -350,3 +351,39 @@ def test_empty_keys_count_as_a_value(spark):
 
     df = spark.createDataFrame([("g", ""), ("g", "a"), ("g", "b"), ("g", None)], "g string, k string")
     assert approx_distinct_per_group(df, ["g"], "k").collect()[0][1] == 3
+
+
+# Files made up for the test, each with whether records and lines differ.
+@pytest.mark.parametrize(
+    "data, broken",
+    [
+        (b'a,b\n1,"x,y"\n2,"q""q"\n3,5" pipe\n4,\xe9\n', False),
+        (b'a,b\r\n1,"x"\r\n2,\r\n', False),
+        (b'a,b\n1,"x\ny"\n2,q\n', True),
+        (b'a,b\r\n1,"x\r\ny"\r\n', True),
+        (b"a,b\n1,x\ry\n2,q\n", True),
+        (b"a,b\n1,x\n   \n2,q\n", True),
+        (b'a,b\n1,"x"y\n2,q\n', True),
+        (b"a,b\r1,x\r2,q\r", True),
+    ],
+)
+def test_files_are_split_only_between_records(spark, scratch_dir, data, broken):
+    path = os.path.join(scratch_dir, "file.csv")
+    with open(path, "wb") as f:
+        f.write(data)
+    assert delimited.has_broken_lines(spark, path, ",") == broken
+    assert delimited.read_csv(spark, path).collect() == delimited.read_csv(spark, path, multi_line=True).collect()
+
+
+def test_one_large_file_is_read_by_several_tasks(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "file.csv")
+    with open(path, "w") as f:
+        f.write("a,b\n" + "".join(f'{i},"1,{i}"\n' for i in range(2000)))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    try:
+        rows = delimited.read_csv(spark, path)
+        assert rows.rdd.getNumPartitions() > 1
+        assert {(r.a, r.b) for r in rows.collect()} == {(str(i), f"1,{i}") for i in range(2000)}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
