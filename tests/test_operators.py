@@ -387,3 +387,14 @@ def test_one_large_file_is_read_by_several_tasks(spark, scratch_dir):
         assert {(r.a, r.b) for r in rows.collect()} == {(str(i), f"1,{i}") for i in range(2000)}
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_rows_with_line_breaks_are_read_back_by_several_tasks(spark, scratch_dir):
+    lines = spark.range(0, 100, 1, 1).select(F.concat(F.lit("a\n"), "id").alias("x"), "id")
+    path = os.path.join(scratch_dir, "lines")
+    write_delimited(lines, path, max_lines=30)
+    back = delimited.read_csv(spark, path)
+    assert len(back.inputFiles()) == back.rdd.getNumPartitions() == 4
+    assert {tuple(r) for r in back.collect()} == {(f"a\n{i}", str(i)) for i in range(100)}
+    write_delimited(lines, path, single_file=True, max_lines=30)
+    assert len(delimited.read_csv(spark, path).inputFiles()) == 1
