@@ -9,12 +9,15 @@ replayed batch neither loses nor repeats a line's contribution. They write to a
 :class:`~fundlens.sources.versions.TableStore`, where readers always find complete tables.
 
 Stateful parts are streaming aggregations in Spark's state store: running totals
-keep one row per group, de-duplication one line per round id seen.
+keep one row per group, de-duplication one line per round id seen. The latter grows
+with the input, so it is kept on the executors' disks (see :func:`state_on_disk`).
 """
 
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +35,14 @@ from fundlens.sources.delimited import LATIN_1
 from fundlens.plans import flagship, stages
 from fundlens.sources.versions import TableStore
 
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 RAW_ROUND_SCHEMA = T.StructType(
     [T.StructField("src_order", T.LongType())]
     + [
@@ -116,6 +127,26 @@ def _finish(query: StreamingQuery, wait: bool) -> StreamingQuery:
     return query
 
 
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Queries started in this block keep their state in RocksDB, not in the executors' heap.
+
+    An executor then needs a fixed amount of memory for it, however many keys there are.
+    A query that resumes keeps the kind of store that its checkpoint was begun with.
+    """
+    before = {key: spark.conf.get(key, None) for key in STATE_ON_DISK}
+    for key, value in STATE_ON_DISK.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def _writer(df: DataFrame, checkpoint: str, available_now: bool):
     w = df.writeStream.option("checkpointLocation", checkpoint)
     return w.trigger(availableNow=True) if available_now else w
@@ -182,7 +213,7 @@ def start_round_dedupe(
 ) -> StreamingQuery:
     """Add the first line of every round id to the table ``rounds``; later lines with a seen id are dropped.
 
-    The state store remembers every id seen, across batches and restarts.
+    The state store remembers every id seen, across batches and restarts, on disk.
     Within one batch the line with the smallest src_order wins.
     """
     columns = rounds.columns
@@ -200,7 +231,8 @@ def start_round_dedupe(
                 new = batch.where("_first = _last").select("_line.*").select(*columns)
                 new.write.parquet(version.path("rounds"))
 
-    q = _writer(seen, checkpoint, available_now).outputMode("update").foreachBatch(add).start()
+    with state_on_disk(rounds.sparkSession):
+        q = _writer(seen, checkpoint, available_now).outputMode("update").foreachBatch(add).start()
     return _finish(q, wait)
 
 
